@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
 from lodestar.operators.ranking import top_k
+from lodestar.session import work_dir
+from lodestar.sources.sinks import write_table
 from lodestar.sources.tables import read_lines_table, read_table
 
 # Parsing graph lines in DuckDB, for the SQL statements below.
@@ -255,3 +257,39 @@ def connected_components(adjacency: DataFrame) -> DataFrame:
 
 def run_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(load_adjacency(spark, data_dir))
+
+
+def ingest_adjacency(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw adjacency lines to ``(id, neighbors)`` rows and the rejected lines with their text.
+
+    One row per valid line (a vertex starting several lines gives several rows).
+    """
+    adjacency, rejects = g.parse_adjacency(lines.select("value"))
+    return adjacency.select("id", "neighbors"), rejects
+
+
+INGEST_ADJACENCY_SQL = "WITH " + _DUCK_ADJACENCY + "SELECT id, nb AS neighbors FROM adjacency"
+
+
+def run_ingest_adjacency(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Parses the graph lines, writes the malformed ones to ``rejects_dir``, returns the rest."""
+    adjacency, rejects = ingest_adjacency(read_table(spark, data_dir, "graph_lines"))
+    write_table(rejects, rejects_dir or work_dir(spark, "graph_line_rejects"))
+    return adjacency
+
+
+def ingest_quoted_names(lines: DataFrame) -> DataFrame:
+    """Raw ``id "name"`` lines to ``(id, name)``, one row per qualifying line."""
+    return g.parse_quoted_names(lines.select("value")).select("id", "name")
+
+
+INGEST_QUOTED_NAMES_SQL = r"""
+SELECT TRY_CAST(trim(split_part(value, '"', 1), ' ') AS BIGINT) AS id, split_part(value, '"', 2) AS name
+FROM hero_name_lines
+WHERE strpos(value, '"') > 0 AND regexp_full_match(trim(split_part(value, '"', 1), ' '), '[+-]?[0-9]+')
+  AND split_part(value, '"', 2) <> ''
+"""
+
+
+def run_ingest_quoted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_quoted_names(read_table(spark, data_dir, "hero_name_lines"))

@@ -247,3 +247,21 @@ FROM purchases p
 WHERE NOT EXISTS (SELECT 1 FROM refunds r WHERE r.original_transaction_id = p.transaction_id)
 GROUP BY 1
 """
+
+# Final results of the running aggregates, for DuckDB over the same tables.
+
+DAILY_SALES_SQL = """
+SELECT CAST(ts AS DATE) AS day, count(*) AS n_rows, CAST(SUM(total_quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(total_amount) AS DECIMAL(28,2)) AS total_amount
+FROM purchases GROUP BY 1
+"""
+
+CUSTOMER_SPEND_SQL = """
+SELECT customer_id, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount, count(*) AS n_orders
+FROM customer_orders GROUP BY customer_id
+"""
+
+SAME_DAY_REPEATS_SQL = """
+SELECT customer_id, product_id, CAST(ts AS DATE) AS day, count(*) AS n_rows
+FROM purchases GROUP BY customer_id, product_id, CAST(ts AS DATE) HAVING count(*) >= 2
+"""
