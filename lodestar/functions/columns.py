@@ -24,10 +24,14 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def words(text: str | Column) -> Column:
-    """Lower-cased words of a text; empty array for null text."""
-    found = F.regexp_extract_all(F.coalesce(col_(text), F.lit("")), F.lit(WORD_PATTERN), 0)
-    return F.transform(found, lambda w: F.lower(w))
+def raw_words(text: str | Column) -> Column:
+    """Words of a text in their original case; null for null text.
+
+    Lower-case them after exploding (``F.lower`` on the exploded column): a plain
+    column expression is compiled into the generated code, where a lambda over
+    the array would be interpreted row by row.
+    """
+    return F.regexp_extract_all(col_(text), F.lit(WORD_PATTERN), 0)
 
 
 def tokens(text: str | Column) -> Column:

@@ -31,8 +31,11 @@ def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01,
     two-level grouped count, so no day is ever collected in one place.
     """
     day = day_of("ts").alias("day")
+    # One row per day, written once so that the size check and the final join
+    # do not each recompute the sketches.
     estimates = purchases.groupBy(day).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
+    ).checkpoint(eager=True)
     small_days = estimates.where(F.col("approx_customers") < exact_below).select("day")
     pairs = purchases.select(day, "customer_id").join(broadcast_if_small(small_days), "day", "left_semi")
     exact = (pairs.groupBy("day", "customer_id").agg(F.lit(1).alias("_one"))

@@ -15,18 +15,14 @@ underlying job functions to keep a query running instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lodestar.functions.columns import day_of, to_fahrenheit, words
+from lodestar.functions.columns import day_of, raw_words, to_fahrenheit
 from lodestar.plans.sales import MONEY_SUM
 from lodestar.session import work_dir
 from lodestar.sources.tables import table_path
-from lodestar.streaming.tables import ChangelogTable, _exists, run_to_changelog, table_stream
+from lodestar.streaming.tables import ChangelogTable, run_to_changelog, table_stream
 
 
 def _aggregate_into_changelog(aggregated: DataFrame, keys: list[str], work: str, keep=None,
@@ -71,8 +67,8 @@ def streaming_word_count(spark: SparkSession, documents_path: str, work: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> ChangelogTable:
     """Running occurrences per word over a document stream (same words as the batch count)."""
     docs = table_stream(spark, documents_path, max_files_per_trigger=max_files_per_trigger)
-    aggregated = (docs.select(F.explode(words("text")).alias("word"))
-                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    aggregated = (docs.select(F.explode(raw_words("text")).alias("_w"))
+                  .groupBy(F.lower("_w").alias("word")).agg(F.count(F.lit(1)).alias("n")))
     return _aggregate_into_changelog(aggregated, ["word"], work, trigger=trigger)
 
 
@@ -156,88 +152,76 @@ def run_streaming_dedup_purchases(spark: SparkSession, data_dir: str, work: str
 
 # ---------------------------------------------------------------- sales net of refunds
 
-DELTA_SCHEMA = "day date, d_rows long, d_cents long"
-SALE_STATE_SCHEMA = "refunded boolean, day date, n long, cents long"
-
-
-def _net_sale_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction id: changes to the unrefunded per-day totals.
-
-    State holds whether the sale is refunded, its day, and the rows and cents
-    counted so far. New sale rows add to their day while the sale is not
-    refunded; the first refund takes back everything counted for the sale.
-    """
-    refunded, day, n, cents = state.get if state.exists else (False, None, 0, 0)
-    new_rows, new_cents, refund_seen = 0, 0, False
-    for pdf in batches:
-        sales = pdf[pdf["kind"] == "sale"]
-        if len(sales):
-            new_rows += len(sales)
-            new_cents += int(sales["cents"].fillna(0).sum())
-            if day is None:
-                day = sales["day"].iloc[0]
-        refund_seen = refund_seen or bool((pdf["kind"] == "refund").any())
-    out = []
-    if not refunded:
-        if refund_seen:
-            if n:
-                out.append((day, -n, -cents))
-            refunded = True
-        elif new_rows:
-            out.append((day, new_rows, new_cents))
-    state.update((refunded, day, n + new_rows, cents + new_cents))
-    yield pd.DataFrame(out, columns=["day", "d_rows", "d_cents"])
+def _run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None):
+    query = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+    if not trigger:
+        query.awaitTermination()
+    return query
 
 
 def streaming_unrefunded_daily_sales(spark: SparkSession, purchases_path: str, refunds_path: str, work: str,
                                      trigger: dict | None = None,
-                                     max_files_per_trigger: int | None = None):
+                                     max_files_per_trigger: int | None = None) -> tuple[ChangelogTable, ChangelogTable]:
     """Per-day rows and revenue of sales never refunded, with sales and refunds both streaming.
 
-    Both streams are keyed by transaction id and fed to one stateful operator
-    (``applyInPandasWithState``) that emits signed per-day changes; a refund that
-    arrives long after its sale retracts what the sale had added. The changes
-    are appended per micro-batch to a change log (replaced on replay), and the
-    current table is their sum per day.
+    Built from four streaming queries, all on JVM operators, chained through tables:
+
+    1. the first refund of each sale (``dropDuplicates`` on the original
+       transaction id), appended to ``refunded_sales``;
+    2. the sale rows of refunded sales: the sale stream inner-joined with the
+       stream of ``refunded_sales``. Without a watermark both sides stay in
+       state, so a refund that arrives long after its sale (or a sale delivered
+       after its refund) still meets it, and each sale row matches exactly once;
+    3. running per-day totals of all sale rows;
+    4. running per-day totals of the refunded sale rows.
+
+    The net table is (3) minus (4) per day (:func:`unrefunded_daily_totals`).
+    Run in this order each query's input is complete, so the net is exact once
+    every query has caught up. Returns the tables of (3) and (4).
     """
-    sales = table_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger).select(
-        F.lit("sale").alias("kind"), F.col("transaction_id").alias("tx"), day_of("ts").alias("day"),
-        (F.col("total_amount") * 100).cast("bigint").alias("cents"))
-    refunds = table_stream(spark, refunds_path, max_files_per_trigger=max_files_per_trigger).select(
-        F.lit("refund").alias("kind"), F.col("original_transaction_id").alias("tx"),
-        F.lit(None).cast("date").alias("day"), F.lit(None).cast("bigint").alias("cents"))
-    deltas = sales.unionByName(refunds).groupBy("tx").applyInPandasWithState(
-        _net_sale_deltas, DELTA_SCHEMA, SALE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    log = f"{work}/deltas"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("day").agg(F.sum("d_rows").alias("d_rows"), F.sum("d_cents").alias("d_cents"))
-         .write.mode("overwrite").parquet(f"{log}/batch_id={int(batch_id)}"))
-
-    query = (deltas.writeStream.outputMode("append").foreachBatch(write)
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(**(trigger or {"availableNow": True})).start())
-    if not trigger:
-        query.awaitTermination()
-    return query
+    refunds = table_stream(spark, refunds_path, max_files_per_trigger=max_files_per_trigger)
+    first_refunds = refunds.select(F.col("original_transaction_id").alias("tx")).dropDuplicates(["tx"])
+    _run_append(first_refunds, f"{work}/refunded_sales", f"{work}/checkpoints/refunded_sales", trigger)
+
+    def sale_rows():
+        return table_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger).select(
+            F.col("transaction_id").alias("tx"), day_of("ts").alias("day"), "total_amount")
+
+    refunded_keys = spark.readStream.schema("tx bigint").parquet(f"{work}/refunded_sales")
+    matched = sale_rows().join(refunded_keys, "tx", "inner").select("day", "total_amount")
+    _run_append(matched, f"{work}/refunded_rows", f"{work}/checkpoints/refunded_rows", trigger)
 
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
+                                       F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"))
 
-def unrefunded_daily_totals(spark: SparkSession, work: str) -> DataFrame:
-    """The current per-day totals folded from the change log."""
-    log = f"{work}/deltas"
-    if not _exists(spark, log):
-        return spark.createDataFrame([], "day date, n_rows long, total_amount decimal(28,2)")
-    sums = spark.read.parquet(log).groupBy("day").agg(F.sum("d_rows").alias("n_rows"),
-                                                       F.sum("d_cents").alias("cents"))
-    return sums.where(F.col("n_rows") > 0).select(
-        "day", "n_rows", (F.col("cents").cast("decimal(28,0)") / 100).cast(MONEY_SUM).alias("total_amount"))
+    gross = _aggregate_into_changelog(per_day(sale_rows()), ["day"], f"{work}/gross", trigger=trigger)
+    refunded_rows = spark.readStream.schema("day date, total_amount decimal(18,2)").parquet(f"{work}/refunded_rows")
+    refunded = _aggregate_into_changelog(per_day(refunded_rows), ["day"], f"{work}/refunded", trigger=trigger)
+    return gross, refunded
+
+
+def unrefunded_daily_totals(spark: SparkSession, gross: ChangelogTable, refunded: ChangelogTable) -> DataFrame:
+    """Current per-day totals of unrefunded sales: all sales minus refunded ones.
+
+    Null amounts count as nothing, so a day whose unrefunded rows all lack an
+    amount shows 0.00.
+    """
+    zero = F.lit(0).cast(MONEY_SUM)
+    g = gross.current(spark)
+    r = refunded.current(spark).select("day", F.col("n_rows").alias("_rn"), F.col("total_amount").alias("_ra"))
+    net = g.join(r, "day", "left").select(
+        "day", (F.col("n_rows") - F.coalesce("_rn", F.lit(0))).alias("n_rows"),
+        (F.coalesce("total_amount", zero) - F.coalesce("_ra", zero)).cast(MONEY_SUM).alias("total_amount"))
+    return net.where(F.col("n_rows") > 0)
 
 
 def run_streaming_unrefunded_daily_sales(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     work = work or work_dir(spark, "streaming_unrefunded_daily_sales")
-    streaming_unrefunded_daily_sales(spark, table_path(data_dir, "purchases"), table_path(data_dir, "refunds"), work)
-    return unrefunded_daily_totals(spark, work)
+    gross, refunded = streaming_unrefunded_daily_sales(spark, table_path(data_dir, "purchases"),
+                                                       table_path(data_dir, "refunds"), work)
+    return unrefunded_daily_totals(spark, gross, refunded)
 
 
 UNREFUNDED_DAILY_SALES_SQL = """

@@ -67,7 +67,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf01_dir, scratch):
     # A refund file arrives before the sales it refunds.
     os.link(refunds_staged[1], os.path.join(rsrc, "part-1.parquet"))
     jobs.streaming_daily_sales(spark, src, work)
-    jobs.streaming_unrefunded_daily_sales(spark, src, rsrc, net)
+    net_tables = jobs.streaming_unrefunded_daily_sales(spark, src, rsrc, net)
     jobs.streaming_dedup_purchases(spark, src, dedup)
     for i in (1, 2):
         os.link(staged[i], os.path.join(src, f"part-{i}.parquet"))
@@ -75,12 +75,12 @@ def test_restart_neither_loses_nor_repeats(spark, sf01_dir, scratch):
         jobs.streaming_unrefunded_daily_sales(spark, src, rsrc, net)
         jobs.streaming_dedup_purchases(spark, src, dedup)
     os.link(refunds_staged[0], os.path.join(rsrc, "part-0.parquet"))
-    jobs.streaming_unrefunded_daily_sales(spark, src, rsrc, net)
+    net_tables = jobs.streaming_unrefunded_daily_sales(spark, src, rsrc, net)
     # A restart with nothing new changes nothing.
     table = jobs.streaming_daily_sales(spark, src, work)
     jobs.streaming_dedup_purchases(spark, src, dedup)
     same(table.current(spark), sales_reports.run_daily_sales(spark, sf01_dir).drop("n_customers"))
-    assert_same_rows(jobs.unrefunded_daily_totals(spark, net), sf01_dir, jobs.UNREFUNDED_DAILY_SALES_SQL)
+    assert_same_rows(jobs.unrefunded_daily_totals(spark, *net_tables), sf01_dir, jobs.UNREFUNDED_DAILY_SALES_SQL)
     out = spark.read.parquet(os.path.join(dedup, "table"))
     base = spark.read.parquet(f"{sf01_dir}/purchases.parquet")
     assert out.count() == base.select("transaction_id").distinct().count()
