@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes an intermediate result once to the shared checkpoint folder.
+
+    For results that several branches of a plan read (a ranking and the names
+    looked up for it, say): they then read the written rows instead of each
+    recomputing the inputs, and the written rows survive a lost executor.
+    """
+    return df.checkpoint(eager=True)
+
+
 def bounded_count(df: DataFrame, limit: int) -> int:
     """Counts rows up to ``limit + 1`` without counting the rest."""
     return df.limit(limit + 1).count()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
+from lodestar.operators.joins import materialize
 from lodestar.operators.ranking import top_k
 from lodestar.session import work_dir
 from lodestar.sources.sinks import write_table
@@ -106,10 +107,11 @@ def degree_ranking(adjacency: DataFrame, name_lines: DataFrame, top: int = 10, b
     """The ``top`` most and ``bottom`` least connected vertices, with names.
 
     Ties by id; ranks count from 1 on each side, and a vertex may be on both.
+    Degrees (one row per vertex) are written once and read by both rankings.
     Only the ranked ids (at most top + bottom, a proven bound) are broadcast to
     pick their name lines, so the name file is filtered where it is read.
     """
-    d = degrees(adjacency)
+    d = materialize(degrees(adjacency))
     most = top_k(d, [F.col("degree").desc(), F.col("id").asc()], top, "rank").withColumn("side", F.lit("top"))
     least = top_k(d, [F.col("degree").asc(), F.col("id").asc()], bottom, "rank").withColumn("side", F.lit("bottom"))
     ranked = most.unionByName(least)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import day_of, in_period, in_year
-from lodestar.operators.joins import anti_join
+from lodestar.operators.joins import anti_join, materialize
 from lodestar.operators.ranking import nth_in_order, top_k
 from lodestar.sources.sinks import write_csv
 from lodestar.sources.tables import read_table
@@ -151,12 +151,13 @@ def top_customers_by_spend(purchases: DataFrame, customers: DataFrame, k: int =
     """The k customers with the largest all-time purchase total, ranked 1..k.
 
     Unknown customers are ranked too (with null names); customers whose total is
-    null are not. Only the k winners are joined to ``customers``.
+    null are not. The k winners are written once; their ids (a proven bound of
+    k rows) are broadcast to pick their rows from ``customers`` where it is read.
     """
     totals = (purchases.groupBy("customer_id")
               .agg(F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"))
               .where(F.col("total_amount").isNotNull()))
-    best = top_k(totals, [F.col("total_amount").desc(), F.col("customer_id").asc()], k, "rank")
+    best = materialize(top_k(totals, [F.col("total_amount").desc(), F.col("customer_id").asc()], k, "rank"))
     names = customers.select("customer_id", "first_name", "last_name").join(
         F.broadcast(best.select("customer_id")), "customer_id", "left_semi")
     return (best.join(names, "customer_id", "left")
