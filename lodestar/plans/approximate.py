@@ -1,7 +1,7 @@
 """Approximate answers over sale lines, and Bernoulli sampling.
 
 These trade a bounded error for memory that does not grow with the data:
-HyperLogLog++ sketches for distinct counts and Greenwald-Khanna style summaries
+HyperLogLog sketches for distinct counts and Greenwald-Khanna style summaries
 (``percentile_approx``) for quantiles. Both are mergeable, so every task builds a
 partial sketch and only sketches cross the shuffle.
 """
@@ -14,34 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import day_of
-from lodestar.operators.joins import broadcast_if_small
 from lodestar.sources.tables import read_table
 
 
-def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01,
-                                      exact_below: int = 1_000) -> DataFrame:
+def approx_distinct_customers_per_day(purchases: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers per calendar day; the set of days is exact.
 
-    Each day gets a HyperLogLog++ sketch (relative standard error ``rsd``), so
-    only fixed-size sketches cross the shuffle. A sketch loses a whole customer
-    to a single hash collision, which on a day with a dozen customers is an error
-    of several percent; days whose estimate is under ``exact_below`` are therefore
-    recounted exactly. Only those days' rows are read again (a semi join on a
-    day list whose size is checked before it is broadcast), and the recount is a
-    two-level grouped count, so no day is ever collected in one place.
+    Each day gets an Apache DataSketches HLL sketch (``hll_sketch_agg``) with
+    2^``lg_k`` buckets: about 0.8% relative standard error on large days. A
+    sketch first keeps its hashed values as a list and only turns into buckets
+    when it grows, so days with few customers are counted practically exactly
+    (a single lost customer would be several percent there). Sketches are
+    updated in constant time per row and merged across tasks, so only sketches
+    cross the shuffle.
     """
-    day = day_of("ts").alias("day")
-    # One row per day, written once so that the size check and the final join
-    # do not each recompute the sketches.
-    estimates = purchases.groupBy(day).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
-    ).checkpoint(eager=True)
-    small_days = estimates.where(F.col("approx_customers") < exact_below).select("day")
-    pairs = purchases.select(day, "customer_id").join(broadcast_if_small(small_days), "day", "left_semi")
-    exact = (pairs.groupBy("day", "customer_id").agg(F.lit(1).alias("_one"))
-             .groupBy("day").agg(F.count("customer_id").cast("double").alias("_exact")))
-    return (estimates.join(exact, "day", "left")
-            .select("day", F.coalesce("_exact", "approx_customers").alias("approx_customers")))
+    return purchases.groupBy(day_of("ts").alias("day")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("approx_customers"))
 
 
 def run_approx_distinct_customers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,17 +81,18 @@ def run_word_count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_by_language(read_table(spark, data_dir, "documents"))
 
 
-def distinct_words_estimate(documents: DataFrame, rsd: float = 0.006) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++, relative standard error ``rsd``).
-
-    Each task folds its words into a fixed-size sketch and the sketches merge,
-    so no word list is ever gathered or shuffled. Repeats within a document are
-    dropped first (``array_distinct``), which spares most sketch updates; the
-    default error (0.4% standard error) keeps the estimate within 2% with a wide
-    margin.
+def distinct_words_estimate(documents: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct words over all documents.
+
+    An Apache DataSketches HLL sketch (``hll_sketch_agg``, 2^``lg_k`` buckets,
+    about 0.4% relative standard error at the default) is built in every task and
+    merged, so no word list is gathered or shuffled. Spark's older
+    ``approx_count_distinct`` keeps its registers as separate aggregate fields,
+    which at this precision costs time in proportion to the register count on
+    every row; the DataSketches update is constant-time.
     """
-    per_doc = documents.select(F.explode(F.array_distinct(raw_words("text"))).alias("_w"))
-    return per_doc.agg(F.approx_count_distinct(F.lower("_w"), rsd).cast("double").alias("approx_words"))
+    words = document_words(documents)
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("approx_words"))
 
 
 def run_approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
