@@ -10,8 +10,22 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV folder with one header line per file; earlier output in ``path`` is replaced."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """A CSV folder with one header line per file; earlier output in ``path`` is replaced.
+
+    Values are written unchanged: Spark's CSV writer would otherwise trim leading
+    and trailing blanks. Nulls are written as empty fields and empty strings as
+    ``""``, so the two stay apart when read back.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Reads a CSV folder written by :func:`write_csv` with the given schema."""
+    return (spark.read.schema(schema).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
