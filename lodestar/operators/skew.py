@@ -1,0 +1,51 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A shuffle join sends every row of a key to one task, so a customer with a third
+of all sale lines would make one task do a third of the work. Here the hot keys
+are found first with a frequent-items sketch (one pass, a fixed-size summary per
+task), their rows are joined against a broadcast of just those keys' dimension
+rows, and only the remaining rows take the shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodestar.operators.joins import materialize
+
+# Items a frequent-items sketch tracks per task; its count error is at most a few
+# ten-thousandths of the rows, far below the shares treated as hot.
+SKETCH_ITEMS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df``.
+
+    At most ``1 / share`` keys can qualify, which bounds the result. The sketch's
+    count is an upper bound of the true count, so no qualifying key is missed;
+    a key just under the share may be included, which is harmless.
+    """
+    limit = int(1 / share)
+    stats = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.call_function("approx_top_k", F.col(key), F.lit(limit), F.lit(SKETCH_ITEMS)).alias("_top"))
+    top = stats.select("_n", F.explode("_top").alias("_t"))
+    return top.where(F.col("_t.count") >= F.lit(share) * F.col("_n")).select(F.col("_t.item").alias(key))
+
+
+def skew_aware_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                      share: float = 0.01) -> DataFrame:
+    """``fact.join(dim, key, how)`` for a ``dim`` with unique keys, balanced for hot keys.
+
+    The hot keys (at most ``1 / share`` of them) are written once and broadcast;
+    their ``dim`` rows (one per key) are broadcast too, so the rows of a hot key
+    are joined where they are read. The other rows take the ordinary join.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
+    hot = F.broadcast(materialize(hot_keys(fact, key, share)))
+    dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
+    fact_hot = fact.join(hot, key, "left_semi")
+    fact_cold = fact.join(hot, key, "left_anti")
+    return fact_cold.join(dim, key, how).unionByName(fact_hot.join(dim_hot, key, how))

@@ -90,15 +90,18 @@ def run_user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_rating_activity(read_table(spark, data_dir, "ratings"))
 
 
-def top_items(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The k most-rated films with their rating counts (ties by film id).
-
-    The counts are exact, which is within any error bound asked of an estimate:
-    the grouped count combines map-side, so its shuffle is one row per film per
-    task, bounded by the size of the film catalogue rather than by the ratings.
+def top_items(ratings: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Approximately the k most-rated films, with estimated rating counts.
+
+    A frequent-items sketch (``approx_top_k``, Apache DataSketches) is built per
+    task and merged, so per-film counts are never shuffled. Its estimates are
+    upper bounds, above the true count by at most a few ten-thousandths of all
+    rows when ``tracked`` is 10,000; while fewer films than that are rated, they
+    are exact.
     """
-    counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("approx_n"))
-    return top_k(counts, [F.col("approx_n").desc(), F.col("item_id").asc()], k)
+    top = ratings.agg(F.call_function("approx_top_k", F.col("item_id"), F.lit(k), F.lit(tracked)).alias("_top"))
+    return top.select(F.inline("_top")).select(F.col("item").cast("bigint").alias("item_id"),
+                                               F.col("count").cast("bigint").alias("approx_n"))
 
 
 def run_approx_top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

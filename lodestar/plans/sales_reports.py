@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.columns import day_of, month_of
 from lodestar.operators.joins import flag_matches, semi_join
 from lodestar.operators.ranking import dense_rank_within
+from lodestar.operators.skew import skew_aware_lookup
 from lodestar.plans.sales import MONEY_SUM, _zero_money, unrefunded
 from lodestar.sources.tables import read_table
 
@@ -25,15 +26,15 @@ def enrich_purchases(purchases: DataFrame, customers: DataFrame, products: DataF
     """Every sale row with its customer's names and its product's details.
 
     Unknown customers or products keep their sale rows, with nulls. Both
-    dimensions have unique keys, so the row count is that of ``purchases``. The
-    planner broadcasts a dimension whose size it knows to be small; otherwise
-    the join shuffles, and adaptive execution splits the partition of a
-    customer that holds many sale rows.
+    dimensions have unique keys, so the row count is that of ``purchases``.
+    The customer join is skew-aware (:func:`lodestar.operators.skew.skew_aware_lookup`):
+    the sale rows of customers holding a large share of all rows are joined
+    against a broadcast of those customers only. The product catalogue is a
+    fixed-size dimension, which the planner broadcasts by its size.
     """
     names = customers.select("customer_id", "first_name", "last_name")
     details = products.select("product_id", F.col("name").alias("product_name"), "product_type", "price")
-    return (purchases.select(*SALE_COLUMNS)
-            .join(names, "customer_id", "left")
+    return (skew_aware_lookup(purchases.select(*SALE_COLUMNS), names, "customer_id", "left")
             .join(details, "product_id", "left")
             .select(*SALE_COLUMNS, "first_name", "last_name", "product_name", "product_type", "price"))
 

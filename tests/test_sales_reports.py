@@ -76,3 +76,15 @@ def test_dense_rank_many_buckets(spark):
     up = sorted({v for _, _, v in rows})
     for g, i, v in rows:
         assert asc[(g, i)] == up.index(v) + 1
+
+
+def test_hot_keys_and_skew_aware_lookup(spark, sf01_dir):
+    from lodestar.operators.skew import hot_keys, skew_aware_lookup
+    purchases = spark.read.parquet(f"{sf01_dir}/purchases.parquet")
+    customers = spark.read.parquet(f"{sf01_dir}/customers.parquet").select("customer_id", "first_name")
+    hot = {r.customer_id for r in hot_keys(purchases, "customer_id", 0.05).collect()}
+    assert 10000017 in hot and len(hot) <= 20
+    balanced = skew_aware_lookup(purchases, customers, "customer_id", "left", share=0.05)
+    plain = purchases.join(customers, "customer_id", "left")
+    assert balanced.count() == purchases.count()
+    assert balanced.exceptAll(plain.select(*balanced.columns)).count() == 0
