@@ -3,9 +3,10 @@
 A graph arrives as text lines: a vertex id, then the ids it links to. Lines are
 parsed with built-in expressions into ``adjacency(id, neighbors)`` and exploded
 into ``edges(src, dst)``. Iterative algorithms run one Spark job per round and cut
-the lineage every round with ``checkpoint()`` (written to the session's shared
-checkpoint folder), so a lost executor recomputes at most one round and the plan
-does not grow with the number of rounds.
+the lineage every round by writing the round's table under the session's shared
+checkpoint folder (:func:`lodestar.operators.joins.materialize`), so a lost
+executor recomputes at most one round and the plan does not grow with the number
+of rounds.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import all_integers, integer_list, parse_integer, tokens
-from lodestar.operators.joins import DEFAULT_BROADCAST_ROWS
+from lodestar.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
 
 
 def parse_adjacency(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -78,8 +79,8 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, distance: int,
 
 
 def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Edges written once to the checkpoint folder, hash-partitioned by source."""
-    return edges.select("src", "dst").repartition("src").checkpoint(eager=True)
+    """Edges written once as a table, so rounds scan them instead of re-parsing the lines."""
+    return materialize(edges.select("src", "dst"), "graph_edges")
 
 
 def _seed(edges: DataFrame, source: int) -> DataFrame:
@@ -92,16 +93,16 @@ def bfs_layers(edges: DataFrame, source: int, max_depth: int, target: int | None
     """Breadth-first search from ``source``, one round per hop.
 
     Yields ``(depth, layer, hits)`` for depth 0..max_depth-1: ``layer`` holds the
-    vertices at exactly ``depth`` hops (checkpointed), and ``hits`` is the number
+    vertices at exactly ``depth`` hops (a written table), and ``hits`` is the number
     of edges from that layer into ``target`` (duplicates counted), or ``None``
     when no target is given. Vertices already reached are removed by an anti join
     against all earlier layers, so each vertex is expanded once.
     """
-    layer = _seed(edges, source).checkpoint(eager=True)
+    layer = materialize(_seed(edges, source), "bfs_layer")
     layer_rows = 1
     layers = [layer]
     for depth in range(max_depth):
-        hop = expand_frontier(layer, edges, depth, layer_rows).checkpoint(eager=True)
+        hop = materialize(expand_frontier(layer, edges, depth, layer_rows), "bfs_hop")
         hits = None
         if target is not None:
             row = hop.where(F.col("id") == F.lit(target)).select("n_edges").first()
@@ -112,7 +113,7 @@ def bfs_layers(edges: DataFrame, source: int, max_depth: int, target: int | None
         seen = layers[0].select("id")
         for earlier in layers[1:]:
             seen = seen.unionByName(earlier.select("id"))
-        nxt = hop.select("id", "distance").join(seen, "id", "left_anti").checkpoint(eager=True)
+        nxt = materialize(hop.select("id", "distance").join(seen, "id", "left_anti"), "bfs_layer")
         layer_rows = nxt.count()
         if layer_rows == 0:
             return
@@ -124,7 +125,7 @@ def bfs_layers(edges: DataFrame, source: int, max_depth: int, target: int | None
 def reachable_layers(edges: DataFrame, source: int, max_depth: int) -> list[DataFrame]:
     """All BFS layers within ``max_depth`` hops, source included at distance 0."""
     layers = [_seed(edges, source)]
-    layer = layers[0].checkpoint(eager=True)
+    layer = materialize(layers[0], "bfs_layer")
     layer_rows = 1
     seen_parts = [layer.select("id")]
     for depth in range(max_depth):
@@ -132,7 +133,7 @@ def reachable_layers(edges: DataFrame, source: int, max_depth: int) -> list[Data
         seen = seen_parts[0]
         for part in seen_parts[1:]:
             seen = seen.unionByName(part)
-        nxt = hop.select("id", "distance").join(seen, "id", "left_anti").checkpoint(eager=True)
+        nxt = materialize(hop.select("id", "distance").join(seen, "id", "left_anti"), "bfs_layer")
         layer_rows = nxt.count()
         if layer_rows == 0:
             break
@@ -175,9 +176,10 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     """
     e = (links.where(F.col("a") != F.col("b"))
          .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-         .distinct().checkpoint(eager=True))
+         .distinct())
+    e = materialize(e, "component_links")
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = materialize(_small_star(_large_star(e)), "component_links")
         parents = e.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
         several = parents.where(F.col("n") > 1).limit(1).count()
         nested = e.join(parents.select(F.col("a").alias("b")), "b", "left_semi").limit(1).count()

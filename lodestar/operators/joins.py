@@ -12,19 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.session import work_dir
+
 # Rows of a side that may be broadcast after an explicit count: a few million
 # keys of a few longs each stay well under the usual executor memory.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes an intermediate result once to the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Writes an intermediate result once as a Parquet table and reads it back.
 
-    For results that several branches of a plan read (a ranking and the names
-    looked up for it, say): they then read the written rows instead of each
-    recomputing the inputs, and the written rows survive a lost executor.
+    The table goes to a new folder under the session's shared checkpoint
+    folder. Used for results that several branches of a plan read (a ranking
+    and the names looked up for it) and for the rounds of iterative jobs: the
+    readers scan the written rows instead of recomputing the inputs, the plan
+    stops growing, and the rows survive a lost executor. Unlike an eager
+    ``checkpoint()``, which evaluates the plan once to count it and again to
+    write it, the plan is evaluated once.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_count(df: DataFrame, limit: int) -> int:

@@ -68,11 +68,14 @@ def test_dense_rank_many_buckets(spark):
     # to hold several values and the prefix sums to carry across them.
     rows = [(g, i, Decimal(v)) for g in range(3) for i, v in enumerate([5, 3, 3, 9, 1, 1, 7, 2, 9, 4, 0, 8])]
     df = spark.createDataFrame(rows, "g int, id int, v decimal(10,2)")
-    got = {(r.g, r.id): r.rk for r in dense_rank_within(df, ["g"], "v", "rk", buckets=3).collect()}
+    got = {(r.g, r.id): r.rk for r in dense_rank_within(df, ["g"], "v", "rk", buckets=3, window_limit=0).collect()}
     distinct = sorted({v for _, _, v in rows}, reverse=True)
     for g, i, v in rows:
         assert got[(g, i)] == distinct.index(v) + 1
-    asc = {(r.g, r.id): r.rk for r in dense_rank_within(df, [], "v", "rk", descending=False, buckets=4).collect()}
+    asc = {(r.g, r.id): r.rk for r in dense_rank_within(df, [], "v", "rk", descending=False, buckets=4,
+                                                        window_limit=0).collect()}
+    win = {(r.g, r.id): r.rk for r in dense_rank_within(df, ["g"], "v", "rk").collect()}
+    assert win == got
     up = sorted({v for _, _, v in rows})
     for g, i, v in rows:
         assert asc[(g, i)] == up.index(v) + 1
