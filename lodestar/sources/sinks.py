@@ -22,8 +22,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Reads a CSV folder written by :func:`write_csv` with the given schema."""
-    return (spark.read.schema(schema).option("header", True)
+    """Reads a CSV folder written by :func:`write_csv` with the given schema.
+
+    An unquoted empty field reads as null and a quoted ``""`` as an empty
+    string. The reader's null marker is set to a character that cannot occur in
+    the data (NUL); with the default marker, the empty string, both would read
+    as null.
+    """
+    return (spark.read.schema(schema).option("header", True).option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
