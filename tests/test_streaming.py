@@ -84,3 +84,15 @@ def test_restart_neither_loses_nor_repeats(spark, sf01_dir, scratch):
     out = spark.read.parquet(os.path.join(dedup, "table"))
     base = spark.read.parquet(f"{sf01_dir}/purchases.parquet")
     assert out.count() == base.select("transaction_id").distinct().count()
+
+
+def test_several_micro_batches_in_one_run(spark, sf01_dir, scratch):
+    src = os.path.join(scratch, "src")
+    _split(f"{sf01_dir}/purchases.parquet", src, 4)
+    work = os.path.join(scratch, "work")
+    table = jobs.streaming_daily_sales(spark, src, work, max_files_per_trigger=1)
+    batches = [d for d in os.listdir(os.path.join(work, "table")) if d.startswith("batch_id=")]
+    assert len(batches) == 4
+    same(table.current(spark), sales_reports.run_daily_sales(spark, sf01_dir).drop("n_customers"))
+    repeats = jobs.streaming_same_day_repeats(spark, src, os.path.join(scratch, "rep"), max_files_per_trigger=1)
+    same(repeats.current(spark), sales.run_same_day_repeat_groups(spark, sf01_dir).drop("total_quantity"))
