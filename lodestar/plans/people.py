@@ -1,5 +1,5 @@
 """People jobs: mean friend counts by name or age, an age range answered as SQL
-over a session view, and four answers from one cached read.
+over a session view, and four answers from one read of the table.
 
 Table: ``people(id, name, age, num_friends)``. Names are compared exactly; null
 keys form their own group.
@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import truncated_mean
+from lodestar.operators.joins import materialize
 from lodestar.sources.tables import read_table
 
 
@@ -83,10 +83,11 @@ def people_profile(people: DataFrame, below: int = 21) -> DataFrame:
     ``names`` (id, name of every row), ``young`` (rows with age < ``below``),
     ``age_counts`` (rows per age, null included) and ``name_plus_ten`` (the name
     read as a number plus 10, null when it is not a number). The input is read
-    once and kept (memory, spilling to disk) for the four branches; columns a
-    result does not use are null.
+    once and written as a table under the checkpoint folder, which the four
+    branches then scan; unlike a cache it holds no executor memory after the
+    query and survives a lost executor. Columns a result does not use are null.
     """
-    kept = people.select("id", "name", "age", "num_friends").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = materialize(people.select("id", "name", "age", "num_friends"), "people_profile_input")
 
     def shaped(df: DataFrame, result: str) -> DataFrame:
         cols = {c: F.col(c) if c in df.columns else F.lit(None) for c in PROFILE_COLUMNS[1:]}
