@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pytest
 
 from lodestar.plans import approximate, ratings, recommend, text, weather
 

@@ -8,7 +8,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodestar.plans import sales
 from tests.oracle import assert_same_rows

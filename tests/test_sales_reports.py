@@ -7,7 +7,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodestar.operators.ranking import dense_rank_within
 from lodestar.plans import data_quality, sales, sales_reports

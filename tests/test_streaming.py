@@ -12,13 +12,19 @@ from lodestar.streaming import jobs
 from tests.oracle import assert_same_rows, rows_of_spark
 
 
+def _row_key(r):
+    return tuple((x is None, str(x)) for x in r)
+
+
 def same(a, b):
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    key = _row_key
     assert sorted(rows_of_spark(a), key=key) == sorted(rows_of_spark(b), key=key)
 
 
 def test_running_aggregates_equal_batch(spark, sf01_dir, scratch):
-    w = lambda name: os.path.join(scratch, name)
+    def w(name):
+        return os.path.join(scratch, name)
+
     same(jobs.run_streaming_daily_sales(spark, sf01_dir, w("daily")),
          sales_reports.run_daily_sales(spark, sf01_dir).drop("n_customers"))
     same(jobs.run_streaming_customer_spend(spark, sf01_dir, w("spend")),
