@@ -33,7 +33,8 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no footer inference.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_count(df: DataFrame, limit: int) -> int:
