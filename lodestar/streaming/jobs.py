@@ -162,66 +162,65 @@ def _run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None)
 
 def streaming_unrefunded_daily_sales(spark: SparkSession, purchases_path: str, refunds_path: str, work: str,
                                      trigger: dict | None = None,
-                                     max_files_per_trigger: int | None = None) -> tuple[ChangelogTable, ChangelogTable]:
+                                     max_files_per_trigger: int | None = None) -> ChangelogTable:
     """Per-day rows and revenue of sales never refunded, with sales and refunds both streaming.
 
-    Built from four streaming queries, all on JVM operators, chained through tables:
+    Two streaming queries, both on JVM operators, chained through a table:
 
-    1. the first refund of each sale (``dropDuplicates`` on the original
-       transaction id), appended to ``refunded_sales``;
-    2. the sale rows of refunded sales: the sale stream inner-joined with the
-       stream of ``refunded_sales``. Without a watermark both sides stay in
-       state, so a refund that arrives long after its sale (or a sale delivered
-       after its refund) still meets it, and each sale row matches exactly once;
-    3. running per-day totals of all sale rows;
-    4. running per-day totals of the refunded sale rows.
+    1. the sale rows of refunded sales: the sale stream inner-joined with the
+       refund stream reduced to its first refund per sale (``dropDuplicates``).
+       Without a watermark both sides stay in state, so a refund that arrives
+       long after its sale (or a sale delivered after its refund) still meets
+       it, and each sale row matches once; the rows are appended to
+       ``refunded_rows``;
+    2. running per-day totals over the sale stream and the stream of
+       ``refunded_rows`` together (a tagged union): rows and amounts of all
+       sales and of refunded sales, side by side.
 
-    The net table is (3) minus (4) per day (:func:`unrefunded_daily_totals`).
+    The net table is the difference per day (:func:`unrefunded_daily_totals`).
     Run in this order each query's input is complete, so the net is exact once
-    every query has caught up. Returns the tables of (3) and (4).
+    both have caught up.
     """
-    refunds = table_stream(spark, refunds_path, max_files_per_trigger=max_files_per_trigger)
-    first_refunds = refunds.select(F.col("original_transaction_id").alias("tx")).dropDuplicates(["tx"])
-    _run_append(first_refunds, f"{work}/refunded_sales", f"{work}/checkpoints/refunded_sales", trigger)
-
-    def sale_rows():
+    def sale_rows() -> DataFrame:
         return table_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger).select(
             F.col("transaction_id").alias("tx"), day_of("ts").alias("day"), "total_amount")
 
-    refunded_keys = spark.readStream.schema("tx bigint").parquet(f"{work}/refunded_sales")
-    matched = sale_rows().join(refunded_keys, "tx", "inner").select("day", "total_amount")
+    refunds = table_stream(spark, refunds_path, max_files_per_trigger=max_files_per_trigger)
+    first_refunds = refunds.select(F.col("original_transaction_id").alias("tx")).dropDuplicates(["tx"])
+    matched = sale_rows().join(first_refunds, "tx", "inner").select("day", "total_amount")
     _run_append(matched, f"{work}/refunded_rows", f"{work}/checkpoints/refunded_rows", trigger)
 
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"),
-                                       F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"))
-
-    gross = _aggregate_into_changelog(per_day(sale_rows()), ["day"], f"{work}/gross", trigger=trigger)
     refunded_rows = spark.readStream.schema("day date, total_amount decimal(18,2)").parquet(f"{work}/refunded_rows")
-    refunded = _aggregate_into_changelog(per_day(refunded_rows), ["day"], f"{work}/refunded", trigger=trigger)
-    return gross, refunded
-
-
-def unrefunded_daily_totals(spark: SparkSession, gross: ChangelogTable, refunded: ChangelogTable) -> DataFrame:
+    tagged = (sale_rows().select("day", "total_amount", F.lit(False).alias("_refunded"))
+              .unionByName(refunded_rows.select("day", "total_amount", F.lit(True).alias("_refunded"))))
+    refunded, amount = F.col("_refunded"), F.col("total_amount")
+    per_day = tagged.groupBy("day").agg(
+        F.count_if(~refunded).alias("all_rows"),
+        F.sum(F.when(~refunded, amount)).cast(MONEY_SUM).alias("all_amount"),
+        F.count_if(refunded).alias("refunded_rows"),
+        F.sum(F.when(refunded, amount)).cast(MONEY_SUM).alias("refunded_amount"))
+    return _aggregate_into_changelog(per_day, ["day"], f"{work}/per_day", trigger=trigger)
+
+
+def unrefunded_daily_totals(spark: SparkSession, per_day: ChangelogTable) -> DataFrame:
     """Current per-day totals of unrefunded sales: all sales minus refunded ones.
 
     Null amounts count as nothing, so a day whose unrefunded rows all lack an
     amount shows 0.00.
     """
     zero = F.lit(0).cast(MONEY_SUM)
-    g = gross.current(spark)
-    r = refunded.current(spark).select("day", F.col("n_rows").alias("_rn"), F.col("total_amount").alias("_ra"))
-    net = g.join(r, "day", "left").select(
-        "day", (F.col("n_rows") - F.coalesce("_rn", F.lit(0))).alias("n_rows"),
-        (F.coalesce("total_amount", zero) - F.coalesce("_ra", zero)).cast(MONEY_SUM).alias("total_amount"))
+    t = per_day.current(spark)
+    net = t.select("day", (F.col("all_rows") - F.col("refunded_rows")).alias("n_rows"),
+                   (F.coalesce("all_amount", zero) - F.coalesce("refunded_amount", zero)).cast(MONEY_SUM)
+                   .alias("total_amount"))
     return net.where(F.col("n_rows") > 0)
 
 
 def run_streaming_unrefunded_daily_sales(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     work = work or work_dir(spark, "streaming_unrefunded_daily_sales")
-    gross, refunded = streaming_unrefunded_daily_sales(spark, table_path(data_dir, "purchases"),
-                                                       table_path(data_dir, "refunds"), work)
-    return unrefunded_daily_totals(spark, gross, refunded)
+    per_day = streaming_unrefunded_daily_sales(spark, table_path(data_dir, "purchases"),
+                                               table_path(data_dir, "refunds"), work)
+    return unrefunded_daily_totals(spark, per_day)
 
 
 UNREFUNDED_DAILY_SALES_SQL = """

@@ -86,7 +86,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf01_dir, scratch):
     table = jobs.streaming_daily_sales(spark, src, work)
     jobs.streaming_dedup_purchases(spark, src, dedup)
     same(table.current(spark), sales_reports.run_daily_sales(spark, sf01_dir).drop("n_customers"))
-    assert_same_rows(jobs.unrefunded_daily_totals(spark, *net_tables), sf01_dir, jobs.UNREFUNDED_DAILY_SALES_SQL)
+    assert_same_rows(jobs.unrefunded_daily_totals(spark, net_tables), sf01_dir, jobs.UNREFUNDED_DAILY_SALES_SQL)
     out = spark.read.parquet(os.path.join(dedup, "table"))
     base = spark.read.parquet(f"{sf01_dir}/purchases.parquet")
     assert out.count() == base.select("transaction_id").distinct().count()
