@@ -123,6 +123,14 @@ def run_streaming_same_day_repeats(spark: SparkSession, data_dir: str, work: str
     return streaming_same_day_repeats(spark, table_path(data_dir, "purchases"), work, min_count).current(spark)
 
 
+def _run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None):
+    query = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+    if not trigger:
+        query.awaitTermination()
+    return query
+
+
 # ---------------------------------------------------------------- deduplication
 
 def streaming_dedup_purchases(spark: SparkSession, purchases_path: str, work: str, trigger: dict | None = None,
@@ -135,13 +143,7 @@ def streaming_dedup_purchases(spark: SparkSession, purchases_path: str, work: st
     that keeps it alive is given).
     """
     sales = table_stream(spark, purchases_path, max_files_per_trigger=max_files_per_trigger)
-    writer = (sales.dropDuplicates(["transaction_id"]).writeStream.format("parquet")
-              .option("path", f"{work}/table").option("checkpointLocation", f"{work}/checkpoint")
-              .outputMode("append").trigger(**(trigger or {"availableNow": True})))
-    query = writer.start()
-    if not trigger:
-        query.awaitTermination()
-    return query
+    return _run_append(sales.dropDuplicates(["transaction_id"]), f"{work}/table", f"{work}/checkpoint", trigger)
 
 
 def run_streaming_dedup_purchases(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -152,14 +154,6 @@ def run_streaming_dedup_purchases(spark: SparkSession, data_dir: str, work: str
 
 # ---------------------------------------------------------------- sales net of refunds
 
-def _run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None):
-    query = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
-    if not trigger:
-        query.awaitTermination()
-    return query
-
-
 def streaming_unrefunded_daily_sales(spark: SparkSession, purchases_path: str, refunds_path: str, work: str,
                                      trigger: dict | None = None,
                                      max_files_per_trigger: int | None = None) -> ChangelogTable:
