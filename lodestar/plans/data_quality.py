@@ -1,6 +1,6 @@
 """Data-quality jobs over incoming sale lines: classify rows as accepted,
-repeated or rejected; list repeated deliveries; find refunds without a sale and
-ids missing from the master tables.
+repeated or rejected; list repeated deliveries; find refunds without a sale,
+refunds that disagree with their sale, and ids missing from the master tables.
 
 A single sale may be delivered many times, and one such group of copies can be a
 large share of all rows. Every job here therefore groups with partial aggregates
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators.joins import anti_join
+from lodestar.operators.joins import anti_join, semi_join
 from lodestar.plans.sales import MONEY_SUM
 from lodestar.plans.sales_reports import SALE_COLUMNS
 from lodestar.session import work_dir
@@ -155,3 +155,42 @@ GROUP BY product_id
 def run_purchase_reference_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_reference_gaps(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "customers"),
                                    read_table(spark, data_dir, "products"))
+
+
+def refund_amount_checks(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Refunds that disagree with their sale: a larger amount, or another customer.
+
+    Each refund is compared with its original sale (copies of a sale are
+    identical, so the sale is collapsed to one row per transaction id first, a
+    partial aggregate). One row per refund with a matching sale and at least one
+    disagreement; refunds without a sale are :func:`orphan_refunds`.
+    """
+    sale = (semi_join(purchases.select("transaction_id", "customer_id", "total_amount"), refunds,
+                      "transaction_id", "original_transaction_id")
+            .groupBy("transaction_id").agg(F.min("customer_id").alias("sale_customer_id"),
+                                           F.max("total_amount").alias("sale_amount")))
+    joined = refunds.join(sale, refunds["original_transaction_id"] == sale["transaction_id"], "inner")
+    exceeds = F.coalesce(F.col("refund_amount") > F.col("sale_amount"), F.lit(False))
+    other_customer = ~F.col("customer_id").eqNullSafe(F.col("sale_customer_id"))
+    return (joined.select("refund_id", "original_transaction_id", "refund_amount", "sale_amount",
+                          F.col("customer_id").alias("refund_customer_id"), "sale_customer_id",
+                          exceeds.alias("amount_exceeds_sale"), other_customer.alias("customer_differs"))
+            .where(F.col("amount_exceeds_sale") | F.col("customer_differs")))
+
+
+REFUND_AMOUNT_CHECKS_SQL = """
+WITH sale AS (
+  SELECT transaction_id, min(customer_id) AS sale_customer_id, max(total_amount) AS sale_amount
+  FROM purchases GROUP BY transaction_id),
+checked AS (
+  SELECT r.refund_id, r.original_transaction_id, r.refund_amount, s.sale_amount,
+         r.customer_id AS refund_customer_id, s.sale_customer_id,
+         COALESCE(r.refund_amount > s.sale_amount, false) AS amount_exceeds_sale,
+         r.customer_id IS DISTINCT FROM s.sale_customer_id AS customer_differs
+  FROM refunds r JOIN sale s ON s.transaction_id = r.original_transaction_id)
+SELECT * FROM checked WHERE amount_exceeds_sale OR customer_differs
+"""
+
+
+def run_refund_amount_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refund_amount_checks(read_table(spark, data_dir, "refunds"), read_table(spark, data_dir, "purchases"))

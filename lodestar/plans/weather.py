@@ -1,5 +1,6 @@
 """Weather-station jobs: highest TMAX per station in Fahrenheit, a printable
-report, per-element summaries and an approximate median.
+report, per-element summaries, daily temperature spreads and an approximate
+median.
 
 Table: ``readings(station_id, obs_date, element, value, m_flag, q_flag, s_flag,
 obs_time)``, ``value`` in tenths of a degree Celsius for temperatures. Elements are
@@ -117,3 +118,33 @@ def station_median(readings: DataFrame, element: str = "TMAX", accuracy: int = 1
 
 def run_approx_station_median_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_median(read_table(spark, data_dir, "readings"), "TMAX")
+
+
+def station_daily_range(readings: DataFrame) -> DataFrame:
+    """Per station and day with both usable readings: highest TMAX, lowest TMIN and their spread.
+
+    Usable means element exactly ``TMAX`` or ``TMIN``, a value other than null or
+    -9999, and no quality flag. Values stay in tenths of a degree Celsius.
+    """
+    usable = (F.col("value").isNotNull() & (F.col("value") != MISSING_VALUE) & F.col("q_flag").isNull())
+    rows = readings.where(usable & F.col("element").isin("TMAX", "TMIN"))
+    per_day = rows.groupBy("station_id", "obs_date").agg(
+        F.max(F.when(F.col("element") == "TMAX", F.col("value"))).alias("tmax"),
+        F.min(F.when(F.col("element") == "TMIN", F.col("value"))).alias("tmin"))
+    return (per_day.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
+            .withColumn("spread", F.col("tmax") - F.col("tmin")))
+
+
+STATION_DAILY_RANGE_SQL = """
+SELECT station_id, obs_date, tmax, tmin, tmax - tmin AS spread FROM (
+  SELECT station_id, obs_date,
+         max(value) FILTER (WHERE element = 'TMAX') AS tmax, min(value) FILTER (WHERE element = 'TMIN') AS tmin
+  FROM readings
+  WHERE value IS NOT NULL AND value <> -9999 AND q_flag IS NULL AND element IN ('TMAX', 'TMIN')
+  GROUP BY station_id, obs_date)
+WHERE tmax IS NOT NULL AND tmin IS NOT NULL
+"""
+
+
+def run_station_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_daily_range(read_table(spark, data_dir, "readings"))

@@ -25,6 +25,7 @@ CASES = [
     (weather, "run_max_temperature", "MAX_TEMPERATURE_SQL"),
     (weather, "run_max_temperature_report", "MAX_TEMPERATURE_REPORT_SQL"),
     (weather, "run_station_element_summary", "STATION_ELEMENT_SUMMARY_SQL"),
+    (weather, "run_station_daily_range", "STATION_DAILY_RANGE_SQL"),
     (staff, "run_department_salary_summary", "DEPARTMENT_SALARY_SUMMARY_SQL"),
     (staff, "run_multi_department_employees", "MULTI_DEPARTMENT_EMPLOYEES_SQL"),
 ]

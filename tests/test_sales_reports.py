@@ -25,6 +25,7 @@ CASES = [
     (data_quality, "run_duplicate_purchases", "DUPLICATE_PURCHASES_SQL"),
     (data_quality, "run_orphan_refunds", "ORPHAN_REFUNDS_SQL"),
     (data_quality, "run_purchase_reference_gaps", "PURCHASE_REFERENCE_GAPS_SQL"),
+    (data_quality, "run_refund_amount_checks", "REFUND_AMOUNT_CHECKS_SQL"),
 ]
 
 
