@@ -39,7 +39,7 @@ def test_matches_sql(spark, data_root, folder, module, job, sql):
 
 
 def python_titles(data_dir):
-    """Film titles decoded in plain Python, as a brute-force reference."""
+    """Film titles decoded in plain Python, as an independent brute-force check."""
     rows = duckdb.sql(f"select line_no, raw from '{data_dir}/title_lines.parquet'").fetchall()
     best = {}
     for line_no, raw in rows:

@@ -36,7 +36,7 @@ def test_matches_sql(spark, data_root, folder, module, job, sql):
 
 
 def python_edges(data_dir):
-    """Graph lines parsed in plain Python, as a brute-force reference."""
+    """Graph lines parsed in plain Python, as an independent brute-force check."""
     adj = []
     for (value,) in duckdb.sql(f"select value from '{data_dir}/graph_lines.parquet'").fetchall():
         toks = re.findall(r"[^ \t]+", value)
