@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.joins import materialize
 
-# Items a frequent-items sketch tracks per task; its count error is at most a few
-# ten-thousandths of the rows, far below the shares treated as hot.
+# Items a frequent-items sketch tracks per task; its count error stays below about
+# 1/7,500 of the rows, under the default hot share of 1/1,000.
 SKETCH_ITEMS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df``.
 
     At most ``1 / share`` keys can qualify, which bounds the result. The sketch's
@@ -35,7 +35,7 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
 
 
 def skew_aware_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                      share: float = 0.01) -> DataFrame:
+                      share: float = 0.001) -> DataFrame:
     """``fact.join(dim, key, how)`` for a ``dim`` with unique keys, balanced for hot keys.
 
     The hot keys (at most ``1 / share`` of them) are written once and broadcast;
