@@ -23,10 +23,36 @@ def document_words(documents: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, F.lower("_w").alias("word")))
 
 
-def word_count(documents: DataFrame) -> DataFrame:
-    """Occurrences per word, rarest first (ties by word)."""
-    return (document_words(documents).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy("n", "word"))
+SEPARATORS = "[^A-Za-z0-9_]+"
+
+
+def line_words_keeping_empty(documents: DataFrame) -> DataFrame:
+    """Words per text line, split the way a line-by-line ``split`` on separators does.
+
+    Each text is cut into lines (a final line break ends the last line rather
+    than starting an empty one). A line is split on runs of separators after
+    its trailing separators are dropped, so a line that starts with a separator
+    yields an empty first word, an empty line yields one empty word, and a line
+    of separators only yields nothing. Words are lower-cased.
+    """
+    lines = documents.select(F.explode(F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n", -1))
+                             .alias("_line"))
+    stripped = F.regexp_replace("_line", SEPARATORS + r"\z", "")
+    parts = (F.when(F.col("_line") == "", F.array(F.lit("")))
+             .when(stripped == "", F.array().cast("array<string>"))
+             .otherwise(F.split(stripped, SEPARATORS, -1)))
+    return lines.select(F.explode(parts).alias("_w")).select(F.lower("_w").alias("word"))
+
+
+def word_count(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Occurrences per word, rarest first (ties by word).
+
+    With ``keep_empty`` the words come from :func:`line_words_keeping_empty`,
+    which also counts the empty word where a line starts with a separator or
+    is empty.
+    """
+    words = line_words_keeping_empty(documents) if keep_empty else document_words(documents)
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy("n", "word")
 
 
 WORD_COUNT_SQL = """

@@ -148,3 +148,13 @@ def test_word_count_small(spark):
                                 (4, "...", "fr"), (5, None, None)], "doc_id bigint, text string, lang string")
     got = {r.word: r.n for r in text.word_count(df).collect()}
     assert got == {"the": 2, "cat": 2, "don": 1, "t": 1, "caf": 1, "_2": 1}
+
+
+def test_word_count_keeping_empty_words(spark):
+    # Made-up text: an empty line, a line starting with a quote, a line of
+    # separators only and a final line break.
+    text_value = 'The cat, the CAT.\n\n"don\'t café_2\n...\n'
+    df = spark.createDataFrame([(1, text_value, "en"), (2, None, "en")], "doc_id bigint, text string, lang string")
+    got = {r.word: r.n for r in text.word_count(df, keep_empty=True).collect()}
+    assert got == {"the": 2, "cat": 2, "don": 1, "t": 1, "caf": 1, "_2": 1, "": 2}
+    assert "" not in {r.word for r in text.word_count(df).collect()}
