@@ -92,54 +92,43 @@ def _seed(edges: DataFrame, source: int) -> DataFrame:
 def bfs_layers(edges: DataFrame, source: int, max_depth: int, target: int | None = None):
     """Breadth-first search from ``source``, one round per hop.
 
-    Yields ``(depth, layer, hits)`` for depth 0..max_depth-1: ``layer`` holds the
-    vertices at exactly ``depth`` hops (a written table), and ``hits`` is the number
-    of edges from that layer into ``target`` (duplicates counted), or ``None``
-    when no target is given. Vertices already reached are removed by an anti join
-    against all earlier layers, so each vertex is expanded once.
+    Yields ``(depth, layer, rows, hits)`` for depth 1..max_depth: ``layer`` is
+    a written table of the vertices first reached at exactly ``depth`` hops
+    (``id``, ``distance``, ``n_edges`` = edges into the vertex from the previous
+    layer, duplicates counted), ``rows`` its size and ``hits`` the edge count of
+    ``target`` in it (0 when absent; a vertex other than the source first
+    appears in the layer at its distance, so this is the number of edges into
+    the target on the hop that reaches it). Vertices already reached are removed
+    by an anti join against all earlier layers, so each vertex is expanded once.
+    Stops after an empty layer. The size and the hit count come from one
+    aggregate over the written layer.
     """
     layer = materialize(_seed(edges, source), "bfs_layer")
-    layer_rows = 1
-    layers = [layer]
-    for depth in range(max_depth):
-        hop = materialize(expand_frontier(layer, edges, depth, layer_rows), "bfs_hop")
-        hits = None
-        if target is not None:
-            row = hop.where(F.col("id") == F.lit(target)).select("n_edges").first()
-            hits = int(row[0]) if row else 0
-        yield depth, layer, hits
-        if depth == max_depth - 1:
-            return
-        seen = layers[0].select("id")
-        for earlier in layers[1:]:
-            seen = seen.unionByName(earlier.select("id"))
-        nxt = materialize(hop.select("id", "distance").join(seen, "id", "left_anti"), "bfs_layer")
-        layer_rows = nxt.count()
-        if layer_rows == 0:
-            return
-        layers.append(nxt)
-        layer = nxt
-    return
-
-
-def reachable_layers(edges: DataFrame, source: int, max_depth: int) -> list[DataFrame]:
-    """All BFS layers within ``max_depth`` hops, source included at distance 0."""
-    layers = [_seed(edges, source)]
-    layer = materialize(layers[0], "bfs_layer")
-    layer_rows = 1
     seen_parts = [layer.select("id")]
+    rows = 1
+    is_target = F.col("id") == F.lit(target if target is not None else source)
     for depth in range(max_depth):
-        hop = expand_frontier(layer, edges, depth, layer_rows)
+        hop = expand_frontier(layer, edges, depth, rows)
         seen = seen_parts[0]
         for part in seen_parts[1:]:
             seen = seen.unionByName(part)
-        nxt = materialize(hop.select("id", "distance").join(seen, "id", "left_anti"), "bfs_layer")
-        layer_rows = nxt.count()
-        if layer_rows == 0:
-            break
-        layers.append(nxt)
+        nxt = materialize(hop.join(seen, "id", "left_anti"), "bfs_layer")
+        stats = nxt.agg(F.count(F.lit(1)), F.sum(F.when(is_target, F.col("n_edges")))).first()
+        rows = int(stats[0])
+        hits = int(stats[1] or 0) if target is not None else 0
+        yield depth + 1, nxt, rows, hits
+        if rows == 0:
+            return
         seen_parts.append(nxt.select("id"))
         layer = nxt
+
+
+def reachable_layers(edges: DataFrame, source: int, max_depth: int) -> list[DataFrame]:
+    """All BFS layers within ``max_depth`` hops as ``(id, distance)``, source included at 0."""
+    layers = [_seed(edges, source)]
+    for _depth, layer, rows, _hits in bfs_layers(edges, source, max_depth):
+        if rows:
+            layers.append(layer.select("id", "distance"))
     return layers
 
 

@@ -219,9 +219,9 @@ def degrees_of_separation(edges: DataFrame, source: int = 5306, target: int = 14
         degrees_found = 0
     else:
         prepared = g.prepare_edges(edges)
-        for depth, _layer, hits in g.bfs_layers(prepared, source, max_depth, target):
+        for depth, _layer, _rows, hits in g.bfs_layers(prepared, source, max_depth, target):
             if hits:
-                degrees_found, hits_found = depth + 1, hits
+                degrees_found, hits_found = depth, hits
                 break
     return spark.range(1).select(
         F.lit(source).cast("bigint").alias("source"), F.lit(target).cast("bigint").alias("target"),
