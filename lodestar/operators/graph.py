@@ -170,9 +170,9 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         e = materialize(_small_star(_large_star(e)), "component_links")
         parents = e.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-        several = parents.where(F.col("n") > 1).limit(1).count()
-        nested = e.join(parents.select(F.col("a").alias("b")), "b", "left_semi").limit(1).count()
-        if several == 0 and nested == 0:
+        several = parents.where(F.col("n") > 1).select(F.lit(1).alias("_x"))
+        nested = e.join(parents.select(F.col("a").alias("b")), "b", "left_semi").select(F.lit(1).alias("_x"))
+        if several.unionByName(nested).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
