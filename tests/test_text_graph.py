@@ -158,3 +158,18 @@ def test_word_count_keeping_empty_words(spark):
     got = {r.word: r.n for r in text.word_count(df, keep_empty=True).collect()}
     assert got == {"the": 2, "cat": 2, "don": 1, "t": 1, "caf": 1, "_2": 1, "": 2}
     assert "" not in {r.word for r in text.word_count(df).collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_adjacency_keeps_rejected_lines(spark, data_root, scratch, folder):
+    data_dir = os.path.join(data_root, folder)
+    out = os.path.join(scratch, "rejects")
+    good = graph.run_ingest_adjacency(spark, data_dir, out)
+    lines = [v for (v,) in duckdb.sql(f"select value from '{data_dir}/graph_lines.parquet'").fetchall()]
+    valid = python_edges(data_dir)
+    assert good.count() == len(valid)
+    want = sorted(v for v in lines
+                  if not (re.findall(r"[^ \t]+", v)
+                          and all(re.fullmatch(r"[+-]?[0-9]+", t) for t in re.findall(r"[^ \t]+", v))))
+    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert got == want and len(got) + len(valid) == len(lines)
