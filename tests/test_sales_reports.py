@@ -91,3 +91,18 @@ def test_hot_keys_and_skew_aware_lookup(spark, sf01_dir):
     plain = purchases.join(customers, "customer_id", "left")
     assert balanced.count() == purchases.count()
     assert balanced.exceptAll(plain.select(*balanced.columns)).count() == 0
+
+
+def test_skew_helpers_on_small_and_empty_input(spark):
+    from lodestar.operators.skew import hot_keys, skew_aware_lookup
+    empty = spark.createDataFrame([], "k bigint, v string")
+    assert hot_keys(empty, "k", 0.1).count() == 0
+    # Key 1 holds most rows and some keys are null; key 9 has no dimension row.
+    fact = spark.createDataFrame([(1, "a")] * 30 + [(2, "b"), (3, "c"), (None, "d"), (9, "e")], "k bigint, v string")
+    dim = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k bigint, name string")
+    assert {r.k for r in hot_keys(fact, "k", 0.1).collect()} == {1}
+    for how in ("inner", "left"):
+        got = skew_aware_lookup(fact, dim, "k", how, share=0.1)
+        want = fact.join(dim, "k", how).select(*got.columns)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
