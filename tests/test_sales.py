@@ -107,3 +107,17 @@ def test_customer_spend_small(spark):
 def test_year_filter_reaches_scan(spark, sf01_dir):
     plan = sales.run_net_sales_total(spark, sf01_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts" in plan
+
+
+def test_unsold_products_in_a_period(shop):
+    p, _, prod, _ = shop
+    in_2013 = {r.product_id for r in sales.unsold_products(prod, p, "2013-01-01 00:00:00",
+                                                           "2014-01-01 00:00:00").collect()}
+    assert in_2013 == {102}
+    in_2012 = {r.product_id for r in sales.unsold_products(prod, p, "2012-01-01 00:00:00",
+                                                           "2013-01-01 00:00:00").collect()}
+    assert in_2012 == {101, 102}
+    # The end is exclusive: a sale at exactly the end time does not count.
+    edge = {r.product_id for r in sales.unsold_products(prod, p, "2012-05-02 10:00:00",
+                                                        "2013-03-01 09:00:00").collect()}
+    assert edge == {101, 102}
