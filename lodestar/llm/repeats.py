@@ -36,9 +36,10 @@ KNOWN = -1  # in place of a hash range: flags that the batch itself could set
 
 _REQUEST = ("task_range int, hash_range int, batch bigint, ids array<bigint>, keys array<bigint>, "
             "counts array<int>, payload binary")
-_ANSWER = "row_key bigint, batch bigint, hash_range int, flags binary"
-_ANSWER_ARROW = pa.schema([("row_key", pa.int64()), ("batch", pa.int64()), ("hash_range", pa.int32()),
-                           ("flags", pa.binary())])
+_ANSWER = "batch bigint, hash_range int, keys array<bigint>, counts array<int>, flags binary"
+_ANSWER_ARROW = pa.schema([("batch", pa.int64()), ("hash_range", pa.int32()), ("keys", pa.list_(pa.int64())),
+                           ("counts", pa.list_(pa.int32())), ("flags", pa.binary())])
+_PARTS = "array<struct<hash_range: int, flags: binary>>"
 
 
 def _pack(hashes: np.ndarray) -> bytes:
@@ -113,15 +114,17 @@ def _requests(size: int, bits: int):
     return run
 
 
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return table[name].combine_chunks().flatten().to_numpy()
+
+
 def _answer(group: pa.Table) -> pa.Table:
-    """For each hash sent: was it also sent by a document with a smaller id?"""
-    known = [r for r in group.to_pylist() if r["hash_range"] == KNOWN]
-    out = [pa.table([[r["keys"][0] for r in known], [r["batch"] for r in known], [KNOWN] * len(known),
-                     [r["payload"] for r in known]], schema=_ANSWER_ARROW)]
-    sent = group.filter(pa.compute.not_equal(group["hash_range"], KNOWN)).combine_chunks()
+    """For each hash sent: was it also sent by a document with a smaller id? One row per batch, on documents with a yes."""
+    is_known = pa.compute.equal(group["hash_range"], KNOWN)
+    known, sent = group.filter(is_known), group.filter(pa.compute.invert(is_known))
+    rows = [(r["batch"], KNOWN, r["keys"], [len(r["payload"])], r["payload"]) for r in known.select(["batch", "keys", "payload"]).to_pylist()]
     if len(sent):
-        flat = lambda name: sent[name].combine_chunks().flatten().to_numpy()
-        ids, keys, counts = flat("ids"), flat("keys"), flat("counts")
+        ids, counts = _flat(sent, "ids"), _flat(sent, "counts")
         hashes = np.concatenate([_unpack(p.as_py()) for p in sent["payload"]])
         order = np.argsort(hashes)
         runs = np.flatnonzero(_starts(hashes[order]))
@@ -129,32 +132,44 @@ def _answer(group: pa.Table) -> pa.Table:
         least = np.repeat(np.minimum.reduceat(owner, runs), np.diff(np.append(runs, len(owner))))
         flags = np.empty(len(hashes), np.uint8)
         flags[order] = owner > least
-        firsts = np.cumsum(counts) - counts
-        told = np.maximum.reduceat(flags, firsts) > 0
-        offsets = np.concatenate([[0], np.cumsum(counts[told])]).astype(np.int32)
-        batch = np.repeat(sent["batch"].to_numpy(), [len(k) for k in sent["keys"]])
-        out.append(pa.table([
-            keys[told], batch[told], np.full(told.sum(), sent["hash_range"][0].as_py(), np.int32),
-            pa.Array.from_buffers(pa.binary(), int(told.sum()), [None, pa.py_buffer(offsets), pa.py_buffer(flags[np.repeat(told, counts)])]),
-        ], schema=_ANSWER_ARROW))
-    return pa.concat_tables(out)
+        at = 0
+        for row in sent.select(["batch", "hash_range", "keys", "counts"]).to_batches(1):
+            counts = row["counts"][0].values.to_numpy()
+            mine = flags[at:at + counts.sum()]
+            at += len(mine)
+            told = np.maximum.reduceat(mine, np.cumsum(counts) - counts) > 0
+            if told.any():
+                rows.append((row["batch"][0].as_py(), row["hash_range"][0].as_py(), row["keys"][0].values.to_numpy()[told],
+                             counts[told], mine[np.repeat(told, counts)].tobytes()))
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, _ANSWER_ARROW)], schema=_ANSWER_ARROW)
+
+
+def _per_document(group: pa.Table) -> pa.Table:
+    """Brings the answers to one batch together by document."""
+    keys, counts = _flat(group, "keys"), _flat(group, "counts").astype(np.int64)
+    ranges = np.repeat(group["hash_range"].to_numpy(), pa.compute.list_value_length(group["keys"]).to_numpy())
+    flags = np.frombuffer(b"".join(group["flags"].to_pylist()), np.uint8)
+    order = np.lexsort((ranges, keys))
+    ends = np.cumsum(counts[order])
+    within = np.arange(len(flags)) - np.repeat(ends - counts[order], counts[order])
+    flags = flags[np.repeat((np.cumsum(counts) - counts)[order], counts[order]) + within]
+    packed = pa.Array.from_buffers(pa.binary(), len(order), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(flags)])
+    parts = pa.StructArray.from_arrays([pa.array(ranges[order], pa.int32()), packed], ["hash_range", "flags"])
+    first = np.flatnonzero(_starts(keys[order]))
+    return pa.table({"row_key": keys[order][first], "parts": pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), parts)})
 
 
 def _covered(words: np.ndarray, answers: list[dict], size: int, bits: int) -> np.ndarray:
     """Which words lie in a repeated window."""
     hashes = window_hashes(words, size)
-    repeated = np.zeros(len(hashes), bool)
-    for batch in {a["batch"] for a in answers}:  # several only for repeated rows, whose answers agree
-        parts = {a["hash_range"]: np.frombuffer(a["flags"], np.uint8) > 0 for a in answers if a["batch"] == batch}
-        known = parts.get(KNOWN, np.zeros(len(hashes), bool))
-        sent, back = np.unique(hashes[~known], return_inverse=True)
-        told = np.zeros(len(sent), bool)
-        bounds = np.searchsorted(_ranges(sent, bits), np.arange((1 << bits) + 1))
-        for r, flags in parts.items():
-            if r != KNOWN:
-                told[bounds[r]:bounds[r + 1]] = flags
-        repeated |= known
-        repeated[~known] |= told[back]
+    parts = {a["hash_range"]: np.frombuffer(a["flags"], np.uint8) > 0 for a in answers}
+    repeated = parts.pop(KNOWN, np.zeros(len(hashes), bool)).copy()
+    sent, back = np.unique(hashes[~repeated], return_inverse=True)
+    told = np.zeros(len(sent), bool)
+    bounds = np.searchsorted(_ranges(sent, bits), np.arange((1 << bits) + 1))
+    for r, flags in parts.items():
+        told[bounds[r]:bounds[r + 1]] = flags
+    repeated[~repeated] = told[back]
     edge = np.zeros(len(words) + 1, np.int64)
     edge[:len(repeated)] += repeated
     edge[size:size + len(repeated)] -= repeated
@@ -203,7 +218,8 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
                 .select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order_id"), key, "text")
                 .mapInArrow(_requests(size, bits), _REQUEST))
     answers = (requests.groupBy("task_range").applyInArrow(_answer, _ANSWER)
-               .groupBy("row_key").agg(F.collect_list(F.struct("batch", "hash_range", "flags")).alias("answers")))
+               .groupBy("batch").applyInArrow(_per_document, f"row_key bigint, parts {_PARTS}")
+               .groupBy("row_key").agg(F.first("parts").alias("answers")))  # repeated rows get the same answers
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
                         ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept_text", pa.string())])
     return (rows.withColumn("row_key", key).join(answers, "row_key", "left").select("doc_id", "text", "answers")
