@@ -140,7 +140,7 @@ def _overlaps(size: int, percent: int):
         starts = ends - np.diff(ends, prepend=0)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         n_links = np.zeros(len(sets), np.int64)
-        links = []
+        links = [np.empty((2, 0), np.int64)]
         for i in range(len(sets)):
             mine = ids[bounds[i]:bounds[i + 1]]
             mine = mine[ends[mine] - starts[mine] > 1]

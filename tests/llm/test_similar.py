@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lodestar.llm import similar
@@ -79,3 +80,9 @@ def test_missing_ids_and_empty_tables(spark):
     got = similar.link_similar(docs).select("doc_id", "component_id", "n_shingles").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, 4, 2), (4, 4, 2), (None, None, 1), (None, None, 0)], key=str)
     assert similar.link_similar(docs.limit(0)).count() == 0
+
+
+def test_sets_that_meet_without_anything_in_common(spark):
+    # A family task may hold sets of which no shingle occurs twice.
+    rows = pa.table({"set_key": [1, 2], "piece": [0, 0], "one": [0, 0], "two": [0, 0], "text": ["a b c", "d e f"]})
+    assert similar._overlaps(3, 90)(rows)["n_links"].to_pylist() == [0, 0]
