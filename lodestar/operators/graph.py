@@ -15,27 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import all_integers, integer_list, parse_integer, tokens
-from lodestar.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from lodestar.operators.joins import materialize, write_once
+from lodestar.session import remove_work
 
 
-def parse_adjacency(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Splits raw lines into ``(adjacency, rejects)``.
+def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Every line with ``valid``, and ``id`` and ``neighbors`` where it is.
 
     A line is valid when it has at least one token and every token is an integer;
     the first token is the vertex and the rest, in line order with duplicates,
-    are its neighbours. Other lines go to ``rejects`` with their text. Extra
-    columns of ``lines`` (such as a line position) are carried to ``adjacency``.
+    are its neighbours. All columns of ``lines`` stay.
+    """
+    parsed = lines.withColumn("_ids", integer_list(tokens(value_col))).withColumn(
+        "valid", F.coalesce((F.size("_ids") > 0) & all_integers(F.col("_ids")), F.lit(False)))
+    return (parsed.withColumn("id", F.when(F.col("valid"), F.get(F.col("_ids"), 0)))
+            .withColumn("neighbors", F.when(F.col("valid"), F.slice("_ids", F.lit(2), F.greatest(F.size("_ids"), F.lit(1)))))
+            .drop("_ids"))
+
+
+def parse_adjacency(lines: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Splits raw lines into ``(adjacency, rejects)``; see :func:`parse_lines`.
+
+    Extra columns of ``lines`` (such as a line position) are carried to ``adjacency``.
     """
     extra = [c for c in lines.columns if c != value_col]
-    ids = integer_list(tokens(value_col))
-    parsed = lines.withColumn("_ids", ids).withColumn(
-        "_valid", F.coalesce((F.size("_ids") > 0) & all_integers(F.col("_ids")), F.lit(False)))
-    adjacency = parsed.where("_valid").select(
-        F.get(F.col("_ids"), 0).alias("id"),
-        F.slice("_ids", F.lit(2), F.greatest(F.size("_ids"), F.lit(1))).alias("neighbors"),
-        *extra)
-    rejects = parsed.where(~F.col("_valid")).select(value_col)
-    return adjacency, rejects
+    parsed = parse_lines(lines, value_col)
+    return parsed.where("valid").select("id", "neighbors", *extra), parsed.where("not valid").select(value_col)
 
 
 def edges_of(adjacency: DataFrame) -> DataFrame:
@@ -62,16 +67,13 @@ def first_name_per_id(names: DataFrame, position_col: str = "line_pos") -> DataF
     return names.groupBy("id").agg(F.min_by("name", position_col).alias("name"))
 
 
-def expand_frontier(frontier: DataFrame, edges: DataFrame, distance: int,
-                    frontier_rows: int | None = None) -> DataFrame:
+def expand_frontier(frontier: DataFrame, edges: DataFrame, distance: int) -> DataFrame:
     """One hop: every vertex with an edge from the frontier, with its edge count.
 
-    ``frontier`` has an ``id`` column. When its size is known and small it is
-    broadcast, so the edge table is read in place and never shuffled.
+    ``frontier`` has an ``id`` column. The planner knows the size of a written or
+    local frontier and broadcasts a small one, so the edge table is read in place.
     """
     f = frontier.select(F.col("id").alias("src")).distinct()
-    if frontier_rows is not None and frontier_rows <= DEFAULT_BROADCAST_ROWS:
-        f = F.broadcast(f)
     hop = edges.join(f, "src", "left_semi")
     return hop.groupBy(F.col("dst").alias("id")).agg(
         F.lit(distance + 1).cast("int").alias("distance"),
@@ -105,10 +107,9 @@ def bfs_layers(edges: DataFrame, source: int, max_depth: int, target: int | None
     """
     layer = materialize(_seed(edges, source), "bfs_layer")
     seen_parts = [layer.select("id")]
-    rows = 1
     is_target = F.col("id") == F.lit(target if target is not None else source)
     for depth in range(max_depth):
-        hop = expand_frontier(layer, edges, depth, rows)
+        hop = expand_frontier(layer, edges, depth)
         seen = seen_parts[0]
         for part in seen_parts[1:]:
             seen = seen.unionByName(part)
@@ -132,50 +133,54 @@ def reachable_layers(edges: DataFrame, source: int, max_depth: int) -> list[Data
     return layers
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame) -> tuple[DataFrame, str]:
     # Each vertex links its larger neighbours to the least of its closed neighbourhood.
     both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least, path = write_once(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "component_minima")
     return (both.where(F.col("b") > F.col("a")).join(least, "a")
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()), path
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame) -> tuple[DataFrame, str]:
     # Edges are stored as (larger, smaller). Each vertex links itself and its
     # smaller neighbours to the least of them.
-    least = e.groupBy("a").agg(F.min("b").alias("m"))
+    least, path = write_once(e.groupBy("a").agg(F.min("b").alias("m")), "component_minima")
     linked = e.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
         .where(F.col("a") != F.col("b"))
-    return linked.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+    return linked.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), path
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Labels each vertex with the least vertex id of its connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) turn the link graph into stars
     centred on each component's least vertex in O(log^2 n) rounds. Every step is a
-    grouped minimum and a join on a vertex id, so a hub vertex is handled by
-    partial aggregation and adaptive skew splitting rather than by one task.
-    The loop stops when the edges form a star forest: every non-centre vertex has
-    exactly one link, to a vertex that itself links to nothing smaller.
+    grouped minimum, written as a table, and a join with it on a vertex id. As the
+    join reads a table, adaptive execution can split the links of a hub vertex over
+    several tasks. The loop stops when the edges form a star forest: every
+    non-centre vertex has exactly one link, to a vertex that itself links to
+    nothing smaller. Each round deletes what the one before it wrote.
 
     ``vertices`` has an ``id`` column; ``links`` has ``a`` and ``b`` (either
     direction). Returns ``(id, component)``.
     """
-    e = (links.where(F.col("a") != F.col("b"))
-         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-         .distinct())
-    e = materialize(e, "component_links")
-    for _ in range(max_rounds):
-        e = materialize(_small_star(_large_star(e)), "component_links")
+    spark = links.sparkSession
+    e, path = write_once(links.where(F.col("a") != F.col("b"))
+                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                         .distinct(), "component_links")
+    while True:
+        large, large_minima = _large_star(e)
+        large, large_path = write_once(large, "component_links")
+        small, small_minima = _small_star(large)
+        e, new_path = write_once(small, "component_links")
+        remove_work(spark, path, large_path, large_minima, small_minima)
+        path = new_path
         parents = e.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
         several = parents.where(F.col("n") > 1).select(F.lit(1).alias("_x"))
         nested = e.join(parents.select(F.col("a").alias("b")), "b", "left_semi").select(F.lit(1).alias("_x"))
         if several.unionByName(nested).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return (vertices.select("id").distinct().join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))

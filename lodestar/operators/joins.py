@@ -3,8 +3,9 @@
 Where no size bound is known, joins are left to the planner: adaptive execution
 measures the shuffled sides at run time, turns a join into a broadcast join only
 when a side is really under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and
-splits skewed partitions of the other side. A broadcast hint is placed by hand
-only after :func:`broadcast_if_small` has counted the side.
+splits skewed partitions of the other side. It can only split a partition that the
+join itself asked for: an aggregate on the join key, joined right away, pins its rows
+to one task per key. Such aggregates are written first (:func:`materialize`).
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from lodestar.session import work_dir
 
-# Rows of a side that may be broadcast after an explicit count: a few million
-# keys of a few longs each stay well under the usual executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+def write_once(df: DataFrame, name: str = "intermediate") -> tuple[DataFrame, str]:
+    """As :func:`materialize`, with the table's folder, for callers that delete it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    # The schema is known, so reading back needs no footer inference.
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
@@ -30,21 +34,7 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     ``checkpoint()``, which evaluates the plan once to count it and again to
     write it, the plan is evaluated once.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    # The schema is known, so reading back needs no footer inference.
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def bounded_count(df: DataFrame, limit: int) -> int:
-    """Counts rows up to ``limit + 1`` without counting the rest."""
-    return df.limit(limit + 1).count()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Adds a broadcast hint only when the side has at most ``max_rows`` rows."""
-    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
+    return write_once(df, name)[0]
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
-from lodestar.operators.joins import materialize
+from lodestar.operators.joins import materialize, write_once
 from lodestar.operators.ranking import top_k
-from lodestar.session import work_dir
+from lodestar.session import remove_work, work_dir
 from lodestar.sources.sinks import write_table
 from lodestar.sources.tables import read_lines_table, read_table
 
@@ -142,7 +142,7 @@ def graph_one_hop(edges: DataFrame, frontier: Iterable[int] = (5306,), distance:
     """Vertices one directed hop from the frontier, at ``distance + 1``, with their edge counts."""
     ids = sorted({int(v) for v in frontier})
     front = edges.sparkSession.createDataFrame([(v,) for v in ids], "id bigint")
-    return g.expand_frontier(front, edges, distance, len(ids)).select("id", "distance", "n_edges")
+    return g.expand_frontier(front, edges, distance).select("id", "distance", "n_edges")
 
 
 GRAPH_ONE_HOP_SQL = "WITH " + _DUCK_ADJACENCY + """
@@ -246,14 +246,14 @@ def connected_components(adjacency: DataFrame) -> DataFrame:
     """Component (least vertex id) and component size of every vertex, ignoring direction.
 
     Vertices are the ids that start a valid line or appear as a neighbour. Sizes
-    are a grouped count joined back on the component id; adaptive execution
-    splits the rows of a giant component over several tasks.
+    are a grouped count, written and then joined back on the component id, so that
+    the vertices of a giant component can be split over several tasks.
     """
     edges = g.edges_of(adjacency)
     vertices = (adjacency.select("id")
                 .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
     labels = g.connected_components(vertices, edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = materialize(labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "component_sizes")
     return labels.join(sizes, "component").select("id", "component", "component_size")
 
 
@@ -273,11 +273,15 @@ def ingest_adjacency(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 INGEST_ADJACENCY_SQL = "WITH " + _DUCK_ADJACENCY + "SELECT id, nb AS neighbors FROM adjacency"
 
 
-def run_ingest_adjacency(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
-    """Parses the graph lines, writes the malformed ones to ``rejects_dir``, returns the rest."""
-    adjacency, rejects = ingest_adjacency(read_table(spark, data_dir, "graph_lines"))
-    write_table(rejects, rejects_dir or work_dir(spark, "graph_line_rejects"))
-    return adjacency
+def run_ingest_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parses the graph lines once into a table split by ``valid``, and returns the valid ones.
+
+    ``<out_dir>/valid=false`` keeps the malformed lines with their text.
+    """
+    out = out_dir or work_dir(spark, "graph_adjacency")
+    lines = g.parse_lines(read_table(spark, data_dir, "graph_lines").select("value"))
+    write_table(lines.select("id", "neighbors", F.when(~F.col("valid"), F.col("value")).alias("value"), "valid"), out, ["valid"])
+    return spark.read.schema("id bigint, neighbors array<bigint>, value string, valid boolean").parquet(out).where("valid").select("id", "neighbors")
 
 
 def ingest_quoted_names(lines: DataFrame) -> DataFrame:
@@ -295,3 +299,36 @@ WHERE strpos(value, '"') > 0 AND regexp_full_match(trim(split_part(value, '"', 1
 
 def run_ingest_quoted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_quoted_names(read_table(spark, data_dir, "hero_name_lines"))
+
+
+def vertex_influence(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """PageRank: a vertex has influence if influential vertices link to it. Sums to 1.
+
+    Vertices without links of their own pass their influence on to all vertices alike, which only
+    scales the result; so it is left out of the rounds and made up for at the end. The loop stops
+    when no vertex changes by more than ``tolerance`` of its value, a few rounds being run per check.
+    """
+    spark = edges.sparkSession
+    counts = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    leaving = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "edges_leaving")
+    weights = materialize(counts.join(leaving, "src").select("src", "dst", (F.lit(damping) * F.col("n") / F.col("out")).alias("weight")), "edge_weights")
+    vertices = materialize(vertices.select("id").distinct(), "vertices")
+    rank, path = write_once(vertices.select("id", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before")), "influence")
+    while True:
+        now = rank.select("id", "rank")
+        for _ in range(4):
+            before = now
+            received = weights.join(before, weights["src"] == before["id"]).groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("received"))
+            now = vertices.join(received, vertices["id"] == received["dst"], "left").select("id", (F.lit(1.0) + F.coalesce("received", F.lit(0.0))).alias("rank"))
+        new, new_path = write_once(now.join(rank.select("id", F.col("rank").alias("before")), "id"), "influence")
+        remove_work(spark, path)
+        rank, path = new, new_path
+        change, total = rank.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")), F.sum("rank")).first()
+        if change is None or change <= tolerance:
+            return rank.select("id", (F.col("rank") / F.lit(total or 1.0)).alias("influence"))
+
+
+def run_vertex_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    adjacency = load_adjacency(spark, data_dir)
+    edges = g.prepare_edges(g.edges_of(adjacency))
+    return vertex_influence(edges, adjacency.select("id").unionByName(edges.select(F.col("dst").alias("id"))))

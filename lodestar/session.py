@@ -64,6 +64,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/lodestar/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/lodestar/{name}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def remove_work(spark: SparkSession, *paths: str) -> None:
+    """Deletes work folders: the given ones, or all that this process made.
+
+    Call it without paths once the results of the jobs have been used or stored,
+    as they may still read these folders. Only folders from :func:`work_dir` in
+    this process are deleted. Spark has no call for deleting files, so this goes
+    to the Hadoop file system that it writes with.
+    """
+    for path in set(paths or _made) & _made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.discard(path)

@@ -171,5 +171,37 @@ def test_ingest_adjacency_keeps_rejected_lines(spark, data_root, scratch, folder
     want = sorted(v for v in lines
                   if not (re.findall(r"[^ \t]+", v)
                           and all(re.fullmatch(r"[+-]?[0-9]+", t) for t in re.findall(r"[^ \t]+", v))))
-    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    got = sorted(r.value for r in spark.read.parquet(out).where("not valid").collect())
     assert got == want and len(got) + len(valid) == len(lines)
+
+
+def test_links_of_a_hub_are_split_over_tasks(spark):
+    # A made-up graph in which one vertex has most of the links.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {k: spark.conf.get(k) for k in settings}
+    links = spark.range(1, 20000).selectExpr("id as a", "if(id % 10 = 0, id - 1, 0) as b").repartition(16)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        starred, _ = g._large_star(links)
+        starred.collect()
+        assert "skew=true" in starred._jdf.queryExecution().executedPlan().toString()
+        assert g.connected_components(links.selectExpr("a as id"), links).where("component <> 0").count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_components_leave_only_the_last_links(spark):
+    import glob
+
+    from lodestar.session import checkpoint_root, remove_work
+    folders = lambda: set(glob.glob(checkpoint_root(spark).removeprefix("file:") + "/lodestar/component*"))
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)], "a bigint, b bigint")
+    before = folders()
+    assert g.connected_components(links.selectExpr("a as id"), links).select("component").distinct().count() == 1
+    left = folders() - before
+    assert len(left) == 1
+    remove_work(spark)
+    assert not left & folders()
