@@ -10,7 +10,8 @@ state lives on executor disk rather than in memory.
 
 Each ``run_*`` function processes everything available, stops, and returns the
 current result table. Pass ``trigger={"processingTime": "1 minute"}`` to the
-underlying job functions to keep a query running instead.
+underlying job functions to keep a query running instead: the table they return
+then has it as ``query``, to stop it or see its errors.
 """
 
 from __future__ import annotations

@@ -8,8 +8,10 @@ Results of running aggregates are kept as a *changelog*: every micro-batch
 writes the rows whose value changed into its own folder ``batch_id=<n>`` under
 the table, replacing that folder if the batch is replayed after a failure, so a
 replay writes the same rows again instead of adding them twice. The current
-table is the latest version of every key. Reading it is one grouped ``max_by``;
-old versions can be folded away by rewriting the table.
+table is the latest version of every key. Every :data:`COMPACT_EVERY` batches the
+latest versions are written together as a snapshot, so reading the table takes one
+snapshot and the few batches after it, however long the query has run. A replayed
+batch writes its snapshot again from the one before it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -53,31 +55,51 @@ def table_stream(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(stream_source_path(spark, path))
 
 
+COMPACT_EVERY = 16
+
+
 class ChangelogTable:
-    """A result table stored as per-batch changed rows, keyed by ``keys``."""
+    """A result table stored as per-batch changed rows, keyed by ``keys``.
+
+    ``query`` is the streaming query that fills it: still running if it was started with a trigger.
+    """
 
-    def __init__(self, path: str, keys: Sequence[str], schema: StructType):
+    def __init__(self, path: str, keys: Sequence[str], schema: StructType, compact_every: int = COMPACT_EVERY):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
+        self.compact_every = compact_every
+        self.query = None
         self.keys = list(keys)
         self.schema = schema
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.path}/batch_id={int(batch_id)}")
-
-    def _versions(self, spark: SparkSession) -> DataFrame:
-        if not _exists(spark, self.path):
-            return spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0).cast("int"))
-        return spark.read.parquet(self.path)
-
-    def current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """The latest version of every key (optionally only batches before ``before_batch``)."""
-        versions = self._versions(spark)
-        if before_batch is not None:
-            versions = versions.where(F.col("batch_id") < before_batch)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.current(changed.sparkSession, batch_id).write.mode("overwrite").parquet(
+                f"{self.snapshots}/batch_id={int(batch_id)}")
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField("batch_id", IntegerType())])
+        return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+    def versions(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
+        """The rows that the current table is made of: the last snapshot and all later changes.
+
+        With ``last_batch``, as that batch left them; its own snapshot is not used.
+        """
+        snapshots, changes = self._read(spark, self.snapshots), self._read(spark, self.path)
+        if last_batch is not None:
+            snapshots, changes = snapshots.where(F.col("batch_id") < last_batch), changes.where(F.col("batch_id") <= last_batch)
+        last = snapshots.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return changes
+        return snapshots.where(F.col("batch_id") == last).unionByName(changes.where(F.col("batch_id") > last))
+
+    def current(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
+        """The latest version of every key (as ``last_batch`` left it, if given)."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = versions.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        latest = self.versions(spark, last_batch).groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
             .select(*self.schema.fieldNames())
 
@@ -105,7 +127,7 @@ def run_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoint: s
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+    query = table.query = writer.start()
     if not trigger:
         query.awaitTermination()
     return query

@@ -102,3 +102,32 @@ def test_several_micro_batches_in_one_run(spark, sf01_dir, scratch):
     same(table.current(spark), sales_reports.run_daily_sales(spark, sf01_dir).drop("n_customers"))
     repeats = jobs.streaming_same_day_repeats(spark, src, os.path.join(scratch, "rep"), max_files_per_trigger=1)
     same(repeats.current(spark), sales.run_same_day_repeat_groups(spark, sf01_dir).drop("total_quantity"))
+
+
+def test_compaction_bounds_what_is_read_and_survives_a_replay(spark, scratch):
+    from lodestar.streaming.tables import ChangelogTable
+    schema = spark.createDataFrame([], "k int, n bigint").schema
+    table, want = ChangelogTable(f"{scratch}/t", ["k"], schema, compact_every=4), {}
+
+    def write(batch):
+        rows = [(batch % 5, batch * 10), (batch, batch)]
+        table.write_batch(spark.createDataFrame(dict(rows).items(), schema), batch)
+        want.update(dict(rows))
+
+    for batch in range(12):
+        write(batch)
+    write(11)  # stopped right after compaction: the last batch runs again
+    assert dict(table.current(spark).collect()) == want
+    write(12)
+    restarted = ChangelogTable(f"{scratch}/t", ["k"], schema, compact_every=4)
+    assert dict(restarted.current(spark).collect()) == want
+    assert restarted.versions(spark).select("batch_id").distinct().count() <= 5
+
+
+def test_running_query_is_returned(spark, sf01_dir, scratch):
+    from lodestar.streaming import jobs
+    table = jobs.streaming_rating_histogram(spark, f"{sf01_dir}/ratings.parquet", scratch, trigger={"processingTime": "1 second"})
+    assert table.query.isActive
+    table.query.processAllAvailable()
+    table.query.stop()
+    assert sum(r.n for r in table.current(spark).collect()) == spark.read.parquet(f"{sf01_dir}/ratings.parquet").count()
