@@ -60,9 +60,18 @@ def clean_currency(text: str | Column, scale: str = "decimal(18,2)") -> Column:
     return F.nullif(stripped, F.lit("")).try_cast(scale)
 
 
-def day_of(ts: str | Column) -> Column:
-    """Calendar date of a timestamp."""
-    return F.to_date(col_(ts))
+SALE_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
+
+
+def time_of(text: str | Column, ts_format: str = SALE_TIME_FORMAT) -> Column:
+    """A time written as text, without a time zone; null where it does not parse."""
+    raw = col_(text)
+    return F.when(F.try_to_timestamp(raw, F.lit(ts_format)).isNotNull(), F.to_timestamp_ntz(raw, F.lit(ts_format)))
+
+
+def day_of(ts: str | Column, ts_format: str | None = None) -> Column:
+    """Calendar date of a timestamp, or with ``ts_format`` of a time written as text."""
+    return F.to_date(time_of(ts, ts_format) if ts_format else col_(ts))
 
 
 def month_of(ts: str | Column) -> Column:
@@ -70,13 +79,13 @@ def month_of(ts: str | Column) -> Column:
     return F.trunc(F.to_date(col_(ts)), "month")
 
 
-def in_year(ts: str | Column, year: int) -> Column:
-    """``ts`` within a calendar year, written as a half-open range.
+def in_year(ts: str | Column, year: int, ts_format: str | None = None) -> Column:
+    """``ts`` within a calendar year, written as a half-open range; with ``ts_format``, ``ts`` is text.
 
     A range on the raw column is offered to the Parquet reader as a pushed filter
     (row-group statistics skip whole groups); ``year(ts) = y`` would not be.
     """
-    c = col_(ts)
+    c = time_of(ts, ts_format) if ts_format else col_(ts)
     lo = F.lit(f"{int(year):04d}-01-01 00:00:00").cast("timestamp_ntz")
     hi = F.lit(f"{int(year) + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     return (c >= lo) & (c < hi)
@@ -110,3 +119,8 @@ def truncated_mean(total: Column, count: Column) -> Column:
     give -4.
     """
     return F.when(count > 0, F.call_function("div", total, count))
+
+
+def int_divide(a: Column, b: Column) -> Column:
+    """``a / b`` truncated toward zero as a long; null when ``b`` is 0."""
+    return F.when(b != 0, F.call_function("div", a, b))

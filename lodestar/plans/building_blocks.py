@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
-from lodestar.functions.columns import day_of, in_year, raw_words, to_fahrenheit, truncated_mean
+from lodestar.functions.columns import day_of, in_year, int_divide, raw_words, to_fahrenheit
 from lodestar.operators import graph as g
-from lodestar.operators.joins import broadcast_if_small, materialize
+from lodestar.operators.joins import materialize
 from lodestar.operators.ranking import nth_in_order, top_k
 from lodestar.plans.graph import _DUCK_ADJACENCY, _DUCK_NAMES, degrees, load_adjacency, load_edges
 from lodestar.plans.sales import MONEY_SUM, product_totals
@@ -173,17 +173,17 @@ WHERE NOT EXISTS (SELECT 1 FROM refunds r WHERE r.original_transaction_id = p.tr
 
 
 def unrefunded_sales_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As :func:`unrefunded_sales`, broadcasting the refund keys once they are counted small."""
+    """As :func:`unrefunded_sales`, against a written table of refund keys, which the planner broadcasts when small."""
     purchases = read_table(spark, data_dir, "purchases")
     keys = read_table(spark, data_dir, "refunds").select(F.col("original_transaction_id").alias("_k")).distinct()
-    keys = broadcast_if_small(materialize(keys))
+    keys = materialize(keys)
     return purchases.join(keys, purchases["transaction_id"] == keys["_k"], "left_anti")
 
 
 def rated_items_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating counts per film with titles looked up from the film list (broadcast when counted small)."""
+    """Rating counts per film with titles looked up from the film list (broadcast by the planner when small)."""
     counts = read_table(spark, data_dir, "ratings").groupBy("item_id").count()
-    titles = broadcast_if_small(materialize(ingest_titles(read_table(spark, data_dir, "title_lines"))))
+    titles = materialize(ingest_titles(read_table(spark, data_dir, "title_lines")))
     return counts.join(titles, "item_id", "left")
 
 
@@ -281,28 +281,17 @@ SELECT item_id, count(*) AS count FROM ratings GROUP BY 1 ORDER BY count DESC, i
 
 
 def search_start_state(spark: SparkSession, data_dir: str, source: int = 5306) -> DataFrame:
-    """The starting state of a breadth-first search, one row per vertex.
+    """What a breadth-first search knows before its first hop, one row per vertex that starts a line.
 
-    Each line becomes a state (neighbours, distance, colour): the source is grey
-    at distance 0, every other vertex white at 9999. The lines of a vertex are
-    merged: neighbour lists concatenated (sorted here), the least distance and
-    the most advanced colour (white < grey < black) kept.
+    The lines of a vertex are merged into one sorted neighbour list. Its distance is 0 for the
+    source and null for vertices not reached yet; ``expanded`` says whether its edges were followed.
     """
-    adjacency = load_adjacency(spark, data_dir)
-    is_source = F.col("id") == F.lit(source)
-    states = adjacency.select("id", "neighbors",
-                              F.when(is_source, F.lit(0)).otherwise(F.lit(9999)).alias("distance"),
-                              F.when(is_source, F.lit(1)).otherwise(F.lit(0)).alias("_colour"))
-    merged = states.groupBy("id").agg(
-        F.sort_array(F.flatten(F.collect_list("neighbors"))).alias("neighbors"),
-        F.min("distance").alias("distance"), F.max("_colour").alias("_colour"))
-    colour = F.element_at(F.array(F.lit("white"), F.lit("grey"), F.lit("black")), F.col("_colour") + 1)
-    return merged.select("id", "neighbors", "distance", colour.alias("colour"))
+    merged = load_adjacency(spark, data_dir).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("neighbors"))).alias("neighbors"))
+    return merged.select("id", "neighbors", F.when(F.col("id") == source, F.lit(0)).alias("distance"), F.lit(False).alias("expanded"))
 
 
 SEARCH_START_STATE_SQL = "WITH " + _DUCK_ADJACENCY + """
-SELECT id, list_sort(flatten(list(nb))) AS neighbors, CASE WHEN id = 5306 THEN 0 ELSE 9999 END AS distance,
-       CASE WHEN id = 5306 THEN 'grey' ELSE 'white' END AS colour
+SELECT id, list_sort(flatten(list(nb))) AS neighbors, CASE WHEN id = 5306 THEN 0 END AS distance, false AS expanded
 FROM adjacency GROUP BY id
 """
 
@@ -428,13 +417,13 @@ FROM readings WHERE element = 'TMAX'
 
 
 def friends_per_year_of_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Friend count divided by age, truncated toward zero; null when either is null."""
+    """Friend count divided by age, truncated toward zero; null when either is null or the age is 0."""
     people = read_table(spark, data_dir, "people")
-    return people.select("id", truncated_mean(F.col("num_friends"), F.col("age")).alias("friends_per_year"))
+    return people.select("id", int_divide(F.col("num_friends"), F.col("age")).alias("friends_per_year"))
 
 
 FRIENDS_PER_YEAR_OF_AGE_SQL = """
-SELECT id, CASE WHEN age > 0 THEN CAST(trunc(num_friends / age) AS BIGINT) END AS friends_per_year FROM people
+SELECT id, CASE WHEN age <> 0 THEN CAST(trunc(num_friends / age) AS BIGINT) END AS friends_per_year FROM people
 """
 
 
@@ -453,13 +442,13 @@ FROM adjacency
 
 
 def vertex_start_distances(spark: SparkSession, data_dir: str, source: int = 5306) -> DataFrame:
-    """Per vertex starting a line: distance 0 for the source and 9999 for the others."""
+    """Per vertex starting a line: distance 0 for the source, null for those not reached yet."""
     ids = load_adjacency(spark, data_dir).select("id").distinct()
-    return ids.select("id", F.when(F.col("id") == source, F.lit(0)).otherwise(F.lit(9999)).alias("distance"))
+    return ids.select("id", F.when(F.col("id") == source, F.lit(0)).alias("distance"))
 
 
 VERTEX_START_DISTANCES_SQL = "WITH " + _DUCK_ADJACENCY + """
-SELECT DISTINCT id, CASE WHEN id = 5306 THEN 0 ELSE 9999 END AS distance FROM adjacency
+SELECT DISTINCT id, CASE WHEN id = 5306 THEN 0 END AS distance FROM adjacency
 """
 
 

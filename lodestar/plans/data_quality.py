@@ -41,16 +41,17 @@ def validate_purchases(purchases: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS)
     Equal rows are indistinguishable, so instead of numbering them with a window
     (one task per set) each set is counted with a partial aggregate and re-emitted:
     the first copy as accepted, the others as duplicates, in chunks of
-    ``chunk_rows`` that are spread over tasks before they are expanded.
+    ``chunk_rows``. Only sets of several chunks are spread over tasks again.
     """
     rows = purchases.select(*SALE_COLUMNS).withColumn("reason", _first_null(SALE_COLUMNS))
     rejected = rows.where(F.col("reason").isNotNull()).withColumn("status", F.lit("rejected"))
 
     sets = rows.where(F.col("reason").isNull()).groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     chunk = F.lit(chunk_rows).cast("bigint")
-    chunks = (sets.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                             F.call_function("div", F.col("_n") - 1, chunk))))
-              .repartition("transaction_id", "_chunk"))
+    several = sets.where(F.col("_n") > chunk_rows).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.call_function("div", F.col("_n") - 1, chunk))))
+    chunks = (sets.where(F.col("_n") <= chunk_rows).withColumn("_chunk", F.lit(0).cast("bigint"))
+              .unionByName(several.repartition("transaction_id", "_chunk")))
     first = F.col("_chunk") * chunk
     last = F.least((F.col("_chunk") + 1) * chunk, F.col("_n")) - 1
     copies = chunks.withColumn("_i", F.explode(F.sequence(first, last)))

@@ -273,7 +273,8 @@ def unsold_products(products: DataFrame, purchases: DataFrame, start=None, end=N
     sold = purchases
     if start is not None or end is not None:
         sold = purchases.where(in_period("ts", start, end))
-    return anti_join(products.select("product_id", "name"), sold, "product_id")
+    # Each task sends a product once, however often it sold.
+    return anti_join(products.select("product_id", "name"), sold.select("product_id").distinct(), "product_id")
 
 
 UNSOLD_PRODUCTS_SQL = """
@@ -290,6 +291,7 @@ def run_unsold_products(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     result = unsold_products(read_table(spark, data_dir, "products"),
                              read_table(spark, data_dir, "purchases"), start, end)
+    result = materialize(result, "unsold_products")
     write_csv(result, out_dir or work_dir(spark, "unsold_products"))
     return result
 

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.columns import day_of, month_of
+from lodestar.functions.columns import clean_currency, day_of, month_of
 from lodestar.operators.joins import flag_matches, semi_join
 from lodestar.operators.ranking import dense_rank_within
-from lodestar.operators.skew import skew_aware_lookup
 from lodestar.plans.sales import MONEY_SUM, _zero_money, unrefunded
 from lodestar.sources.tables import read_table
 
@@ -27,14 +26,13 @@ def enrich_purchases(purchases: DataFrame, customers: DataFrame, products: DataF
 
     Unknown customers or products keep their sale rows, with nulls. Both
     dimensions have unique keys, so the row count is that of ``purchases``.
-    The customer join is skew-aware (:func:`lodestar.operators.skew.skew_aware_lookup`):
-    the sale rows of customers holding a large share of all rows are joined
-    against a broadcast of those customers only. The product catalogue is a
-    fixed-size dimension, which the planner broadcasts by its size.
+    The sale rows of a customer who holds a large share of them are split over
+    tasks by adaptive execution. The product catalogue is a fixed-size
+    dimension, which the planner broadcasts by its size.
     """
     names = customers.select("customer_id", "first_name", "last_name")
     details = products.select("product_id", F.col("name").alias("product_name"), "product_type", "price")
-    return (skew_aware_lookup(purchases.select(*SALE_COLUMNS), names, "customer_id", "left")
+    return (purchases.select(*SALE_COLUMNS).join(names, "customer_id", "left")
             .join(details, "product_id", "left")
             .select(*SALE_COLUMNS, "first_name", "last_name", "product_name", "product_type", "price"))
 
@@ -300,3 +298,15 @@ GROUP BY 1
 
 def run_refund_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return refund_lag_stats(read_table(spark, data_dir, "refunds"), read_table(spark, data_dir, "purchases"))
+
+
+def daily_refunds(refund_lines: DataFrame) -> DataFrame:
+    """Refunds per day from raw ``refund_id|...|ts|$amount|quantity`` lines; the day stays text, as written.
+
+    Lines without a time form one group with a null day.
+    """
+    fields = F.split("value", r"\|", -1)
+    day = F.nullif(F.substring_index(F.get(fields, 4), " ", 1), F.lit(""))
+    return refund_lines.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_refunds"),
+        F.coalesce(F.sum(clean_currency(F.get(fields, 5))), F.lit(0)).cast(MONEY_SUM).alias("total_amount"))

@@ -85,15 +85,21 @@ def run_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     return top_words(read_table(spark, data_dir, "documents"), k)
 
 
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
 def word_count_by_language(documents: DataFrame) -> DataFrame:
     """Per (language, word): occurrences and the number of documents containing the word.
 
-    Counted first per (language, document, word) and then per (language, word),
-    both partial aggregates.
+    Each document gives its words twice: all of them as occurrences, and the distinct ones as
+    marks of the document. One grouped count takes both, so common words combine in each task.
     """
-    per_doc = (document_words(documents, "lang", "doc_id")
-               .groupBy("lang", "doc_id", "word").agg(F.count(F.lit(1)).alias("_n")))
-    return per_doc.groupBy("lang", "word").agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("n_docs"))
+    words = raw_words(F.translate("text", _UPPER, _UPPER.lower()))
+    both = (documents.select("lang", words.alias("_words"))
+            .select("lang", F.explode(F.array(F.struct(F.lit(False).alias("mark"), F.col("_words").alias("words")),
+                                              F.struct(F.lit(True).alias("mark"), F.array_distinct("_words").alias("words")))).alias("_w"))
+            .select("lang", "_w.mark", F.explode("_w.words").alias("word")))
+    return both.groupBy("lang", "word").agg(F.count_if(~F.col("mark")).alias("n"), F.count_if(F.col("mark")).alias("n_docs"))
 
 
 WORD_COUNT_BY_LANGUAGE_SQL = """

@@ -11,7 +11,7 @@ a large share of all readings is combined map-side by the grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import to_fahrenheit
@@ -148,3 +148,33 @@ WHERE tmax IS NOT NULL AND tmin IS NOT NULL
 
 def run_station_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_daily_range(read_table(spark, data_dir, "readings"))
+
+
+def heat_waves(readings: DataFrame, threshold: int = 300, min_days: int = 3) -> DataFrame:
+    """Longest runs of consecutive days on which a station measured at least ``threshold`` (tenths of a degree).
+
+    Readings collapse to a maximum per station and day first. Within a run, the day minus its
+    rank among the station's hot days stays the same; a station has one row a day at most.
+    """
+    day = F.when(F.col("obs_date").rlike("^[0-9]{8}$"), F.try_to_timestamp("obs_date", F.lit("yyyyMMdd")).cast("date"))
+    usable = readings.where((F.col("element") == "TMAX") & (F.col("value") != -9999) & F.col("q_flag").isNull()).select("station_id", "value", day.alias("day"))
+    hot = usable.where("day is not null").groupBy("station_id", "day").agg(F.max("value").alias("value")).where(F.col("value") >= threshold)
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("station_id").orderBy("day")))
+    return (hot.withColumn("run", run).groupBy("station_id", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).cast("int").alias("n_days"), F.max("value").alias("most"))
+        .where(F.col("n_days") >= min_days).select("station_id", "first_day", "last_day", "n_days", to_fahrenheit("most").alias("max_f")))
+
+
+HEAT_WAVES_SQL = """
+WITH d AS (
+  SELECT station_id, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS day, max(value) AS v FROM readings
+  WHERE element = 'TMAX' AND value <> -9999 AND q_flag IS NULL AND regexp_full_match(obs_date, '[0-9]{8}') GROUP BY 1, 2),
+h AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS run FROM d WHERE day IS NOT NULL AND v >= 300)
+SELECT station_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS n_days,
+       CAST(max(v) * 0.18 + 32 AS DECIMAL(10,2)) AS max_f
+FROM h GROUP BY station_id, run HAVING count(*) >= 3
+"""
+
+
+def run_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heat_waves(read_table(spark, data_dir, "readings"))

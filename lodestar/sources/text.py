@@ -17,10 +17,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.columns import INTEGER_PATTERN, parse_integer
+from lodestar.functions.columns import INTEGER_PATTERN, SALE_TIME_FORMAT, parse_integer, time_of
+from lodestar.operators.joins import materialize
 from lodestar.sources.tables import read_table
 
 MODES = ("permissive", "dropmalformed", "failfast")
@@ -35,6 +36,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_lines`, with ``line_pos``, which orders the lines as the files do.
+
+    A position is the file, the block that the line was read from, and the line's
+    place in it, so it holds however the files are divided between tasks.
+    """
+    return read_lines(spark, path).select("value", F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row")).alias("line_pos"))
+
+
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` (from 1, without gaps, in file order) and the bytes (``raw``) of every line.
+
+    Lines are counted per block; a line's number is its place in its block plus the lines
+    of all blocks before it, so nothing is sorted or gathered. Several files count on in
+    the order of their paths.
+    """
+    lines = materialize(read_ordered_lines(spark, path).select(F.col("value").cast("binary").alias("raw"), "line_pos.*"), "ordered_lines")
+    blocks = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)  # a row per block of the files
+    starts = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    return lines.join(starts, ["file", "block"]).select((F.col("row") - F.col("first") + F.col("before") + 1).alias("line_no"), "raw")
+
+
 def _convert(raw: Column, dtype: str, mode: str, ts_format: str | None) -> Column:
     if dtype == "string":
         return raw
@@ -46,10 +72,7 @@ def _convert(raw: Column, dtype: str, mode: str, ts_format: str | None) -> Colum
             raise ValueError("a timestamp field needs a format")
         if mode == "failfast":
             return F.to_timestamp_ntz(raw, F.lit(ts_format))
-        # Checked first with the tolerant parser, so bad text gives null instead
-        # of failing the task; the value itself is parsed without a time zone.
-        return F.when(F.try_to_timestamp(raw, F.lit(ts_format)).isNotNull(),
-                      F.to_timestamp_ntz(raw, F.lit(ts_format)))
+        return time_of(raw, ts_format)
     if mode == "failfast":
         return raw.cast(dtype)
     if dtype == "bigint":
@@ -84,20 +107,39 @@ def parse_delimited(lines: DataFrame, separator: str, fields: Sequence[tuple[str
 
 PURCHASE_FIELDS = [("transaction_id", "bigint"), ("customer_id", "bigint"), ("product_id", "bigint"),
                    ("ts", "timestamp_ntz"), ("total_amount", "money"), ("total_quantity", "bigint")]
+REFUND_FIELDS = [("refund_id", "bigint"), ("original_transaction_id", "bigint"), ("customer_id", "bigint"),
+                 ("product_id", "bigint"), ("ts", "timestamp_ntz"), ("refund_amount", "money"),
+                 ("refund_quantity", "bigint")]
+PRODUCT_FIELDS = [("product_id", "bigint"), ("name", "string"), ("product_type", "string"), ("version", "string"),
+                  ("price", "money")]
+CUSTOMER_FIELDS = [("customer_id", "bigint"), ("first_name", "string"), ("last_name", "string"), ("phone", "string")]
 PEOPLE_FIELDS = [("id", "bigint"), ("name", "string"), ("age", "bigint"), ("num_friends", "bigint")]
 RATING_FIELDS = [("user_id", "bigint"), ("item_id", "bigint"), ("rating", "bigint"), ("rated_at", "bigint")]
 READING_FIELDS = [("station_id", "string"), ("obs_date", "string"), ("element", "string"), ("value", "bigint"),
                   ("m_flag", "string"), ("q_flag", "string"), ("s_flag", "string"), ("obs_time", "string")]
 CUSTOMER_ORDER_FIELDS = [("customer_id", "bigint"), ("item_id", "string"), ("amount", "decimal(18,2)")]
 
-SALE_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
-
 
 def ingest_pipe_purchases(lines: DataFrame, ts_format: str = SALE_TIME_FORMAT, mode: str = "permissive") -> DataFrame:
     """``transaction_id|customer_id|product_id|ts|$amount|quantity`` lines to typed sale rows."""
     return parse_delimited(lines, "|", PURCHASE_FIELDS, ts_format=ts_format, mode=mode)
 
 
+def ingest_pipe_refunds(lines: DataFrame, ts_format: str = SALE_TIME_FORMAT, mode: str = "permissive") -> DataFrame:
+    """``refund_id|original_transaction_id|customer_id|product_id|ts|$amount|quantity`` lines to typed refunds."""
+    return parse_delimited(lines, "|", REFUND_FIELDS, ts_format=ts_format, mode=mode)
+
+
+def ingest_pipe_products(lines: DataFrame, mode: str = "permissive") -> DataFrame:
+    """``product_id|name|product_type|version|$price`` lines to the typed catalogue."""
+    return parse_delimited(lines, "|", PRODUCT_FIELDS, mode=mode)
+
+
+def ingest_pipe_customers(lines: DataFrame, mode: str = "permissive") -> DataFrame:
+    """``customer_id|first_name|last_name|phone`` lines to the typed customer master."""
+    return parse_delimited(lines, "|", CUSTOMER_FIELDS, mode=mode)
+
+
 def ingest_comma_people(lines: DataFrame, mode: str = "permissive") -> DataFrame:
     """Headerless ``id,name,age,num_friends`` lines to typed people rows."""
     return parse_delimited(lines, ",", PEOPLE_FIELDS, mode=mode)

@@ -6,10 +6,11 @@ import inspect
 
 import pytest
 
-from lodestar.plans import (approximate, building_blocks, data_quality, people, ratings, sales, sales_reports,
-                            staff, text, weather)
+from lodestar.plans import (approximate, building_blocks, customers, data_quality, graph, people, ratings, recommend,
+                            sales, sales_reports, staff, text, weather)
 
-MODULES = [approximate, building_blocks, data_quality, people, ratings, sales, sales_reports, staff, text, weather]
+MODULES = [approximate, building_blocks, customers, data_quality, graph, people, ratings, recommend, sales, sales_reports,
+           staff, text, weather]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
 # Jobs that write files as part of their work are left out of the plan sweep.
@@ -49,3 +50,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(sales.run_net_sales_total(spark, small_dir))
     assert "ReadSchema: struct<transaction_id:bigint,ts:timestamp_ntz,total_amount:decimal(18,2)>" in plan
     assert "ReadSchema: struct<original_transaction_id:bigint>" in plan
+
+
+def test_unsold_products_sends_each_product_once_per_task(spark, small_dir):
+    plan = _plan(sales.unsold_products(spark.read.parquet(f"{small_dir}/products.parquet"), spark.read.parquet(f"{small_dir}/purchases.parquet")))
+    assert plan.index("Exchange hashpartitioning(product_id") < plan.rindex("HashAggregate(keys=[product_id")
+    assert plan.count("FileScan") == 2
+
+
+def test_enriched_sales_are_read_once(spark, small_dir):
+    assert _plan(sales_reports.run_enrich_purchases(spark, small_dir)).count("transaction_id:bigint,customer_id") == 1

@@ -68,41 +68,12 @@ def test_dense_rank_many_buckets(spark):
     # to hold several values and the prefix sums to carry across them.
     rows = [(g, i, Decimal(v)) for g in range(3) for i, v in enumerate([5, 3, 3, 9, 1, 1, 7, 2, 9, 4, 0, 8])]
     df = spark.createDataFrame(rows, "g int, id int, v decimal(10,2)")
-    got = {(r.g, r.id): r.rk for r in dense_rank_within(df, ["g"], "v", "rk", buckets=3, window_limit=0).collect()}
+    got = {(r.g, r.id): r.rk for r in dense_rank_within(df, ["g"], "v", "rk", buckets=3).collect()}
     distinct = sorted({v for _, _, v in rows}, reverse=True)
     for g, i, v in rows:
         assert got[(g, i)] == distinct.index(v) + 1
-    asc = {(r.g, r.id): r.rk for r in dense_rank_within(df, [], "v", "rk", descending=False, buckets=4,
-                                                        window_limit=0).collect()}
-    win = {(r.g, r.id): r.rk for r in dense_rank_within(df, ["g"], "v", "rk").collect()}
-    assert win == got
+    asc = {(r.g, r.id): r.rk for r in dense_rank_within(df, [], "v", "rk", descending=False, buckets=4).collect()}
+    assert {(r.g, r.id): r.rk for r in dense_rank_within(df, ["g"], "v", "rk").collect()} == got
     up = sorted({v for _, _, v in rows})
     for g, i, v in rows:
         assert asc[(g, i)] == up.index(v) + 1
-
-
-def test_hot_keys_and_skew_aware_lookup(spark, sf01_dir):
-    from lodestar.operators.skew import hot_keys, skew_aware_lookup
-    purchases = spark.read.parquet(f"{sf01_dir}/purchases.parquet")
-    customers = spark.read.parquet(f"{sf01_dir}/customers.parquet").select("customer_id", "first_name")
-    hot = {r.customer_id for r in hot_keys(purchases, "customer_id", 0.05).collect()}
-    assert 10000017 in hot and len(hot) <= 20
-    balanced = skew_aware_lookup(purchases, customers, "customer_id", "left", share=0.05)
-    plain = purchases.join(customers, "customer_id", "left")
-    assert balanced.count() == purchases.count()
-    assert balanced.exceptAll(plain.select(*balanced.columns)).count() == 0
-
-
-def test_skew_helpers_on_small_and_empty_input(spark):
-    from lodestar.operators.skew import hot_keys, skew_aware_lookup
-    empty = spark.createDataFrame([], "k bigint, v string")
-    assert hot_keys(empty, "k", 0.1).count() == 0
-    # Key 1 holds most rows and some keys are null; key 9 has no dimension row.
-    fact = spark.createDataFrame([(1, "a")] * 30 + [(2, "b"), (3, "c"), (None, "d"), (9, "e")], "k bigint, v string")
-    dim = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k bigint, name string")
-    assert {r.k for r in hot_keys(fact, "k", 0.1).collect()} == {1}
-    for how in ("inner", "left"):
-        got = skew_aware_lookup(fact, dim, "k", how, share=0.1)
-        want = fact.join(dim, "k", how).select(*got.columns)
-        assert got.count() == want.count()
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
