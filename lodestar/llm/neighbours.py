@@ -2,9 +2,9 @@
 
 A vector's neighbours are likely neighbours of its neighbours. Starting from groups that random
 hyperplanes cut out, each round joins the graph with itself: the vectors around each vector meet,
-are compared with each other, and keep the nearest ones found. A search then walks the graph: from
-the neighbours of its own vertex it follows the edges of the best vectors seen, until they are all
-followed.
+are compared with each other, and report those nearer than the neighbours they have. A search then
+walks the graph: from its own vertex it follows the edges, in both directions, of the best vectors
+seen, until they are all followed. The more even the spread of the vectors, the wider it has to look.
 
 Equal vectors are one vertex. Groups that grow too large for a task are dealt into several.
 """
@@ -23,12 +23,11 @@ from lodestar.operators.joins import materialize
 FOUND = 10
 DEGREE = 20
 ROUNDS = 2
-STARTS = 4  # sets of hyperplanes for the first graph
-GROUP = 512  # vectors compared with each other at the start
+STARTS = 8  # sets of hyperplanes for the first graph
+GROUP = 2048  # vectors compared with each other at the start
 AROUND = 64  # vectors that meet around one vertex; more are dealt into several meetings
 VERTICES = 1024  # whose surroundings one task compares at a time
-BEAM = 48
-HOPS = 8
+BEAM = 224  # best vectors that a search keeps
 
 _EDGES = "a bigint, b bigint, distance double"
 
@@ -48,20 +47,21 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1).astype(np.float64)
 
 
-def _nearest(a: np.ndarray, ids: np.ndarray, k: int) -> pa.Table:
-    """The ``k`` nearest rows of each row of one matrix."""
+def _nearest(a: np.ndarray, ids: np.ndarray, k: int, within: np.ndarray | None = None) -> pa.Table:
+    """The ``k`` nearest rows of each row of one matrix, if nearer than ``within``."""
     k = min(k, len(ids) - 1)
     squares = (a * a).sum(axis=1)
     d = squares[:, None] + squares - 2 * (a @ a.T)
     np.fill_diagonal(d, np.inf)
     near = np.argpartition(d, k - 1, axis=1)[:, :k] if k else np.empty((len(ids), 0), np.int64)
     d = np.sqrt(np.maximum(np.take_along_axis(d, near, axis=1), 0))
-    return pa.table({"a": np.repeat(ids, k), "b": ids[near].ravel(), "distance": d.ravel()})
+    new = (d < within[:, None] if within is not None else np.ones(d.shape, bool)).ravel()
+    return pa.table({"a": np.repeat(ids, k)[new], "b": ids[near].ravel()[new], "distance": d.ravel()[new]})
 
 
 def _first_graph(points: DataFrame, dimension: int) -> DataFrame:
     total = points.count()
-    bits = max(0, int(np.ceil(np.log2(max(1, total) / GROUP * 2))))
+    bits = max(0, int(np.log2(max(1, total) / GROUP)))
     planes = np.random.default_rng(7).standard_normal((STARTS, bits, dimension))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,9 +88,9 @@ def _meet(group: pa.Table) -> pa.Table:
     """Compares the vectors around each vertex of a group with each other."""
     around = np.unique(np.stack([group["vertex"].to_numpy(), group["meeting"].to_numpy()]), axis=1, return_inverse=True)[1].ravel()
     order = np.argsort(around, kind="stable")
-    x, ids = _matrix(group["vector"])[order], group["id"].to_numpy()[order]
+    x, ids, radius = _matrix(group["vector"])[order], group["id"].to_numpy()[order], group["radius"].to_numpy()[order]
     ends = np.cumsum(np.bincount(around))
-    return pa.concat_tables([_nearest(x[s:e], ids[s:e], DEGREE // 2) for s, e in zip([0, *ends[:-1]], ends)])
+    return pa.concat_tables([_nearest(x[s:e], ids[s:e], DEGREE, radius[s:e]) for s, e in zip([0, *ends[:-1]], ends)])
 
 
 def _descend(graph: DataFrame, points: DataFrame, total: int) -> DataFrame:
@@ -99,7 +99,10 @@ def _descend(graph: DataFrame, points: DataFrame, total: int) -> DataFrame:
     meeting = F.pmod(F.xxhash64("id", "vertex"), F.col("meetings")).alias("meeting")
     invited = both.join(materialize(meetings, "vertex_meetings"), "vertex").select("vertex", "id", meeting)
     groups = F.pmod(F.xxhash64("vertex", "meeting"), F.lit(max(1, total // VERTICES)))
-    found = invited.join(points, "id").groupBy(groups.alias("task_group")).applyInArrow(_meet, _EDGES)
+    # A vertex with few neighbours so far takes any.
+    radius = graph.groupBy("a").agg(F.when(F.count(F.lit(1)) >= DEGREE, F.max("distance")).otherwise(F.lit(float("inf"))).alias("radius"))
+    known = materialize(points.join(radius.withColumnRenamed("a", "id"), "id"), "vector_radii")
+    found = invited.join(known, "id").groupBy(groups.alias("task_group")).applyInArrow(_meet, _EDGES)
     return materialize(_best(graph.union(found)), "neighbour_graph")
 
 
@@ -122,16 +125,16 @@ def _distance(a: str, b: str) -> Column:
 def search_graph(queries: DataFrame, graph: DataFrame, points: DataFrame) -> DataFrame:
     """``(query, id, distance)``: the best ``BEAM`` vertices found for each of ``queries`` (``query``, ``start``, ``target``)."""
     edges = graph.select(F.col("a").alias("id"), F.col("b").alias("next"))
+    edges = materialize(edges.union(edges.select("next", "id")).distinct(), "search_edges")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
     best = materialize(queries.select("query", F.col("start").alias("id"), F.lit(0.0).alias("distance"), F.lit(False).alias("followed")), "search_front")
-    for _ in range(HOPS):
+    while True:
         seen = best.select("query", "id")
         new = (best.where("not followed").join(edges, "id").select("query", F.col("next").alias("id")).distinct().join(seen, ["query", "id"], "left_anti")
                .join(points, "id").join(queries.select("query", "target"), "query").select("query", "id", _distance("vector", "target").alias("distance"), F.lit(False).alias("followed")))
         best = materialize(best.withColumn("followed", F.lit(True)).union(new).withColumn("rank", rank).where(F.col("rank") <= BEAM).drop("rank"), "search_front")
         if not best.where("not followed").limit(1).count():
-            break
-    return best
+            return best
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, found: int = FOUND) -> DataFrame:
