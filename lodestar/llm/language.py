@@ -145,6 +145,23 @@ class LanguageModel:
         return names.tolist(), score
 
 
+def own_passages(samples: dict[str, list[str]], words: int = 15) -> dict[str, list[str]]:
+    """The samples without passages in another language, such as quotations and common notices.
+
+    Each half of the samples judges the passages of the other half. A language keeps everything if nothing would be left.
+    """
+    halves = [{k: v[i::2] for k, v in samples.items()} for i in (0, 1)]
+    kept: dict[str, list[str]] = {language: [] for language in samples}
+    for judge, judged in (halves, halves[::-1]):
+        model = LanguageModel(judge)
+        for language, texts in judged.items():
+            split = [t.split() for t in texts]
+            passages = [" ".join(w[i:i + words]) for w in split for i in range(0, len(w), words)]
+            names, _ = model.identify(passages)
+            kept[language] += [p for p, name in zip(passages, names) if name == language]
+    return {language: passages or samples[language] for language, passages in kept.items()}
+
+
 def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learns from ``text`` and ``lang``: ``texts`` texts a language, ``chars`` characters of each.
 
@@ -158,7 +175,7 @@ def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int =
     samples: dict[str, list[str]] = {}
     for r in chosen.dropDuplicates(["lang", "pick"]).orderBy("lang", "pick").collect():
         samples.setdefault(r.lang, []).append(r.text)
-    return LanguageModel(samples)
+    return LanguageModel(own_passages(samples))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

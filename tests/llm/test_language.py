@@ -58,3 +58,13 @@ def test_without_labels_every_text_is_unknown(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     assert language.identify_language(docs, language.learn_languages(docs)).first().lang_pred == "und"
     assert language.identify_language(docs.limit(0), language.learn_languages(docs.limit(0))).count() == 0
+
+
+def test_quoted_passages_leave_the_samples():
+    rng = random.Random(7)
+    samples = {lang: [sentence(rng, lang, 45) for _ in range(6)] for lang in WORDS}
+    quotation = sentence(rng, "en", 15)
+    samples["de"][2] = quotation + " " + samples["de"][2]
+    own = language.own_passages(samples)
+    assert quotation not in own["de"] and len(own["de"]) >= 15 and all(own.values())
+    assert language.own_passages({"en": ["12 34"]}) == {"en": ["12 34"]}
