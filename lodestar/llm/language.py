@@ -103,7 +103,9 @@ class LanguageModel:
                 bits.append(np.log2(len(sample) + 1))
                 self.languages.append(language)
         self.starts = np.cumsum([0, *map(len, tables)])[:-1].astype(np.int32)
-        self.table = np.concatenate([np.where(t >= 0, t + s, -1) for t, s in zip(tables, self.starts)]).astype(np.int32) if tables else np.empty((0, width), np.int32)
+        self.table = np.concatenate([np.where(t >= 0, t + s, -1) for t,
+                                     s in zip(tables, self.starts)]).astype(np.int32) if tables else np.empty((0,
+                                         width), np.int32)
         self.bits = np.array(bits)
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -168,10 +170,12 @@ def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int =
     The sample is the text with the least hash in each of ``texts`` hash slots, so it does not depend
     on how rows are stored. Only the sample reaches the driver. Rows without text or label are not used.
     """
-    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("pick"))
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text",
+        F.xxhash64("text").alias("pick"))
     slot = F.pmod(F.col("pick"), F.lit(texts))
     picks = [r[0] for r in rows.groupBy("lang", slot).agg(F.min("pick")).select("min(pick)").collect()]
-    chosen = (rows.where(F.col("pick").isin(picks)) if picks else rows.limit(0)).select("lang", "pick", F.substring("text", 1, chars).alias("text"))
+    chosen = (rows.where(F.col("pick").isin(picks)) if picks else rows.limit(0)).select("lang", "pick",
+        F.substring("text", 1, chars).alias("text"))
     samples: dict[str, list[str]] = {}
     for r in chosen.dropDuplicates(["lang", "pick"]).orderBy("lang", "pick").collect():
         samples.setdefault(r.lang, []).append(r.text)
@@ -189,9 +193,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             names, scores = shared.value.identify(rows["text"].to_pylist())
-            yield pa.record_batch([*rows.columns, pa.array(names, pa.string()), pa.array(scores)], [*rows.schema.names, "lang_pred", "lang_score"])
+            yield pa.record_batch([*rows.columns, pa.array(names, pa.string()), pa.array(scores)],
+                                  [*rows.schema.names, "lang_pred", "lang_score"])
 
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()),
+                         StructField("lang_score", DoubleType())])
     return docs.mapInArrow(run, schema)
 
 

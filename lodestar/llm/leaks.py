@@ -31,7 +31,8 @@ UNITS = ("mm cm m km in ft mi miles meters metres g kg lb lbs grams pounds tons
 
 _NUMBER, _NAME, _UNIT = (np.uint64(i) for i in (1, 2, 3))
 _WORD = np.zeros(256, bool)
-_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1),
+       *range(0x80, 0x100)]] = True
 _BREAK = np.zeros(256, bool)
 _BREAK[list(b".!?:\n")] = True
 _WINDOW = "words int, first int, template bigint, slots array<bigint>"
@@ -64,7 +65,8 @@ def template_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     opens[1:] = breaks[starts[1:]] > breaks[ends[:-1] - 1]
     number = np.add.reduceat((letters >= ord("0")) & (letters <= ord("9")), starts, dtype=np.int64) > 0
     unit = np.zeros(len(starts), bool)
-    unit[1:] = number[:-1] & (_UNIT_HASHES[np.searchsorted(_UNIT_HASHES, words[1:]).clip(max=len(_UNIT_HASHES) - 1)] == words[1:])
+    unit[1:] = number[:-1] & (_UNIT_HASHES[np.searchsorted(_UNIT_HASHES,
+                                                           words[1:]).clip(max=len(_UNIT_HASHES) - 1)] == words[1:])
     return words, np.select([number, unit, capital & ~opens], [_NUMBER, _UNIT, _NAME], words)
 
 
@@ -94,21 +96,24 @@ def _windows(size: int, least: int, ids: list[str], bits=None):
                                               [words[k:k + size][slot[k:k + size]].view(np.int64) for k in at])):
                     values += more
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.record_batch([*[rows[c].take(pa.array(source, pa.int64())) for c in ids], *[pa.array(v, k) for v, k in zip(out, kinds)]],
+            yield pa.record_batch([*[rows[c].take(pa.array(source, pa.int64())) for c in ids],
+                                   *[pa.array(v, k) for v, k in zip(out, kinds)]],
                                   [*ids, "words", "first", "template", "slots"])
     return run
 
 
 def _bit_map(windows: DataFrame) -> np.ndarray:
     low = F.col("template").bitwiseAND((1 << MAP_BITS) - 1)
-    parts = windows.groupBy(F.shiftright(low, 5).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((template & {(1 << MAP_BITS) - 1}) % 32 as int))")).alias("bits"))
+    parts = windows.groupBy(F.shiftright(low,
+                                         5).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((template & {(1 << MAP_BITS) - 1}) % 32 as int))")).alias("bits"))
     out = np.zeros(1 << (MAP_BITS - 5), "<u4")
     for r in parts.toLocalIterator():
         out[r["at"]] = r["bits"]
     return out.view(np.uint8)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
+               least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names and units.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``. Returns a row per document and
@@ -117,7 +122,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
     ``size`` words cannot be told from common phrases and is not searched. Repeated rows give one row.
     """
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
-    items = materialize(items.mapInArrow(_windows(size, LEAST_WORDS, ["item_id"]), f"item_id {items.schema['item_id'].dataType.simpleString()}, {_WINDOW}")
+    items = materialize(items.mapInArrow(_windows(size, LEAST_WORDS, ["item_id"]),
+                                         f"item_id {items.schema['item_id'].dataType.simpleString()}, {_WINDOW}")
                         .dropDuplicates(["item_id", "first", "template"]), "benchmark_windows")
     bits = docs.sparkSession.sparkContext.broadcast(_bit_map(items))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
@@ -126,7 +132,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
 
     filled = F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))
     met = found.alias("d").join(items.alias("i"), "template").select(
-        "doc_id", "text_key", "item_id", (F.col("d.first") - F.col("i.first")).alias("shift"), F.col("i.first").alias("first"), filled.alias("filled"))
+        "doc_id", "text_key", "item_id", (F.col("d.first") - F.col("i.first")).alias("shift"),
+        F.col("i.first").alias("first"), filled.alias("filled"))
     # Windows of one quotation lie equally far from their places in the item, so a group is no longer than the item.
     quoted = met.groupBy("doc_id", "text_key", "item_id", "shift").agg(
         F.collect_set("first").alias("windows"), F.array_distinct(F.flatten(F.collect_set("filled"))).alias("filled"))
@@ -135,5 +142,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
         F.size(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("n"),
         F.max(F.exists("filled", lambda f: f["item"] != f["doc"])).alias("reworded"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("first").alias("of"))
-    return (leaks.join(sizes, leaks["item_id"].eqNullSafe(sizes["item_id"])).where(F.col("n") >= least_share * F.col("of"))
+    return (leaks.join(sizes, leaks["item_id"].eqNullSafe(sizes["item_id"]))
+            .where(F.col("n") >= least_share * F.col("of"))
             .select("doc_id", "text_key", leaks["item_id"], (F.col("n") / F.col("of")).alias("share"), "reworded"))

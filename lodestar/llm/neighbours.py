@@ -68,8 +68,9 @@ def _first_graph(points: DataFrame, dimension: int) -> DataFrame:
         for rows in batches:
             x = _matrix(pa.chunked_array([rows["vector"]]))
             for start, normals in enumerate(planes):
-                side = ((x @ normals.T > 0) @ (1 << np.arange(bits))).astype(np.int64) if bits else np.zeros(len(x), np.int64)
-                yield pa.record_batch([rows["id"], rows["vector"], pa.array(side * STARTS + start)], ["id", "vector", "side"])
+                side = (x @ normals.T > 0).astype(np.int64) @ (1 << np.arange(bits))
+                yield pa.record_batch([rows["id"], rows["vector"], pa.array(side * STARTS + start)],
+                                      ["id", "vector", "side"])
 
     dealt = materialize(points.mapInArrow(sides, "id bigint, vector array<double>, side bigint"), "vector_sides")
     parts = materialize(dealt.groupBy("side").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts")), "vector_groups")
@@ -81,12 +82,14 @@ def _first_graph(points: DataFrame, dimension: int) -> DataFrame:
 def _best(edges: DataFrame) -> DataFrame:
     """The nearest ``DEGREE`` different neighbours of each vertex."""
     rank = F.row_number().over(Window.partitionBy("a").orderBy("distance", "b"))
-    return edges.groupBy("a", "b").agg(F.min("distance").alias("distance")).withColumn("rank", rank).where(F.col("rank") <= DEGREE).drop("rank")
+    edges = edges.groupBy("a", "b").agg(F.min("distance").alias("distance"))
+    return edges.withColumn("rank", rank).where(F.col("rank") <= DEGREE).drop("rank")
 
 
 def _meet(group: pa.Table) -> pa.Table:
     """Compares the vectors around each vertex of a group with each other."""
-    around = np.unique(np.stack([group["vertex"].to_numpy(), group["meeting"].to_numpy()]), axis=1, return_inverse=True)[1].ravel()
+    around = np.unique(np.stack([group["vertex"].to_numpy(), group["meeting"].to_numpy()]), axis=1,
+                       return_inverse=True)[1].ravel()
     order = np.argsort(around, kind="stable")
     x, ids, radius = _matrix(group["vector"])[order], group["id"].to_numpy()[order], group["radius"].to_numpy()[order]
     ends = np.cumsum(np.bincount(around))
@@ -94,13 +97,15 @@ def _meet(group: pa.Table) -> pa.Table:
 
 
 def _descend(graph: DataFrame, points: DataFrame, total: int) -> DataFrame:
-    both = graph.select(F.col("a").alias("vertex"), F.col("b").alias("id")).union(graph.select(F.col("b").alias("vertex"), F.col("a").alias("id"))).distinct()
+    out = graph.select(F.col("a").alias("vertex"), F.col("b").alias("id"))
+    both = out.union(out.select("id", "vertex")).distinct()
     meetings = both.groupBy("vertex").agg(F.ceil(F.count(F.lit(1)) / AROUND).alias("meetings"))
     meeting = F.pmod(F.xxhash64("id", "vertex"), F.col("meetings")).alias("meeting")
     invited = both.join(materialize(meetings, "vertex_meetings"), "vertex").select("vertex", "id", meeting)
     groups = F.pmod(F.xxhash64("vertex", "meeting"), F.lit(max(1, total // VERTICES)))
     # A vertex with few neighbours so far takes any.
-    radius = graph.groupBy("a").agg(F.when(F.count(F.lit(1)) >= DEGREE, F.max("distance")).otherwise(F.lit(float("inf"))).alias("radius"))
+    radius = graph.groupBy("a").agg(F.when(F.count(F.lit(1)) >= DEGREE,
+                                           F.max("distance")).otherwise(F.lit(float("inf"))).alias("radius"))
     known = materialize(points.join(radius.withColumnRenamed("a", "id"), "id"), "vector_radii")
     found = invited.join(known, "id").groupBy(groups.alias("task_group")).applyInArrow(_meet, _EDGES)
     return materialize(_best(graph.union(found)), "neighbour_graph")
@@ -127,12 +132,16 @@ def search_graph(queries: DataFrame, graph: DataFrame, points: DataFrame) -> Dat
     edges = graph.select(F.col("a").alias("id"), F.col("b").alias("next"))
     edges = materialize(edges.union(edges.select("next", "id")).distinct(), "search_edges")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
-    best = materialize(queries.select("query", F.col("start").alias("id"), F.lit(0.0).alias("distance"), F.lit(False).alias("followed")), "search_front")
+    best = materialize(queries.select("query", F.col("start").alias("id"), F.lit(0.0).alias("distance"),
+                                      F.lit(False).alias("followed")), "search_front")
     while True:
         seen = best.select("query", "id")
-        new = (best.where("not followed").join(edges, "id").select("query", F.col("next").alias("id")).distinct().join(seen, ["query", "id"], "left_anti")
-               .join(points, "id").join(queries.select("query", "target"), "query").select("query", "id", _distance("vector", "target").alias("distance"), F.lit(False).alias("followed")))
-        best = materialize(best.withColumn("followed", F.lit(True)).union(new).withColumn("rank", rank).where(F.col("rank") <= BEAM).drop("rank"), "search_front")
+        new = (best.where("not followed").join(edges, "id").select("query", F.col("next").alias("id")).distinct()
+               .join(seen, ["query", "id"], "left_anti")
+               .join(points, "id").join(queries.select("query", "target"), "query")
+               .select("query", "id", _distance("vector", "target").alias("distance"), F.lit(False).alias("followed")))
+        best = materialize(best.withColumn("followed", F.lit(True)).union(new).withColumn("rank", rank)
+                           .where(F.col("rank") <= BEAM).drop("rank"), "search_front")
         if not best.where("not followed").limit(1).count():
             return best
 
@@ -144,13 +153,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, found: int = FOUND)
     (the distance in double precision), nearest first, ties to the smaller id. Approximate: see the measured recall.
     Vectors that are null, zero, not finite or of an unusual length take no part. Repeated rows count once.
     """
-    rows = _usable(vectors).dropDuplicates(["vec_id", "vector"]).withColumn("is_query", F.coalesce(is_query, F.lit(False)))
+    rows = _usable(vectors).dropDuplicates(["vec_id", "vector"]).withColumn("is_query",
+        F.coalesce(is_query, F.lit(False)))
     least = F.min("vec_id").over(Window.partitionBy("vector"))
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     rows = materialize(rows.withColumn("id", least).withColumn("place", place), "vectors")
     points = rows.where("vec_id = id").select("id", "vector").dropDuplicates(["id"])
     points = materialize(points, "vector_points")
-    queries = materialize(rows.where("is_query").select(F.col("vec_id").alias("query"), F.col("id").alias("start"), F.col("vector").alias("target")), "vector_queries")
+    queries = materialize(rows.where("is_query")
+                          .select(F.col("vec_id").alias("query"), F.col("id").alias("start"),
+                                  F.col("vector").alias("target")), "vector_queries")
     best = search_graph(queries, build_graph(points), points)
 
     # Of equal vectors, only the smallest ids can be among the nearest.

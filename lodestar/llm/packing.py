@@ -76,7 +76,8 @@ def pack_documents(docs: DataFrame, size: Column | None = None, lengths: tuple[i
     longest = max(lengths)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = [(b["doc_id"].cast(pa.int64()).fill_null(-1).to_numpy(), b["doc_id"].is_valid().to_numpy(zero_copy_only=False), b["size"].to_numpy()) for b in batches]
+        read = [(b["doc_id"].cast(pa.int64()).fill_null(-1).to_numpy(),
+                 b["doc_id"].is_valid().to_numpy(zero_copy_only=False), b["size"].to_numpy()) for b in batches]
         if not read:
             return
         ids, valid, sizes = map(np.concatenate, zip(*read))
@@ -98,6 +99,7 @@ def pack_documents(docs: DataFrame, size: Column | None = None, lengths: tuple[i
             column(task + placed[:, 0], empty), column(final[placed[:, 0]], empty), column(placed[:, 1], empty),
         ], ["doc_id", "piece", "first", "size", "sequence_id", "sequence_length", "offset"])
 
-    size = count_words(F.col("text")) if size is None else F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("bigint")
+    size = count_words(F.col("text")) if size is None else F.greatest(F.coalesce(size, F.lit(0)),
+        F.lit(0)).cast("bigint")
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), size.alias("size")).mapInArrow(
         run, "doc_id bigint, piece bigint, first bigint, size bigint, sequence_id bigint, sequence_length bigint, offset bigint")

@@ -49,7 +49,8 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         return not (in_article and tag == "header")  # an article's own header holds its headline
     if tag in ("html", "body") or "=" not in attributes:
         return False
-    return any(word in _BOILERPLATE_NAMES for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", names.lower()))
+    return any(word in _BOILERPLATE_NAMES for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+",
+        names.lower()))
 
 
 def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
@@ -99,7 +100,8 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             continue
         parent = open_[-1]
         article = parent.article or tag in _ARTICLE
-        open_.append(_Element(tag, found.start(), len(blocks), parent.skipped or _is_boilerplate(tag, found["attributes"], parent.article), article))
+        open_.append(_Element(tag, found.start(), len(blocks),
+                              parent.skipped or _is_boilerplate(tag, found["attributes"], parent.article), article))
         if tag in _ARTICLE:
             for e in open_:  # what holds an article is no template
                 e.article = True
@@ -114,7 +116,8 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
 def _subtree_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         found = [sorted({h for h, _, _ in read_page(html or "")[1]}) for html in rows["html"].to_pylist()]
-        yield pa.record_batch([rows["host"], rows["page_key"], pa.array(found, pa.list_(pa.int64()))], ["host", "page_key", "subtrees"])
+        yield pa.record_batch([rows["host"], rows["page_key"], pa.array(found, pa.list_(pa.int64()))],
+                              ["host", "page_key", "subtrees"])
 
 
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
@@ -122,7 +125,8 @@ def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int =
     hashed = pages.mapInArrow(_subtree_hashes, "host string, page_key bigint, subtrees array<bigint>")
     hashed = materialize(hashed.groupBy("host", "page_key").agg(F.first("subtrees").alias("subtrees")), "page_subtrees")
     sizes = hashed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = hashed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    counts = hashed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host",
+        "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     return (counts.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
             .groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
@@ -137,7 +141,8 @@ def main_text(html: str | None, template: set[int]) -> str:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        texts = [main_text(html, set(template or ())) for html, template in zip(rows["html"].to_pylist(), rows["template"].to_pylist())]
+        texts = [main_text(html, set(template or ())) for html,
+                 template in zip(rows["html"].to_pylist(), rows["template"].to_pylist())]
         yield pa.record_batch([rows["page_id"], rows["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -149,7 +154,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html",
                         F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))).alias("host"))
-    known = rows.where("host is not null and html is not null").select("host", F.xxhash64("html").alias("page_key"), "html")
+    known = rows.where("host is not null and html is not null").select("host", F.xxhash64("html").alias("page_key"),
+        "html")
     templates = materialize(site_templates(known), "site_templates")
     return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, "page_id bigint, url string, text string")

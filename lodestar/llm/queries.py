@@ -30,14 +30,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     kinds = tuple(r.kind for r in BASE_RULES)
-    return found.select("doc_id", *[count(k) for k in kinds], F.sha2(span_list(F.col("secrets"), kinds), 256).alias("base_sha256"),
+    return found.select("doc_id", *[count(k) for k in kinds],
+                        F.sha2(span_list(F.col("secrets"), kinds), 256).alias("base_sha256"),
                         span_list(F.col("secrets")).alias("spans"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words removed as repeats of an earlier document, and a checksum of what is left."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), F.size("removed").alias("n_passages"))
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.size("removed").alias("n_passages"))
 
 
 def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,8 @@ def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.pmod(
         F.crc32(F.coalesce(F.col("source"), F.lit("")).cast("binary")), F.lit(SHARDS)).cast("int").alias("old_shard"))
     return list_slots(docs, plan_blocks(docs, SHARDS)).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                                              F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near duplicates and the number of differing texts it links to."""
-    return link_similar(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id", "n_links")
+    return link_similar(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id",
+        "n_links")
 
 
 def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,8 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names and units."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop("text_key")
+    return find_leaks(read_table(spark, data_dir, "documents"),
+                      read_table(spark, data_dir, "benchmark")).drop("text_key")
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def _batch_requests(ids: list[int], keys: list[int], windows: list[np.ndarray], bits: int, batch: int) -> Iterator[tuple]:
+def _batch_requests(ids: list[int], keys: list[int], windows: list[np.ndarray], bits: int,
+                    batch: int) -> Iterator[tuple]:
     by_id = np.argsort(np.array(ids), kind="stable")
     ids, keys = np.array(ids)[by_id], np.array(keys)[by_id]
     lengths = np.array([len(windows[i]) for i in by_id])
@@ -93,7 +94,8 @@ def _batch_requests(ids: list[int], keys: list[int], windows: list[np.ndarray],
 def _requests(size: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = ["task_range", "hash_range", "batch", "ids", "keys", "counts", "payload"]
-        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()),
+                 pa.binary()]
         batch, held, ids, keys, windows = TaskContext.get().partitionId() << 32, 0, [], [], []
 
         def sent():
@@ -101,7 +103,8 @@ def _requests(size: int, bits: int):
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], fields)
 
         for rows in batches:
-            for doc_id, key, data in zip(rows["order_id"].to_pylist(), rows["row_key"].to_pylist(), text_bytes(rows["text"])):
+            for doc_id, key, data in zip(rows["order_id"].to_pylist(), rows["row_key"].to_pylist(),
+                                         text_bytes(rows["text"])):
                 found = window_hashes(word_hashes(data, *word_spans(data)), size)
                 if len(found):
                     ids.append(doc_id), keys.append(key), windows.append(found)
@@ -122,7 +125,8 @@ def _answer(group: pa.Table) -> pa.Table:
     """For each hash sent: was it also sent by a document with a smaller id? One row per batch, on documents with a yes."""
     is_known = pa.compute.equal(group["hash_range"], KNOWN)
     known, sent = group.filter(is_known), group.filter(pa.compute.invert(is_known))
-    rows = [(r["batch"], KNOWN, r["keys"], [len(r["payload"])], r["payload"]) for r in known.select(["batch", "keys", "payload"]).to_pylist()]
+    rows = [(r["batch"], KNOWN, r["keys"], [len(r["payload"])],
+             r["payload"]) for r in known.select(["batch", "keys", "payload"]).to_pylist()]
     if len(sent):
         ids, counts = _flat(sent, "ids"), _flat(sent, "counts")
         hashes = np.concatenate([_unpack(p.as_py()) for p in sent["payload"]])
@@ -139,9 +143,11 @@ def _answer(group: pa.Table) -> pa.Table:
             at += len(mine)
             told = np.maximum.reduceat(mine, np.cumsum(counts) - counts) > 0
             if told.any():
-                rows.append((row["batch"][0].as_py(), row["hash_range"][0].as_py(), row["keys"][0].values.to_numpy()[told],
+                rows.append((row["batch"][0].as_py(), row["hash_range"][0].as_py(),
+                             row["keys"][0].values.to_numpy()[told],
                              counts[told], mine[np.repeat(told, counts)].tobytes()))
-    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, _ANSWER_ARROW)], schema=_ANSWER_ARROW)
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, _ANSWER_ARROW)],
+                    schema=_ANSWER_ARROW)
 
 
 def _per_document(group: pa.Table) -> pa.Table:
@@ -153,10 +159,12 @@ def _per_document(group: pa.Table) -> pa.Table:
     ends = np.cumsum(counts[order])
     within = np.arange(len(flags)) - np.repeat(ends - counts[order], counts[order])
     flags = flags[np.repeat((np.cumsum(counts) - counts)[order], counts[order]) + within]
-    packed = pa.Array.from_buffers(pa.binary(), len(order), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(flags)])
+    packed = pa.Array.from_buffers(pa.binary(), len(order),
+                                   [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(flags)])
     parts = pa.StructArray.from_arrays([pa.array(ranges[order], pa.int32()), packed], ["hash_range", "flags"])
     first = np.flatnonzero(_starts(keys[order]))
-    return pa.table({"row_key": keys[order][first], "parts": pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), parts)})
+    return pa.table({"row_key": keys[order][first],
+                     "parts": pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), parts)})
 
 
 def _covered(words: np.ndarray, answers: list[dict], size: int, bits: int) -> np.ndarray:
@@ -192,8 +200,10 @@ def _cut(size: int, bits: int, schema: pa.Schema):
                 spaced[ends] = 0x20
                 kept = spaced[np.cumsum(edge[:-1]) > 0][:-1].tobytes()
                 turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-                out.append((len(starts), int(gone.sum()), [{"start": a, "end": b} for a, b in turns.reshape(-1, 2).tolist()], kept.decode()))
-            made = [pa.array(c, schema.field(n).type) for c, n in zip(zip(*out), ("n_words", "n_removed", "removed", "kept_text"))] if out else []
+                out.append((len(starts), int(gone.sum()),
+                            [{"start": a, "end": b} for a, b in turns.reshape(-1, 2).tolist()], kept.decode()))
+            made = [pa.array(c, schema.field(n).type) for c,
+                    n in zip(zip(*out), ("n_words", "n_removed", "removed", "kept_text"))] if out else []
             if out:
                 yield pa.record_batch([rows["doc_id"], *made], schema=schema)
     return run
@@ -221,7 +231,8 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
                .groupBy("batch").applyInArrow(_per_document, f"row_key bigint, parts {_PARTS}")
                .groupBy("row_key").agg(F.first("parts").alias("answers")))  # repeated rows get the same answers
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
-                        ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept_text", pa.string())])
+                        ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                        ("kept_text", pa.string())])
     return (rows.withColumn("row_key", key).join(answers, "row_key", "left").select("doc_id", "text", "answers")
             .mapInArrow(_cut(size, bits, schema), "doc_id bigint, n_words bigint, n_removed bigint, "
                         "removed array<struct<start: bigint, end: bigint>>, kept_text string"))

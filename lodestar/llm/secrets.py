@@ -38,7 +38,8 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2,
+         6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -136,7 +137,8 @@ def with_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 def _sums(numbers: Column) -> Column:
     """Running sums of an array."""
     return F.aggregate(numbers, F.expr("cast(array() as array<bigint>)"),
-                       lambda done, x: F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x)))
+                       lambda done, x: F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)),
+                           F.lit(0)) + x)))
 
 
 def _running_sums(numbers: Column) -> Column:
@@ -144,13 +146,15 @@ def _running_sums(numbers: Column) -> Column:
     blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / _BLOCK).cast("int")),
                          lambda i: _sums(F.slice(numbers, i * _BLOCK + 1, _BLOCK)))
     before = _sums(F.transform(blocks, lambda b: F.element_at(b, -1)))
-    return F.flatten(F.zip_with(blocks, F.concat(F.array(F.lit(0).cast("bigint")), before), lambda block, start: F.transform(
+    return F.flatten(F.zip_with(blocks, F.concat(F.array(F.lit(0).cast("bigint")), before), lambda block,
+                                start: F.transform(
         F.coalesce(block, F.expr("cast(array() as array<bigint>)")), lambda x: x + start)))
 
 
 def _matches(rule: Rule) -> tuple[Column, Column, Column]:
     """Whole matches, their secrets, and the text around them (one piece more)."""
-    read = F.lit(True) if not required_trigrams(rule.pattern) else F.coalesce(F.array_contains("rules", rule.kind), F.lit(False))
+    read = F.lit(True) if not required_trigrams(rule.pattern) else F.coalesce(F.array_contains("rules", rule.kind),
+        F.lit(False))
     every = lambda group: F.when(read, F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(group)))
     whole = every(0)
     return whole, every(rule.group) if rule.group else whole, F.split("text", rule.pattern, -1)
@@ -178,7 +182,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     spans = [_spans(position, rule) for position, rule in enumerate(rules)]
     none = F.expr("cast(array() as array<struct<start: bigint, position: int, end: bigint, kind: string>>)")
     return (with_candidates(docs, rules)
-            .withColumn("secrets", F.array_sort(F.concat(*[F.coalesce(s, none) for s in spans]))).drop("text_key", "rules"))
+            .withColumn("secrets", F.array_sort(F.concat(*[F.coalesce(s, none) for s in spans]))).drop("text_key",
+                "rules"))
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

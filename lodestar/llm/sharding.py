@@ -77,15 +77,19 @@ def plan_blocks(docs: DataFrame, shards: int) -> DataFrame:
     cuts = []
     for old in range(len(sizes)):
         end = 0
-        for new, amount in sorted(((j, f) for (i, j), f in flows.items() if i == old), key=lambda x: (x[0] != old, x[0])):
+        for new, amount in sorted(((j, f) for (i, j), f in flows.items() if i == old),
+                                  key=lambda x: (x[0] != old, x[0])):
             cuts.append((old, end, end + amount, new))
             end += amount
     cuts = docs.sparkSession.createDataFrame(cuts, "old_shard int, low bigint, high bigint, shard int")
     line = Window.partitionBy("old_shard").orderBy(F.desc("bytes"), "block")
-    middle = F.sum("bytes").over(line.rowsBetween(Window.unboundedPreceding, 0)) - (F.col("bytes") / 2).cast("bigint") - 1
-    placed = blocks.withColumn("middle", F.greatest(middle, F.lit(0))).join(F.broadcast(cuts), "old_shard").where("middle >= low and middle < high")
+    middle = F.sum("bytes").over(line.rowsBetween(Window.unboundedPreceding,
+                                                  0)) - (F.col("bytes") / 2).cast("bigint") - 1
+    placed = blocks.withColumn("middle", F.greatest(middle, F.lit(0))).join(F.broadcast(cuts),
+        "old_shard").where("middle >= low and middle < high")
     before = Window.partitionBy("shard").orderBy("old_shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    return materialize(placed.select("old_shard", "block", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot")), "shard_plan")
+    return materialize(placed.select("old_shard", "block", "shard",
+                                     F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot")), "shard_plan")
 
 
 def place(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -100,7 +104,8 @@ def list_slots(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows without an id and repeated rows have slots of their own.
     """
     crc = F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    rows = place(docs.select("doc_id", "text", "old_shard"), plan).select("doc_id", "size", crc.alias("text_crc32"), "old_shard", "shard", "block", "first_slot")
+    rows = place(docs.select("doc_id", "text", "old_shard"), plan).select("doc_id", "size", crc.alias("text_crc32"),
+        "old_shard", "shard", "block", "first_slot")
     within = F.row_number().over(Window.partitionBy("old_shard", "block").orderBy("doc_id", "text_crc32"))
     return rows.withColumn("slot", F.col("first_slot") + within - 1).drop("block", "first_slot")
 

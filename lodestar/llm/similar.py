@@ -117,8 +117,10 @@ def _describe(size: int, percent: int):
                 n.append(len(shingles))
                 set_key.append(mix(mix(shingles).sum(keepdims=True)).view(np.int64)[0] if len(shingles) else None)
                 keys.append(candidate_keys(shingles, percent).view(np.int64))
-            yield pa.record_batch([rows["doc_id"], rows["text_key"], pa.array(n, pa.int64()), pa.array(set_key, pa.int64()),
-                                   pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_key", "keys"])
+            yield pa.record_batch([rows["doc_id"], rows["text_key"], pa.array(n, pa.int64()),
+                                   pa.array(set_key, pa.int64()),
+                                   pa.array(keys, pa.list_(pa.int64()))],
+                                  ["doc_id", "text_key", "n_shingles", "set_key", "keys"])
     return run
 
 
@@ -183,16 +185,20 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERC
     described = materialize(rows.mapInArrow(
         _describe(size, percent), "doc_id bigint, text_key bigint, n_shingles bigint, set_key bigint, keys array<bigint>"), "shingle_sets")
     classes = (described.where(F.col("set_key").isNotNull()).groupBy("set_key")
-               .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n")))
+               .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least_id"),
+                    F.first("n_shingles").alias("n")))
     classes = materialize(classes, "shingle_classes")
 
     # Each key's least set stands for the sets that hold it.
     held = described.select("set_key", F.explode("keys").alias("key"))
-    shared = held.groupBy("key").agg(F.min("set_key").alias("b"), F.max("set_key").alias("most")).where("b < most").drop("most")
-    met = held.join(materialize(shared, "shared_keys"), "key").where("set_key <> b").select(F.col("set_key").alias("a"), "b").distinct()
+    shared = held.groupBy("key").agg(F.min("set_key").alias("b"),
+                                     F.max("set_key").alias("most")).where("b < most").drop("most")
+    met = held.join(materialize(shared, "shared_keys"), "key").where("set_key <> b").select(F.col("set_key").alias("a"),
+        "b").distinct()
     met = materialize(met, "possible_links")
     sets = met.select(F.col("a").alias("id")).union(met.select("b")).distinct()
-    families = materialize(connected_components(sets, met).select(F.col("id").alias("set_key"), F.col("component").alias("family"))
+    families = materialize(connected_components(sets, met)
+                           .select(F.col("id").alias("set_key"), F.col("component").alias("family"))
                            .join(classes, "set_key"), "shingle_families")
 
     pieces = families.groupBy("family").agg(F.ceil(F.sum("n") / PIECE_SHINGLES).alias("pieces")).where("pieces > 1")
@@ -202,8 +208,10 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERC
         F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("text_key"))
     texts = (rows.join(members, "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-             .select("set_key", "family", "piece", F.least("piece", "other").alias("one"), F.greatest("piece", "other").alias("two"), "text"))
-    links = materialize(texts.groupBy("family", "one", "two").applyInArrow(_overlaps(size, percent), "a bigint, b bigint, n_links bigint"), "similar_sets")
+             .select("set_key", "family", "piece", F.least("piece", "other").alias("one"),
+                     F.greatest("piece", "other").alias("two"), "text"))
+    links = materialize(texts.groupBy("family", "one", "two")
+                        .applyInArrow(_overlaps(size, percent), "a bigint, b bigint, n_links bigint"), "similar_sets")
 
     joined = connected_components(links.select(F.col("a").alias("id")), links.select("a", "b")).select(
         F.col("id").alias("set_key"), "component")
@@ -213,7 +221,11 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERC
     labels = joined.join(materialize(least, "component_ids"), "component").select("set_key", "component_id", "n_links")
     # A set without links still joins the documents that share it.
     labels = classes.select("set_key", "least_id").join(labels, "set_key", "left").select(
-        "set_key", F.coalesce("component_id", "least_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return (described.select("doc_id", "text_key", "n_shingles", "set_key").join(materialize(labels, "set_labels"), "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "set_key", F.coalesce("component_id", "least_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return (described.select("doc_id", "text_key", "n_shingles", "set_key")
+            .join(materialize(labels, "set_labels"), "set_key", "left")
+            .select("doc_id", "n_shingles",
+                    F.when(F.col("set_key").isNull(),
+                           F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"), "set_key", "text_key"))

@@ -94,7 +94,9 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFr
         counter = PieceCounter(shared.value)
         for rows in batches:
             counts = [counter.text(t.as_py() or "") for t in rows["text"]]
-            yield pa.record_batch([rows["doc_id"], pa.array(counts, pa.int64()), rows["n_chars"]], ["doc_id", "n_tokens", "n_chars"])
+            yield pa.record_batch([rows["doc_id"], pa.array(counts, pa.int64()), rows["n_chars"]],
+                                  ["doc_id", "n_tokens", "n_chars"])
 
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"))
+    return (docs.select("doc_id", F.col("text").cast("string").alias("text"),
+                        F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"))
             .mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_chars bigint"))

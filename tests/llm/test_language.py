@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lodestar.llm import language
 
-WORDS = {"en": "the and of to that was with have from they which house water", "de": "der und die nicht ein ist mit sich auch für straße haus",
+WORDS = {"en": "the and of to that was with have from they which house water",
+         "de": "der und die nicht ein ist mit sich auch für straße haus",
          "fr": "le la et les des est une dans pour que élève maison château"}
 
 
@@ -31,7 +32,8 @@ def test_phrases_equal_a_plain_greedy_parse():
     rng = random.Random(2)
     samples = {lang: [sentence(rng, lang, 40)] for lang in WORDS}
     model = language.LanguageModel(samples)
-    plain = {k: "".join(map(chr, language._symbols(language._codes(v[0]), model.alphabet) + 100)) for k, v in samples.items()}
+    plain = {k: "".join(map(chr, language._symbols(language._codes(v[0]), model.alphabet) + 100)) for k,
+             v in samples.items()}
     texts = [language._symbols(language._codes(t), model.alphabet) for t in
              [sentence(rng, "fr", 30), sentence(rng, "de", 8), "x", "The water and zzz 12 château", ""]]
     got = model.phrases(texts)
@@ -43,10 +45,12 @@ def test_phrases_equal_a_plain_greedy_parse():
 def test_held_out_accuracy_and_odd_texts(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, lang := rng.choice(list(WORDS)), rng.randint(4, 300)), lang) for i in range(600)]
-    rows += [(700, None, "en"), (701, "", "de"), (702, "12 %% 34", "fr"), (703, "Ωмега", None), (None, rows[0][1], rows[0][2]), rows[1]]
+    rows += [(700, None, "en"), (701, "", "de"), (702, "12 %% 34", "fr"), (703, "Ωмега", None),
+             (None, rows[0][1], rows[0][2]), rows[1]]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("lang_pred", F.lit(3))
     test = language.held_out(F.col("doc_id"))
-    out = language.identify_language(docs, language.learn_languages(docs.where(~test))).where(test | F.col("doc_id").isNull() | (F.col("doc_id") >= 700)).collect()
+    out = language.identify_language(docs,
+                                     language.learn_languages(docs.where(~test))).where(test | F.col("doc_id").isNull() | (F.col("doc_id") >= 700)).collect()
     real = [r for r in out if r.doc_id is None or r.doc_id < 700]
     assert len(real) > 100 and np.mean([r.lang == r.lang_pred for r in real]) > 0.99
     odd = {r.doc_id: (r.lang_pred, r.lang_score) for r in out}

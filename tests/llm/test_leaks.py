@@ -19,17 +19,21 @@ def test_copies_and_rewordings_are_found(spark):
     docs = [
         (1, filler(rng, 50) + " " + ITEM.upper().lower() + " " + filler(rng, 30)),  # lower case has no names
         (2, filler(rng, 5) + " " + ITEM + " " + filler(rng, 5)),
-        (3, filler(rng, 9) + ". " + ITEM.replace("Tom", "Ann").replace("12", "77").replace("dollars", "euros").replace("Leeds", "Rome")),
+        (3, filler(rng, 9) + ". " + ITEM.replace("Tom", "Ann").replace("12", "77").replace("dollars",
+            "euros").replace("Leeds", "Rome")),
         (4, ITEM.replace("Tom sold 12", "Ann sold 13")),  # the name and number are repeated inconsistently
-        (5, filler(rng, 400)), (6, None), (7, ""), (8, ITEM[:30]), (9, "12 " * 500), (10, other.replace("many", "m-any")),
+        (5, filler(rng, 400)), (6, None), (7, ""), (8, ITEM[:30]), (9, "12 " * 500),
+            (10, other.replace("many", "m-any")),
         (None, ITEM), (2, filler(rng, 5)),
     ]
     docs += [(100 + i, docs[1][1]) for i in range(30)]
     items = [(1, ITEM), (2, other), (3, None), (4, "too short"), (None, filler(rng, 20))]
-    leaks = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 as item_id", "2 as first"),
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 as item_id",
+        "2 as first"),
                        spark.createDataFrame(items, "item_id bigint, text string")).collect()
     found = {(r.doc_id, r.item_id): r.reworded for r in leaks}
-    assert found.pop((2, 1)) is False and found.pop((3, 1)) is True and found.pop((None, 1)) is False and found.pop((10, 2)) is False
+    assert found.pop((2, 1)) is False and found.pop((3, 1)) is True and found.pop((None, 1)) is False and found.pop((10,
+        2)) is False
     found.pop((1, 1), None)
     assert set(found) == {(100 + i, 1) for i in range(30)}
 

@@ -18,7 +18,8 @@ def test_recall_and_exact_scores(spark):
     centres = rng.standard_normal((12, 16))
     x = (centres[rng.integers(0, 12, 4000)] + 0.5 * rng.standard_normal((4000, 16))).astype(np.float32).astype(float)
     ids = list(range(4000))
-    docs = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "vec_id bigint, embedding array<float>").repartition(4)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)],
+                                 "vec_id bigint, embedding array<float>").repartition(4)
     out = nearest_neighbours(docs, F.col("vec_id") % 100 == 0).collect()
     assert len(out) == 400
     hits = 0
@@ -32,10 +33,13 @@ def test_recall_and_exact_scores(spark):
 
 
 def test_odd_vectors_and_equal_ones(spark):
-    rows = [(i, [1.0, 0.0]) for i in range(1, 40)] + [(100, [1.0, 1.0]), (200, [1.0, 0.0]), (300, None), (400, [0.0, 0.0]), (500, [float("nan"), 1.0]),
-                                                      (600, [None, 1.0]), (700, [float("inf"), 1.0]), (800, [1.0]), (None, [1.0, 2.0]), (100, [1.0, 1.0])]
+    rows = [(i, [1.0, 0.0]) for i in range(1, 40)] + [(100, [1.0, 1.0]), (200, [1.0, 0.0]), (300, None),
+                                                      (400, [0.0, 0.0]), (500, [float("nan"), 1.0]),
+                                                      (600, [None, 1.0]), (700, [float("inf"), 1.0]), (800, [1.0]),
+                                                      (None, [1.0, 2.0]), (100, [1.0, 1.0])]
     docs = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").withColumn("id", F.lit(1))
-    out = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in nearest_neighbours(docs, F.col("vec_id") % 100 == 0).collect())
+    out = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in nearest_neighbours(docs,
+        F.col("vec_id") % 100 == 0).collect())
     assert out == [(q, k, k, d) for q, d in ((100, 1.0), (200, 0.0)) for k in range(1, 11)]
     assert nearest_neighbours(docs.limit(0), F.lit(True)).count() == 0
     assert nearest_neighbours(docs.where("vec_id = 100"), F.lit(True)).count() == 0

@@ -12,7 +12,8 @@ from lodestar.llm import packing
 
 def test_every_word_has_one_place(spark):
     rng = random.Random(6)
-    rows = [(i, "w \n" * rng.choice([0, 1, 3, 10, 30, 64, 65, 500, rng.randint(0, 150)])) for i in range(500)] + [(7, "a b"), (None, "x y z"), (900, None)]
+    rows = [(i, "w \n" * rng.choice([0, 1, 3, 10, 30, 64, 65, 500, rng.randint(0, 150)])) for i in range(500)] + [(7,
+        "a b"), (None, "x y z"), (900, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("size", F.lit("x")).repartition(3)
     out = packing.pack_documents(docs, lengths=(16, 32, 64)).collect()
 
@@ -46,5 +47,6 @@ def test_best_fit_chooses_the_tightest_room_and_the_cheapest_length():
 
 def test_empty_table_and_given_sizes(spark):
     docs = spark.createDataFrame([(1, 5), (2, None), (3, -4)], "doc_id int, tokens int")
-    assert sorted((r.doc_id, r.size) for r in packing.pack_documents(docs, F.col("tokens")).collect()) == [(1, 5), (2, 0), (3, 0)]
+    assert sorted((r.doc_id, r.size) for r in packing.pack_documents(docs, F.col("tokens")).collect()) == [(1, 5),
+        (2, 0), (3, 0)]
     assert packing.pack_documents(docs.limit(0), F.col("tokens")).count() == 0

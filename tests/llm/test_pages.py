@@ -25,7 +25,8 @@ def test_site_template_is_what_recurs_on_different_pages(spark):
     page = lambda body: f"<div><span>Our shop</span> | call us</div><div>{body}</div><div><p>Imprint</p></div>"
     rows = [(i, f"http://a.example/{i}", page(f"<p>Story {i}</p>")) for i in range(8)]
     rows += [(10 + i, "http://A.example/same", page("<p>Copied story</p>")) for i in range(20)]
-    rows += [(40, "http://b.example/", page("<p>Alone</p>")), (41, None, page("x")), (42, "no address", None), (43, "http://a.example/n", None)]
+    rows += [(40, "http://b.example/", page("<p>Alone</p>")), (41, None, page("x")), (42, "no address", None),
+             (43, "http://a.example/n", None)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
     out = {r.page_id: r.text for r in extract_text(pages.selectExpr("*", "1 as host", "2 as template")).collect()}
     assert len(out) == len(rows)

@@ -45,7 +45,8 @@ def test_removes_what_a_search_over_all_windows_finds(spark, monkeypatch):
 
 def test_intervals_are_maximal(spark):
     rows = [(1, "a b c d e f"), (2, "x a b c d y c d e f")]
-    out = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), 3).orderBy("doc_id").collect()
+    out = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                 3).orderBy("doc_id").collect()
     assert out[0].removed == [] and out[0].kept_text == "a b c d e f"
     assert [tuple(i) for i in out[1].removed] == [(1, 5), (6, 10)] and out[1].kept_text == "x y"
 

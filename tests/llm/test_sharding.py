@@ -29,8 +29,10 @@ def test_transfers_move_no_more_than_what_does_not_fit():
 
 def test_every_row_has_a_slot_and_changed_shards_are_written(spark, scratch):
     rng = random.Random(9)
-    rows = [(i, "é" * rng.randint(0, 60), min(3, rng.randint(0, 9))) for i in range(3000)] + [(None, None, 0), (None, None, 0), (5, "x", 1), (5, "x", 1)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, old_shard int").withColumn("block", F.lit("b")).repartition(5)
+    rows = [(i, "é" * rng.randint(0, 60), min(3, rng.randint(0, 9))) for i in range(3000)] + [(None, None, 0),
+        (None, None, 0), (5, "x", 1), (5, "x", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, old_shard int").withColumn("block",
+        F.lit("b")).repartition(5)
     plan = sharding.plan_blocks(docs, 5)
     out = sharding.list_slots(docs, plan).collect()
     assert sorted((str(r.doc_id), r.size, r.text_crc32, r.old_shard) for r in out) == sorted(

@@ -55,9 +55,11 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, percent, piece):
     monkeypatch.setattr(similar, "PIECE_SHINGLES", piece)  # the small value splits families between tasks
     rng = random.Random(percent)
     texts = near_copies(rng, [1, 2, 3, 5, 11, 12, 15, 20, 21, 22, 23, 24, 35, 60, 61, 120, 200, 320], 9, 3)
-    rows = list(enumerate(texts)) + [(900, texts[50]), (901, texts[50]), (902, None), (903, ""), (904, " \n "), (5, texts[5])]
+    rows = list(enumerate(texts)) + [(900, texts[50]), (901, texts[50]), (902, None), (903, ""), (904, " \n "),
+                                     (5, texts[5])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
-    got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in similar.link_similar(docs, 3, percent).collect())
+    got = sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in similar.link_similar(docs, 3,
+        percent).collect())
     assert got == brute_force(rows, percent)
 
 
@@ -72,13 +74,16 @@ def test_similar_sets_always_share_a_key():
                 while 100 * (size - lost) >= percent * (size + added + 1):
                     added += 1
                 b = np.append(a[lost:], rng.integers(0, 2**63, added).astype(np.uint64))
-                assert np.intersect1d(similar.candidate_keys(a, percent), similar.candidate_keys(b, percent)).size, (percent, size, lost, added)
+                assert np.intersect1d(similar.candidate_keys(a, percent),
+                                      similar.candidate_keys(b, percent)).size, (percent, size, lost, added)
 
 
 def test_missing_ids_and_empty_tables(spark):
-    docs = spark.createDataFrame([(None, "a b c d"), (4, "A b c d"), (None, "x y"), (None, None)], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(None, "a b c d"), (4, "A b c d"), (None, "x y"), (None, None)],
+                                 "doc_id bigint, text string")
     got = similar.link_similar(docs).select("doc_id", "component_id", "n_shingles").collect()
-    assert sorted(map(tuple, got), key=str) == sorted([(None, 4, 2), (4, 4, 2), (None, None, 1), (None, None, 0)], key=str)
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 4, 2), (4, 4, 2), (None, None, 1), (None, None, 0)],
+                                                      key=str)
     assert similar.link_similar(docs.limit(0)).count() == 0
 
 

@@ -19,7 +19,8 @@ def library_counts(vocabulary, texts):
 def odd_texts():
     rng = random.Random(8)
     parts = ["the", "house", "ing", " ", "  ", "\n", "é", "𝄞", "漢字", "▁", "Q", "zz", "123", ".", "tion", "aaaa"]
-    return ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(500)] + ["", " ", "a" * 3000, None]
+    return ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(500)] + ["", " ", "a" * 3000,
+        None]
 
 
 def test_equal_scores_are_split_as_the_library_does():
