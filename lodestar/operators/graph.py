@@ -29,7 +29,8 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = lines.withColumn("_ids", integer_list(tokens(value_col))).withColumn(
         "valid", F.coalesce((F.size("_ids") > 0) & all_integers(F.col("_ids")), F.lit(False)))
     return (parsed.withColumn("id", F.when(F.col("valid"), F.get(F.col("_ids"), 0)))
-            .withColumn("neighbors", F.when(F.col("valid"), F.slice("_ids", F.lit(2), F.greatest(F.size("_ids"), F.lit(1)))))
+            .withColumn("neighbors", F.when(F.col("valid"),
+                                            F.slice("_ids", F.lit(2), F.greatest(F.size("_ids"), F.lit(1)))))
             .drop("_ids"))
 
 

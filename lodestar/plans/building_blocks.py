@@ -287,7 +287,8 @@ def search_start_state(spark: SparkSession, data_dir: str, source: int = 5306) -
     source and null for vertices not reached yet; ``expanded`` says whether its edges were followed.
     """
     merged = load_adjacency(spark, data_dir).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("neighbors"))).alias("neighbors"))
-    return merged.select("id", "neighbors", F.when(F.col("id") == source, F.lit(0)).alias("distance"), F.lit(False).alias("expanded"))
+    return merged.select("id", "neighbors", F.when(F.col("id") == source, F.lit(0)).alias("distance"),
+                         F.lit(False).alias("expanded"))
 
 
 SEARCH_START_STATE_SQL = "WITH " + _DUCK_ADJACENCY + """

@@ -26,7 +26,8 @@ def clean_phone(phone: str | Column) -> Column:
 
 def customer_name_cleanup(customers: DataFrame) -> DataFrame:
     """Customers with one spelling of names and phones; ``changed`` marks rows that were different."""
-    clean = {"first_name": clean_name("first_name"), "last_name": clean_name("last_name"), "phone": clean_phone("phone")}
+    clean = {"first_name": clean_name("first_name"), "last_name": clean_name("last_name"),
+             "phone": clean_phone("phone")}
     same = F.lit(True)
     for name, value in clean.items():
         same = same & F.col(name).eqNullSafe(value)
@@ -68,11 +69,13 @@ def customer_retention(purchases: DataFrame) -> DataFrame:
     active = materialize(purchases.select("customer_id", month_of("ts").alias("month")).distinct(), "active_months")
     first = materialize(active.groupBy("customer_id").agg(F.min("month").alias("cohort_month")), "first_months")
     months = lambda day: F.year(day) * 12 + F.month(day)
-    back = (active.join(first, "customer_id").groupBy("cohort_month", (months("month") - months("cohort_month")).cast("int").alias("month_offset"))
+    back = (active.join(first, "customer_id")
+            .groupBy("cohort_month", (months("month") - months("cohort_month")).cast("int").alias("month_offset"))
             .agg(F.count(F.lit(1)).alias("n_customers")))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     return back.join(sizes, "cohort_month").select(
-        "cohort_month", "month_offset", "n_customers", "cohort_size", (F.col("n_customers") / F.col("cohort_size")).alias("retention"))
+        "cohort_month", "month_offset", "n_customers", "cohort_size",
+                                                   (F.col("n_customers") / F.col("cohort_size")).alias("retention"))
 
 
 CUSTOMER_RETENTION_SQL = """
@@ -100,11 +103,14 @@ def customer_segments(purchases: DataFrame) -> DataFrame:
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("total_amount")), "customer_totals")
     total = customers.count()
     out = customers
-    for value, score in (("last_day", "recency_score"), ("n_days", "frequency_score"), ("total_amount", "amount_score")):
+    for value, score in (("last_day", "recency_score"), ("n_days", "frequency_score"),
+                         ("total_amount", "amount_score")):
         lower = materialize(count_lower(customers, value, "_lower"), score)
         out = out.join(lower, value, "left").withColumn(
-            score, (F.lit(1) + F.call_function("div", F.lit(5) * F.coalesce("_lower", F.lit(0)), F.lit(max(1, total)))).cast("int")).drop("_lower")
-    return out.select("customer_id", "last_day", "n_days", "total_amount", "recency_score", "frequency_score", "amount_score")
+            score, (F.lit(1) + F.call_function("div", F.lit(5) * F.coalesce("_lower", F.lit(0)),
+                                               F.lit(max(1, total)))).cast("int")).drop("_lower")
+    return out.select("customer_id", "last_day", "n_days", "total_amount", "recency_score", "frequency_score",
+                      "amount_score")
 
 
 CUSTOMER_SEGMENTS_SQL = """
@@ -132,14 +138,18 @@ def products_bought_together(purchases: DataFrame, min_share: str = "0.0005") ->
     rows = materialize(purchases.select("customer_id", day_of("ts").alias("day"), "product_id").distinct(), "baskets")
     total = rows.select("customer_id", "day").distinct().count()
     least = F.lit(Decimal(min_share) * total)
-    often = materialize(rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least), "frequent_products")
+    often = materialize(rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least),
+                        "frequent_products")
     kept = rows.join(often.select("product_id"), "product_id", "left_semi")
     a, b = (kept.select("customer_id", "day", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
     pairs = (a.join(b, (a["customer_id"].eqNullSafe(b["customer_id"])) & (a["day"].eqNullSafe(b["day"])) & (a["product_a"] < b["product_b"]))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_baskets")).where(F.col("n_baskets") >= least))
-    n_a, n_b = (often.select(F.col("product_id").alias(name), F.col("n").alias(f"_{name}")) for name in ("product_a", "product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_baskets"))
+             .where(F.col("n_baskets") >= least))
+    n_a, n_b = (often.select(F.col("product_id").alias(name), F.col("n").alias(f"_{name}")) for name in ("product_a",
+        "product_b"))
     lift = F.col("n_baskets").cast("double") * total / (F.col("_product_a").cast("double") * F.col("_product_b"))
-    return pairs.join(n_a, "product_a").join(n_b, "product_b").select("product_a", "product_b", "n_baskets", lift.alias("lift"))
+    return pairs.join(n_a, "product_a").join(n_b, "product_b").select("product_a", "product_b", "n_baskets",
+        lift.alias("lift"))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """

@@ -280,7 +280,8 @@ def run_ingest_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or work_dir(spark, "graph_adjacency")
     lines = g.parse_lines(read_table(spark, data_dir, "graph_lines").select("value"))
-    write_table(lines.select("id", "neighbors", F.when(~F.col("valid"), F.col("value")).alias("value"), "valid"), out, ["valid"])
+    write_table(lines.select("id", "neighbors", F.when(~F.col("valid"), F.col("value")).alias("value"), "valid"), out,
+                ["valid"])
     return spark.read.schema("id bigint, neighbors array<bigint>, value string, valid boolean").parquet(out).where("valid").select("id", "neighbors")
 
 
@@ -301,7 +302,8 @@ def run_ingest_quoted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_quoted_names(read_table(spark, data_dir, "hero_name_lines"))
 
 
-def vertex_influence(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def vertex_influence(edges: DataFrame, vertices: DataFrame, damping: float = 0.85,
+                     tolerance: float = 0.001) -> DataFrame:
     """PageRank: a vertex has influence if influential vertices link to it. Sums to 1.
 
     Vertices without links of their own pass their influence on to all vertices alike, which only
@@ -311,15 +313,19 @@ def vertex_influence(edges: DataFrame, vertices: DataFrame, damping: float = 0.8
     spark = edges.sparkSession
     counts = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     leaving = materialize(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "edges_leaving")
-    weights = materialize(counts.join(leaving, "src").select("src", "dst", (F.lit(damping) * F.col("n") / F.col("out")).alias("weight")), "edge_weights")
+    weights = materialize(counts.join(leaving, "src")
+                          .select("src", "dst", (F.lit(damping) * F.col("n") / F.col("out")).alias("weight")),
+                          "edge_weights")
     vertices = materialize(vertices.select("id").distinct(), "vertices")
     rank, path = write_once(vertices.select("id", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before")), "influence")
     while True:
         now = rank.select("id", "rank")
         for _ in range(4):
             before = now
-            received = weights.join(before, weights["src"] == before["id"]).groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("received"))
-            now = vertices.join(received, vertices["id"] == received["dst"], "left").select("id", (F.lit(1.0) + F.coalesce("received", F.lit(0.0))).alias("rank"))
+            received = weights.join(before,
+                                    weights["src"] == before["id"]).groupBy("dst").agg(F.sum(F.col("weight") * F.col("rank")).alias("received"))
+            now = vertices.join(received, vertices["id"] == received["dst"], "left").select("id",
+                (F.lit(1.0) + F.coalesce("received", F.lit(0.0))).alias("rank"))
         new, new_path = write_once(now.join(rank.select("id", F.col("rank").alias("before")), "id"), "influence")
         remove_work(spark, path)
         rank, path = new, new_path

@@ -38,7 +38,8 @@ def fit_rating_model(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg:
     mean = r.agg(F.avg("rating")).first()[0]
     # Biases are written before they are joined, so that the ratings of one film or user can be split over tasks.
     item_bias = materialize(r.groupBy("item_id").agg(
-        (F.sum(F.col("rating") - F.lit(mean)) / (F.lit(item_prior) + F.count(F.lit(1)))).alias("b_item")), "item_biases")
+        (F.sum(F.col("rating") - F.lit(mean)) / (F.lit(item_prior) + F.count(F.lit(1)))).alias("b_item")),
+                            "item_biases")
     with_item = r.join(item_bias, "item_id")
     user_bias = materialize(with_item.groupBy("user_id").agg(
         (F.sum(F.col("rating") - F.lit(mean) - F.col("b_item")) / (F.lit(user_prior) + F.count(F.lit(1))))
@@ -96,15 +97,18 @@ def similar_films(ratings: DataFrame, min_users: int = 10) -> DataFrame:
     Films with fewer users cannot be in such a pair and go first. Pairs are summed in the tasks that form them.
     """
     scores = materialize(film_scores(ratings), "film_scores")
-    known = materialize(scores.groupBy("item_id").count().where(F.col("count") >= min_users).select("item_id"), "known_films")
+    known = materialize(scores.groupBy("item_id").count().where(F.col("count") >= min_users).select("item_id"),
+                        "known_films")
     scores = scores.join(known, "item_id", "left_semi")
     a = scores.select("user_id", F.col("item_id").alias("item_a"), F.col("score").alias("_a"))
     b = scores.select("user_id", F.col("item_id").alias("item_b"), F.col("score").alias("_b"))
     sums = (a.join(b, "user_id").where("item_a < item_b").groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("n_users"), F.sum(F.col("_a") * F.col("_b")).alias("_ab"),
-        F.sum(F.col("_a") * F.col("_a")).alias("_aa"), F.sum(F.col("_b") * F.col("_b")).alias("_bb")).where(F.col("n_users") >= min_users))
+        F.sum(F.col("_a") * F.col("_a")).alias("_aa"), F.sum(F.col("_b") * F.col("_b")).alias("_bb"))
+            .where(F.col("n_users") >= min_users))
     root = F.sqrt(F.col("_aa") * F.col("_bb"))
-    return sums.select("item_a", "item_b", "n_users", F.when(root > 0, F.least(F.col("_ab") / root, F.lit(1.0))).alias("similarity"))
+    return sums.select("item_a", "item_b", "n_users",
+                       F.when(root > 0, F.least(F.col("_ab") / root, F.lit(1.0))).alias("similarity"))
 
 
 SIMILAR_FILMS_SQL = """
@@ -118,7 +122,8 @@ def run_similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_films(read_table(spark, data_dir, "ratings"))
 
 
-def film_recommendations(ratings: DataFrame, k: int = 10, item_prior: float = 25.0, user_prior: float = 10.0) -> DataFrame:
+def film_recommendations(ratings: DataFrame, k: int = 10, item_prior: float = 25.0,
+                         user_prior: float = 10.0) -> DataFrame:
     """The ``k`` films that each user has not rated and is predicted to rate highest.
 
     The prediction is the mean rating plus a bias of the film and one of the user, both shrunk towards
@@ -130,11 +135,14 @@ def film_recommendations(ratings: DataFrame, k: int = 10, item_prior: float = 25
     mean = scores.agg(F.avg("score")).first()[0]
     deviation = F.col("score") - F.lit(mean)
     films = scores.groupBy("item_id").agg((F.sum(deviation) / (F.lit(item_prior) + F.count(F.lit(1)))).alias("film"))
-    films = materialize(films.withColumn("place", F.row_number().over(Window.orderBy(F.desc("film"), "item_id"))), "ranked_films")  # the catalogue
+    films = materialize(films.withColumn("place", F.row_number().over(Window.orderBy(F.desc("film"), "item_id"))),
+                        "ranked_films")  # the catalogue
     n_films = films.count()
     users = scores.join(films, "item_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("rated"), (F.sum(deviation - F.col("film")) / (F.lit(user_prior) + F.count(F.lit(1)))).alias("user"))
-    first = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(F.col("rated") + k, F.lit(n_films)).cast("int"))))
+        F.count(F.lit(1)).alias("rated"),
+        (F.sum(deviation - F.col("film")) / (F.lit(user_prior) + F.count(F.lit(1)))).alias("user"))
+    first = users.withColumn("place",
+                             F.explode(F.sequence(F.lit(1), F.least(F.col("rated") + k, F.lit(n_films)).cast("int"))))
     unrated = first.join(films, "place").join(scores.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     return unrated.withColumn("rank", rank).where(F.col("rank") <= k).select(

@@ -97,9 +97,11 @@ def word_count_by_language(documents: DataFrame) -> DataFrame:
     words = raw_words(F.translate("text", _UPPER, _UPPER.lower()))
     both = (documents.select("lang", words.alias("_words"))
             .select("lang", F.explode(F.array(F.struct(F.lit(False).alias("mark"), F.col("_words").alias("words")),
-                                              F.struct(F.lit(True).alias("mark"), F.array_distinct("_words").alias("words")))).alias("_w"))
+                                              F.struct(F.lit(True).alias("mark"),
+                                                       F.array_distinct("_words").alias("words")))).alias("_w"))
             .select("lang", "_w.mark", F.explode("_w.words").alias("word")))
-    return both.groupBy("lang", "word").agg(F.count_if(~F.col("mark")).alias("n"), F.count_if(F.col("mark")).alias("n_docs"))
+    return both.groupBy("lang", "word").agg(F.count_if(~F.col("mark")).alias("n"),
+                                            F.count_if(F.col("mark")).alias("n_docs"))
 
 
 WORD_COUNT_BY_LANGUAGE_SQL = """

@@ -158,11 +158,14 @@ def heat_waves(readings: DataFrame, threshold: int = 300, min_days: int = 3) ->
     """
     day = F.when(F.col("obs_date").rlike("^[0-9]{8}$"), F.try_to_timestamp("obs_date", F.lit("yyyyMMdd")).cast("date"))
     usable = readings.where((F.col("element") == "TMAX") & (F.col("value") != -9999) & F.col("q_flag").isNull()).select("station_id", "value", day.alias("day"))
-    hot = usable.where("day is not null").groupBy("station_id", "day").agg(F.max("value").alias("value")).where(F.col("value") >= threshold)
+    hot = usable.where("day is not null").groupBy("station_id",
+                                                  "day").agg(F.max("value").alias("value")).where(F.col("value") >= threshold)
     run = F.date_sub("day", F.row_number().over(Window.partitionBy("station_id").orderBy("day")))
     return (hot.withColumn("run", run).groupBy("station_id", "run").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).cast("int").alias("n_days"), F.max("value").alias("most"))
-        .where(F.col("n_days") >= min_days).select("station_id", "first_day", "last_day", "n_days", to_fahrenheit("most").alias("max_f")))
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.max("value").alias("most"))
+        .where(F.col("n_days") >= min_days)
+            .select("station_id", "first_day", "last_day", "n_days", to_fahrenheit("most").alias("max_f")))
 
 
 HEAT_WAVES_SQL = """

@@ -54,11 +54,14 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     of all blocks before it, so nothing is sorted or gathered. Several files count on in
     the order of their paths.
     """
-    lines = materialize(read_ordered_lines(spark, path).select(F.col("value").cast("binary").alias("raw"), "line_pos.*"), "ordered_lines")
+    lines = materialize(read_ordered_lines(spark, path)
+                        .select(F.col("value").cast("binary").alias("raw"), "line_pos.*"), "ordered_lines")
     blocks = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
     earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)  # a row per block of the files
     starts = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    return lines.join(starts, ["file", "block"]).select((F.col("row") - F.col("first") + F.col("before") + 1).alias("line_no"), "raw")
+    return lines.join(starts, ["file",
+                               "block"]).select((F.col("row") - F.col("first") + F.col("before") + 1).alias("line_no"),
+                                                "raw")
 
 
 def _convert(raw: Column, dtype: str, mode: str, ts_format: str | None) -> Column:

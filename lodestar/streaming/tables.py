@@ -99,7 +99,8 @@ class ChangelogTable:
     def current(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
         """The latest version of every key (as ``last_batch`` left it, if given)."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = self.versions(spark, last_batch).groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        latest = self.versions(spark, last_batch).groupBy(*self.keys).agg(F.max_by(F.struct(*values),
+            "batch_id").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]) \
             .select(*self.schema.fieldNames())
 

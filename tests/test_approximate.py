@@ -13,7 +13,8 @@ from lodestar.plans import approximate, ratings, recommend, text, weather
 def test_distinct_customers_per_day_within_5_percent(spark, sf01_dir):
     exact = dict(duckdb.sql(f"select cast(ts as date), count(distinct customer_id) "
                             f"from '{sf01_dir}/purchases.parquet' group by 1").fetchall())
-    got = {r.day: r.approx_customers for r in approximate.run_approx_distinct_customers_per_day(spark, sf01_dir).collect()}
+    got = {r.day: r.approx_customers for r in approximate.run_approx_distinct_customers_per_day(spark,
+        sf01_dir).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 

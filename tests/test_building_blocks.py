@@ -9,7 +9,8 @@ import pytest
 from lodestar.plans import building_blocks as bb
 from tests.oracle import assert_same_rows
 
-PAIRS = sorted(name.lower() for name in dir(bb) if name.endswith("_SQL") and callable(getattr(bb, name[:-4].lower(), None)))
+PAIRS = sorted(name.lower() for name in dir(bb) if name.endswith("_SQL") and callable(getattr(bb, name[:-4].lower(),
+    None)))
 PAIRS = [p[:-4] for p in PAIRS]
 
 

@@ -9,7 +9,8 @@ import pytest
 from lodestar.plans import (approximate, building_blocks, customers, data_quality, graph, people, ratings, recommend,
                             sales, sales_reports, staff, text, weather)
 
-MODULES = [approximate, building_blocks, customers, data_quality, graph, people, ratings, recommend, sales, sales_reports,
+MODULES = [approximate, building_blocks, customers, data_quality, graph, people, ratings, recommend, sales,
+           sales_reports,
            staff, text, weather]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -53,7 +54,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 
 def test_unsold_products_sends_each_product_once_per_task(spark, small_dir):
-    plan = _plan(sales.unsold_products(spark.read.parquet(f"{small_dir}/products.parquet"), spark.read.parquet(f"{small_dir}/purchases.parquet")))
+    plan = _plan(sales.unsold_products(spark.read.parquet(f"{small_dir}/products.parquet"),
+                                       spark.read.parquet(f"{small_dir}/purchases.parquet")))
     assert plan.index("Exchange hashpartitioning(product_id") < plan.rindex("HashAggregate(keys=[product_id")
     assert plan.count("FileScan") == 2
 

@@ -126,7 +126,8 @@ def test_compaction_bounds_what_is_read_and_survives_a_replay(spark, scratch):
 
 def test_running_query_is_returned(spark, sf01_dir, scratch):
     from lodestar.streaming import jobs
-    table = jobs.streaming_rating_histogram(spark, f"{sf01_dir}/ratings.parquet", scratch, trigger={"processingTime": "1 second"})
+    table = jobs.streaming_rating_histogram(spark, f"{sf01_dir}/ratings.parquet", scratch,
+                                            trigger={"processingTime": "1 second"})
     assert table.query.isActive
     table.query.processAllAvailable()
     table.query.stop()

@@ -178,7 +178,8 @@ def test_ingest_adjacency_keeps_rejected_lines(spark, data_root, scratch, folder
 def test_links_of_a_hub_are_split_over_tasks(spark):
     # A made-up graph in which one vertex has most of the links.
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
     before = {k: spark.conf.get(k) for k in settings}
     links = spark.range(1, 20000).selectExpr("id as a", "if(id % 10 = 0, id - 1, 0) as b").repartition(16)
     try:
