@@ -57,9 +57,9 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its group of near duplicates and the number of differing texts it links to."""
-    return link_similar(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id",
-        "n_links")
+    """Per document: its group of texts that share 90% of their 3-word shingles, and how many differing ones it links to."""
+    return link_similar(read_table(spark, data_dir, "documents"), size=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id", "n_links")
 
 
 def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:

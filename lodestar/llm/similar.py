@@ -31,8 +31,8 @@ from lodestar.llm.hashing import lower_ascii, mix, text_bytes, window_hashes, wo
 from lodestar.operators.graph import connected_components
 from lodestar.operators.joins import materialize
 
-SHINGLE_WORDS = 3
-PERCENT = 90
+SHINGLE_WORDS = 5
+PERCENT = 80
 COMPARISON_COST = 16  # rows that a later exact comparison of a large set is worth
 PIECE_SHINGLES = 1 << 21  # shingles that one task holds of each piece of a family
 _SPARE_GROUPS = 3
@@ -174,8 +174,8 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERC
     Two documents link when ``100 * shared shingles >= percent * all their shingles``, exactly.
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per input
     row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group), ``n_links``
-    (differing sets that its set links to), ``set_key`` (equal for equal sets, null for none) and
-    ``text_key`` (``xxhash64`` of the text).
+    (differing sets that its set links to), ``group_key`` (equal within a group, also where ids are
+    missing or repeated; null without words) and ``text_key`` (``xxhash64`` of the text).
 
     Case of A-Z does not count. A null text or one without words links with nothing. Rows without
     an id take part and only get a null component if no linked row has one. Repeated rows are kept.
@@ -218,14 +218,16 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERC
     joined = joined.join(links.groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("n_links")), "set_key")
     joined = materialize(joined.join(classes.select("set_key", "least_id"), "set_key"), "similar_components")
     least = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    labels = joined.join(materialize(least, "component_ids"), "component").select("set_key", "component_id", "n_links")
+    labels = joined.join(materialize(least, "component_ids"), "component").select(
+        "set_key", "component", "component_id", "n_links")
     # A set without links still joins the documents that share it.
     labels = classes.select("set_key", "least_id").join(labels, "set_key", "left").select(
-        "set_key", F.coalesce("component_id", "least_id").alias("component_id"),
+        "set_key", F.coalesce("component", "set_key").alias("group_key"),
+        F.coalesce("component_id", "least_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return (described.select("doc_id", "text_key", "n_shingles", "set_key")
             .join(materialize(labels, "set_labels"), "set_key", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("set_key").isNull(),
-                           F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "set_key", "text_key"))
+                    F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+                    .alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "group_key", "text_key"))

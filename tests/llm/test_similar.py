@@ -81,7 +81,7 @@ def test_similar_sets_always_share_a_key():
 def test_missing_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "A b c d"), (None, "x y"), (None, None)],
                                  "doc_id bigint, text string")
-    got = similar.link_similar(docs).select("doc_id", "component_id", "n_shingles").collect()
+    got = similar.link_similar(docs, size=3).select("doc_id", "component_id", "n_shingles").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(None, 4, 2), (4, 4, 2), (None, None, 1), (None, None, 0)],
                                                       key=str)
     assert similar.link_similar(docs.limit(0)).count() == 0
