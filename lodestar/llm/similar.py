@@ -3,10 +3,12 @@
 The join treats small and large sets differently. Two similar small sets share a subset
 of a known size, so each small set enumerates its subsets of the sizes that can matter
 and equal subsets meet. For large sets the subsets are too many. A large set instead
-deals its shingles into groups by hash, a few more groups than two similar sets can
-differ in, so that similar sets agree on a whole group; these groups are what the first
-inverted index lists. The boundary is where enumerating a set's subsets starts to cost
-more than its groups and a later comparison.
+deals its shingles into groups by hash, so many that similar sets agree on a whole group;
+these groups are what the first inverted index lists. With a few more groups than two
+similar sets can differ in, that is certain. Larger sets need fewer: differences fall on
+some groups twice and spare others. The fuller the groups, the fewer sets meet that only
+quote the same passage. The boundary between small and large is where enumerating a set's
+subsets starts to cost more than its groups and a later comparison.
 
 Sets that meet form families. Within a family an inverted index from shingle to sets is
 scanned to count the exact overlap of every pair; a family too large for one task is
@@ -37,6 +39,8 @@ COMPARISON_COST = 16  # rows that a later exact comparison of a large set is wor
 PIECE_SHINGLES = 1 << 21  # shingles that one task holds of each piece of a family
 _SPARE_GROUPS = 3
 _BAND_RATIO = 1.5
+_MISSED = 1e-9  # chance that two large sets just similar enough agree on no group that counts
+_FULLEST = 12
 
 
 def shingle_set(data: np.ndarray, size: int) -> np.ndarray:
@@ -74,14 +78,38 @@ def _subset_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+@lru_cache
+def _deal(largest: int, percent: int) -> tuple[int, int]:
+    """How many groups the sets of a band are dealt into, and from how many shingles on a group counts.
+
+    Takes the fullest groups, and the fewest of them, for which a miss is as rare as ``_MISSED``. Where none
+    are, there are more groups than differences and even empty ones count.
+    """
+    certain = _most_different(2 * largest, percent) + _SPARE_GROUPS
+    groups = np.arange(1, certain, dtype=float)
+    for least in range(_FULLEST, 1, -1):
+        rare = np.ones(len(groups), bool)
+        for total in (2 * largest, int(largest / _BAND_RATIO * (1 + percent / 100))):  # the band's extreme pairs
+            different = _most_different(total, percent)
+            shared = (total - different) / 2 / groups  # shingles a group, Poisson distributed
+            too_few = sum(np.exp(-shared) * shared ** k / math.factorial(k) for k in range(least))
+            agrees = np.exp(-different / groups) * (1 - too_few)
+            rare &= groups * np.log1p(-agrees) <= math.log(_MISSED)
+        if rare.any():
+            return int(groups[rare][0]), least
+    return certain, 0
+
+
 def _group_keys(elements: np.ndarray, largest: int, percent: int) -> np.ndarray:
     """One key per group of shingles, comparable between sets of at most ``largest`` elements."""
-    groups = _most_different(2 * largest, percent) + _SPARE_GROUPS
+    groups, least = _deal(largest, percent)
     group = (elements >> np.uint64(20)) % np.uint64(groups)
     order = np.argsort(group)
-    held, first = np.unique(group[order], return_index=True)
+    held, first, count = np.unique(group[order], return_index=True, return_counts=True)
     sums = np.add.reduceat(elements[order], first)
-    if groups - len(held) >= _SPARE_GROUPS:  # similar sets might agree on nothing but empty groups
+    if least:
+        held, sums = held[count >= least], sums[count >= least]
+    elif groups - len(held) >= _SPARE_GROUPS:  # similar sets might agree on nothing but empty groups
         empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), held)
         held, sums = np.append(held, empty), np.append(sums, np.zeros(len(empty), np.uint64))
     return mix(sums + mix(held + np.uint64(largest << 24)))

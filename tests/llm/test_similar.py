@@ -66,7 +66,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, percent, piece):
 def test_similar_sets_always_share_a_key():
     rng = np.random.default_rng(1)
     for percent in (80, 90):
-        for size in [*range(1, 60), 100, 101, 250, 777]:
+        for size in [*range(1, 60), 100, 101, 250, 777, 5000]:
             for _ in range(6):
                 a = rng.integers(0, 2**63, size).astype(np.uint64)
                 lost = rng.integers(0, size - -(-size * percent // 100) + 1)
