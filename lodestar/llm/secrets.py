@@ -43,12 +43,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+_GAP = r"""(?:[\x20\x09-\x0D"'>,;+]|\\+[nrt])"""  # between the lines of a key, also of a quoted or escaped one
+_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+_LINES = (rf"(?:{_GAP}++[A-Za-z-]++:\x20?[^\x20\x09-\x0D\\\"']++)*+(?:{_GAP}++[A-Za-z0-9+/=]{{16,}}+)++"
+          rf"(?:{_GAP}++[A-Za-z0-9+/=]++)?+")
 RULES = (
+    # First, as the others would mask a part of the line that marks the key. Without an end line, a key lasts
+    # as long as its lines; the last one may be short.
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_END}|{_LINES})?+"),
     *BASE_RULES,
     Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 
 
