@@ -17,11 +17,12 @@ def test_copies_and_rewordings_are_found(spark):
     rng = random.Random(3)
     other = "How many days does " + filler(rng, 20) + "?"
     docs = [
-        (1, filler(rng, 50) + " " + ITEM.upper().lower() + " " + filler(rng, 30)),  # lower case has no names
+        (1, filler(rng, 50) + " " + ITEM.upper().lower() + " " + filler(rng, 30)),
         (2, filler(rng, 5) + " " + ITEM + " " + filler(rng, 5)),
         (3, filler(rng, 9) + ". " + ITEM.replace("Tom", "Ann").replace("12", "77").replace("dollars",
             "euros").replace("Leeds", "Rome")),
-        (4, ITEM.replace("Tom sold 12", "Ann sold 13")),  # the name and number are repeated inconsistently
+        # Names and numbers are repeated inconsistently, and no eight words in a row are the same.
+        (4, ITEM.replace("Tom sold 12", "Ann sold 13").replace("5", "6").replace("12", "14").replace("Leeds", "Rome")),
         (5, filler(rng, 400)), (6, None), (7, ""), (8, ITEM[:30]), (9, "12 " * 500),
             (10, other.replace("many", "m-any")),
         (None, ITEM), (2, filler(rng, 5)),
@@ -34,10 +35,23 @@ def test_copies_and_rewordings_are_found(spark):
     found = {(r.doc_id, r.item_id): r.reworded for r in leaks}
     assert found.pop((2, 1)) is False and found.pop((3, 1)) is True and found.pop((None, 1)) is False and found.pop((10,
         2)) is False
-    found.pop((1, 1), None)
+    assert found.pop((1, 1)) is False
     assert set(found) == {(100 + i, 1) for i in range(30)}
 
 
+def test_copies_in_another_case_nearly_equal_ones_and_short_items(spark):
+    short, sum_, accents = "Who wrote the Iliad?", "12 + 30 + 7 = 49", "Où est née Élodie, la fille aînée des Éluard à Évian?"
+    docs = [(1, "so: " + ITEM.upper()), (2, ITEM.lower()), (3, ITEM.replace("Tom sold 12", "Ann sold 13")),
+            (4, "Quiz. who wrote the iliad? Homer. Who wrote the Iliad?"), (5, "Who wrote the Odyssey?"),
+            (6, "We know that 12 + 30 + 7 = 49."), (7, "12 + 30 + 8 = 50"), (8, accents.upper())]
+    items = [(1, ITEM), (2, short), (3, sum_), (4, accents)]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in leaks) == [
+        (1, 1, False), (2, 1, False), (3, 1, True), (4, 2, False), (6, 3, False), (8, 4, False)]
+    assert {r.share for r in leaks if r.doc_id != 3} == {1.0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
