@@ -11,7 +11,7 @@ from lodestar.llm import token_counts
 
 
 def library_counts(vocabulary, texts):
-    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], unk_id=0, byte_fallback=False))
+    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], unk_id=0, byte_fallback=True))
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
     return [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
 
@@ -42,6 +42,14 @@ def test_counts_with_a_public_vocabulary(spark):
     assert token_counts.count_tokens(docs.limit(0), vocabulary).count() == 0
 
 
+def test_characters_without_a_piece_count_as_bytes():
+    vocabulary = token_counts.load_vocabulary()
+    counter = token_counts.PieceCounter(vocabulary)
+    texts = ["a\n\n\nb", "a\n\nb", "if x:\n\t\t\ty", "ᚠᚢᚦ", "𓀀𓀁 𓀂", "\r\n\r\n", "漢字" * 100]
+    assert [counter.text(t) for t in texts] == library_counts(vocabulary, texts)
+    assert counter.text("a\n\n\nb") == counter.text("a\nb") + 2
+
+
 def test_remembered_words_stay_bounded(monkeypatch):
     monkeypatch.setattr(token_counts, "MOST_WORDS", 3)
     counter = token_counts.PieceCounter([("a", -1.0), ("▁", -1.0)])
