@@ -52,8 +52,8 @@ def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences, measured in words."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in training sequences, measured in tokens of a public vocabulary."""
+    return pack_documents(count_tokens(read_table(spark, data_dir, "documents"), load_vocabulary()), F.col("n_tokens"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from lodestar.llm import packing
+from lodestar.llm import packing, queries
+from lodestar.llm.token_counts import PieceCounter, load_vocabulary
 
 
 def test_every_word_has_one_place(spark):
@@ -37,6 +38,17 @@ def test_every_word_has_one_place(spark):
     assert sum(expected.values()) / room > 0.95
 
 
+def test_sequences_are_filled_by_tokens(spark, scratch):
+    texts = ["漢字仮名交じり文" * 1500, "unbelievably long-winded sentences " * 900, "short"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    out = queries.pack_sequences(spark, scratch).collect()
+    counter = PieceCounter(load_vocabulary())
+    for i, text in enumerate(texts):
+        pieces = sorted((r.first, r.size) for r in out if r.doc_id == i)
+        assert [p[0] for p in pieces] == list(range(0, counter.text(text), 4096))
+        assert sum(p[1] for p in pieces) == counter.text(text)
+
+
 def test_best_fit_chooses_the_tightest_room_and_the_cheapest_length():
     packer = packing.BestFit((10, 20), lambda c: c + 1)
     assert packer.add(9) == (0, 0) and packer.add(7) == (0, 9)  # a length of 20 holds two of 9 at less cost each
