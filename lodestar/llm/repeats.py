@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,8 +124,8 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
 
 def _answer(group: pa.Table) -> pa.Table:
     """For each hash sent: was it also sent by a document with a smaller id? One row per batch, on documents with a yes."""
-    is_known = pa.compute.equal(group["hash_range"], KNOWN)
-    known, sent = group.filter(is_known), group.filter(pa.compute.invert(is_known))
+    is_known = pc.equal(group["hash_range"], KNOWN)
+    known, sent = group.filter(is_known), group.filter(pc.invert(is_known))
     rows = [(r["batch"], KNOWN, r["keys"], [len(r["payload"])],
              r["payload"]) for r in known.select(["batch", "keys", "payload"]).to_pylist()]
     if len(sent):
@@ -153,7 +154,7 @@ def _answer(group: pa.Table) -> pa.Table:
 def _per_document(group: pa.Table) -> pa.Table:
     """Brings the answers to one batch together by document."""
     keys, counts = _flat(group, "keys"), _flat(group, "counts").astype(np.int64)
-    ranges = np.repeat(group["hash_range"].to_numpy(), pa.compute.list_value_length(group["keys"]).to_numpy())
+    ranges = np.repeat(group["hash_range"].to_numpy(), pc.list_value_length(group["keys"]).to_numpy())
     flags = np.frombuffer(b"".join(group["flags"].to_pylist()), np.uint8)
     order = np.lexsort((ranges, keys))
     ends = np.cumsum(counts[order])
