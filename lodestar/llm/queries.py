@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.language import held_out, identify_language, learn_languages
 from lodestar.llm.leaks import find_leaks
+from lodestar.llm.merges import decode_documents, encode_documents, load_pieces
 from lodestar.llm.neighbours import nearest_neighbours
 from lodestar.llm.packing import pack_documents
 from lodestar.llm.pages import extract_text
@@ -89,3 +90,13 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under a public vocabulary, found in the folder ``TOKENIZER_DIR``."""
     return count_tokens(read_table(spark, data_dir, "documents"), load_vocabulary())
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many tokens a public merge-based vocabulary makes, and checksums of the tokens and their text."""
+    pieces = load_pieces()
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), pieces)
+    return decode_documents(encoded, pieces).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
