@@ -6,9 +6,13 @@ result: positions, counts and checksums in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.centroids import cluster_vectors
 from lodestar.llm.language import held_out, identify_language, learn_languages
 from lodestar.llm.leaks import find_leaks
 from lodestar.llm.merges import decode_documents, encode_documents, load_pieces
@@ -20,9 +24,13 @@ from lodestar.llm.secrets import BASE_RULES, find_secrets, span_list
 from lodestar.llm.sharding import list_slots, plan_blocks
 from lodestar.llm.similar import link_similar
 from lodestar.llm.token_counts import count_tokens, load_vocabulary
+from lodestar.operators.joins import materialize
 from lodestar.sources.tables import read_table
 
 SHARDS = 8
+CLUSTERS = 40
+DIMENSION = 64
+VECTOR_SCALE = 256  # components are clustered as integers, in steps of 1/256
 QUERY_EVERY = 100  # vectors whose id this divides are searched for
 
 
@@ -100,3 +108,22 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of the usual dimension, and how far each cluster is spread."""
+    number = lambda x: F.floor(x.cast("double") * VECTOR_SCALE)
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = (read_table(spark, data_dir, "embeddings")
+               .where((F.size("embedding") == DIMENSION) & F.coalesce(finite, F.lit(False)))
+               .select("vec_id", F.transform("embedding", number).alias("vector")))
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)  # a fixed random order
+    first = vectors.orderBy(drawn, "vec_id").limit(CLUSTERS).select("vector").collect()
+    found, centres = cluster_vectors(vectors, np.array([r.vector for r in first], np.int64).reshape(-1, DIMENSION))
+    found = materialize(found, "clustered_vectors")
+    sums = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    described = spark.createDataFrame(
+        [(i, sums.get(i, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+         for i, c in enumerate(centres.tolist())], "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(described), "cluster").select(  # one row a cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
