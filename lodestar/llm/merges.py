@@ -11,7 +11,7 @@ of a word are merged together only if no symbol that they make can take part in
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "  # what an unknown token is decoded to
-SLICE_BYTES = 8 << 20  # text that is encoded at a time
+SLICE_BYTES = 4 << 20  # text that is encoded at a time
 _NONE = np.iinfo(np.int32).max
 
 
@@ -169,8 +169,16 @@ def _word_ids(words: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     return symbols.astype(np.int32), np.bincount(word, minlength=len(words))
 
 
-def encode_texts(texts: pa.Array, pieces: Pieces) -> pa.Array:
-    """Token ids of each text; a null counts as empty, and an empty text has none."""
+class _Encoded(NamedTuple):
+    """Texts as places in a list of distinct words."""
+    ids: np.ndarray  # tokens of the distinct words, flat
+    counts: np.ndarray  # and how many each has
+    words: np.ndarray  # which distinct word stands at each place of the texts
+    bounds: np.ndarray  # place of the first word of each text, then the number of places
+    empty: np.ndarray  # texts whose only word is the space that encoding puts before a text
+
+
+def _encode(texts: pa.Array, pieces: Pieces) -> _Encoded:
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
     before, after = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
@@ -185,15 +193,21 @@ def encode_texts(texts: pa.Array, pieces: Pieces) -> pa.Array:
     first = np.flatnonzero(start)
     words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(np.append(first, len(data))), texts.buffers()[2])
     words = words.dictionary_encode()
-    ids, counts = _word_ids(words.dictionary, pieces)
-    index = words.indices.to_numpy()
-    lengths = counts[index]
-    bounds = np.append(0, np.cumsum(lengths))[np.searchsorted(first, offsets)]
-    flat = ids[_flat(lengths, (np.cumsum(counts) - counts)[index])]
-    if empty.any():  # the space that was put before an empty text
-        keep = np.repeat(~empty, np.diff(bounds))
-        flat, bounds = flat[keep], np.append(0, np.cumsum(np.where(empty, 0, np.diff(bounds))))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
+    return _Encoded(*_word_ids(words.dictionary, pieces), words.indices.to_numpy(), np.searchsorted(first, offsets), empty)
+
+
+def encode_texts(texts: pa.Array, pieces: Pieces) -> pa.Array:
+    """Token ids of each text; a null counts as empty, and an empty text has none."""
+    ids, counts, words, bounds, empty = _encode(texts, pieces)
+    lengths = np.where(np.repeat(empty, np.diff(bounds)), 0, counts[words])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths))[bounds], pa.int32()),
+                                    pa.array(ids[_flat(lengths, (np.cumsum(counts) - counts)[words])], pa.int32()))
+
+
+def count_texts(texts: pa.Array, pieces: Pieces) -> np.ndarray:
+    """How many token ids each text has."""
+    _, counts, words, bounds, empty = _encode(texts, pieces)
+    return np.where(empty, 0, np.diff(np.append(0, np.cumsum(counts[words]))[bounds]))
 
 
 def _decode(ids: np.ndarray, pieces: Pieces) -> str:
@@ -242,6 +256,18 @@ def _slices(column: pa.Array) -> Iterator[slice]:
     yield from (slice(a, b) for a, b in zip(bounds[:-1], bounds[1:]))
 
 
+def _each_text(docs: DataFrame, name: str, kind: str, made: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``doc_id`` and a column that is made from the texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for part in _slices(rows["text"]):
+                some = rows.slice(part.start, part.stop - part.start)
+                yield pa.record_batch([some["doc_id"], made(some["text"])], ["doc_id", name])
+
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {name} {kind}")
+
+
 def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id`` and ``ids`` (token ids, without marks for begin and end) of every row of ``docs``.
 
@@ -249,15 +275,13 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     Repeated rows are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    return _each_text(docs, "ids", "array<int>", lambda texts: encode_texts(texts, shared.value))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for part in _slices(rows["text"]):
-                some = rows.slice(part.start, part.stop - part.start)
-                yield pa.record_batch([some["doc_id"], encode_texts(some["text"], shared.value)], ["doc_id", "ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, ids array<int>")
+def measure_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """As :func:`encode_documents`, but only ``n_tokens``, the number of ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    return _each_text(docs, "n_tokens", "bigint", lambda texts: pa.array(count_texts(texts, shared.value), pa.int64()))
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.centroids import cluster_vectors
 from lodestar.llm.language import held_out, identify_language, learn_languages
 from lodestar.llm.leaks import find_leaks
-from lodestar.llm.merges import decode_documents, encode_documents, load_pieces
+from lodestar.llm.merges import decode_documents, encode_documents, load_pieces, measure_documents
 from lodestar.llm.neighbours import nearest_neighbours
 from lodestar.llm.packing import pack_documents
 from lodestar.llm.pages import extract_text
@@ -62,7 +62,7 @@ def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences, measured in tokens of a public vocabulary."""
-    return pack_documents(count_tokens(read_table(spark, data_dir, "documents"), load_vocabulary()), F.col("n_tokens"))
+    return pack_documents(measure_documents(read_table(spark, data_dir, "documents"), load_pieces()), F.col("n_tokens"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

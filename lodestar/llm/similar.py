@@ -36,7 +36,7 @@ from lodestar.operators.joins import materialize
 SHINGLE_WORDS = 5
 PERCENT = 80
 COMPARISON_COST = 16  # rows that a later exact comparison of a large set is worth
-PIECE_SHINGLES = 1 << 21  # shingles that one task holds of each piece of a family
+PIECE_SHINGLES = 1 << 19  # shingles that one task holds of each piece of a family
 _SPARE_GROUPS = 3
 _BAND_RATIO = 1.5
 _MISSED = 1e-9  # chance that two large sets just similar enough agree on no group that counts

@@ -39,6 +39,8 @@ def test_encodes_and_decodes_as_the_library_does(spark, pieces, library, monkeyp
     for i, text in enumerate(texts):
         wanted = library.encode(text or "")
         assert got[i].ids == wanted and got[i].text == library.decode(wanted)
+    counts = {r.doc_id: r.n_tokens for r in merges.measure_documents(docs, pieces).collect()}
+    assert counts == {i: len(r.ids) for i, r in got.items()}
     assert merges.encode_documents(docs.limit(0), pieces).count() == 0
 
 
