@@ -60,6 +60,22 @@ def clean_currency(text: str | Column, scale: str = "decimal(18,2)") -> Column:
     return F.nullif(stripped, F.lit("")).try_cast(scale)
 
 
+# Valid UTF-8 sequences, with one character for each byte.
+_UTF8 = (r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+         r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}")
+
+
+def decode_utf8(raw: str | Column) -> Column:
+    """Bytes as text, with one U+FFFD for each byte that belongs to no valid character.
+
+    Spark's own repair gives one for all bytes of a cut-off character. Here the bytes of a damaged
+    text are read as Latin-1, so that a pattern can step over valid sequences and replace what is between them.
+    """
+    c = col_(raw)
+    single = F.regexp_replace(F.decode(c, "ISO-8859-1"), rf"\G((?:{_UTF8})*+)[\x80-\xFF]", "$1\u00EF\u00BF\u00BD")
+    return F.when(F.is_valid_utf8(c.cast("string")), c.cast("string")).otherwise(F.decode(F.encode(single, "ISO-8859-1"), "UTF-8"))
+
+
 SALE_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss"
 
 

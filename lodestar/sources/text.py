@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.columns import INTEGER_PATTERN, SALE_TIME_FORMAT, parse_integer, time_of
+from lodestar.functions.columns import INTEGER_PATTERN, SALE_TIME_FORMAT, decode_utf8, parse_integer, time_of
 from lodestar.operators.joins import materialize
 from lodestar.sources.tables import read_table
 
@@ -166,12 +166,11 @@ def ingest_comma_customer_orders(lines: DataFrame, mode: str = "permissive") ->
 def title_lines_to_fields(title_lines: DataFrame) -> DataFrame:
     """Decodes raw film-list lines and splits them into fields.
 
-    Invalid UTF-8 becomes U+FFFD. Trailing empty fields are dropped before
+    Each invalid UTF-8 byte becomes U+FFFD. Trailing empty fields are dropped before
     counting fields (``\\z`` anchors at the very end, so a final carriage return
     stays part of the last field).
     """
-    text = F.make_valid_utf8(F.col("raw").cast("string"))
-    fields = F.split(F.regexp_replace(text, r"\|+\z", ""), r"\|", -1)
+    fields = F.split(F.regexp_replace(decode_utf8("raw"), r"\|+\z", ""), r"\|", -1)
     return title_lines.select("line_no", fields.alias("fields"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -33,7 +34,20 @@ def test_broadcast_variants_match(spark, sf01_dir):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_titles_lookup_and_short_lines(spark, sf01_dir):
-    titled = bb.rated_items_with_titles(spark, sf01_dir)
-    assert titled.count() == spark.read.parquet(f"{sf01_dir}/ratings.parquet").select("item_id").distinct().count()
-    assert bb.title_lines_with_fields(spark, sf01_dir).where("size(fields) < 2").count() == 0
+def test_rated_films_get_their_titles(spark, sf01_dir):
+    """Against counts and titles that plain Python finds."""
+    titles = {}
+    for r in spark.read.parquet(f"{sf01_dir}/title_lines.parquet").orderBy("line_no").collect():
+        fields = "".join(c if ord(c) < 0xDC80 else "\ufffd" for c in bytes(r.raw).decode("utf-8", "surrogateescape")).rstrip("|").split("|")
+        if len(fields) > 1 and fields[0].isdigit():
+            titles[int(fields[0])] = fields[1]
+    counts = Counter(r.item_id for r in spark.read.parquet(f"{sf01_dir}/ratings.parquet").select("item_id").collect())
+    got = {r.item_id: (r["count"], r.title) for r in bb.rated_items_with_titles(spark, sf01_dir).collect()}
+    assert got == {i: (n, titles.get(i)) for i, n in counts.items()}
+
+
+def test_short_lines_are_dropped(spark, sf01_dir):
+    lines = spark.read.parquet(f"{sf01_dir}/title_lines.parquet").collect()
+    wanted = {r.line_no for r in lines if b"|" in bytes(r.raw).rstrip(b"|")}
+    assert 0 < len(wanted) < len(lines)
+    assert {r.line_no for r in bb.title_lines_with_fields(spark, sf01_dir).collect()} == wanted

@@ -81,3 +81,13 @@ def test_csv_round_trip_keeps_blanks_nulls_and_quotes(spark, scratch):
     assert sorted(back.collect(), key=lambda r: r.product_id) == sorted(df.collect(), key=lambda r: r.product_id)
     first_lines = {open(os.path.join(out, f)).readline().strip() for f in os.listdir(out) if f.endswith(".csv")}
     assert first_lines == {"product_id,name,product_type,price"}
+
+
+def test_each_invalid_byte_of_a_title_is_marked(spark):
+    # Made-up titles: Latin-1, a cut-off euro sign, a lone continuation, an overlong form, a surrogate and a valid emoji.
+    raw = [b"Caf\xe9", b"5 \xe2\x82", b"\xe2\x82x\x80y", b"\xc0\xaf", b"\xed\xa0\x80", "€ 😀 é".encode(), b"\xf0\x9f\x98 a\xff" * 3000]
+    wanted = ["Caf\ufffd", "5 \ufffd\ufffd", "\ufffd\ufffdx\ufffdy", "\ufffd\ufffd", "\ufffd" * 3, "€ 😀 é",
+              "\ufffd\ufffd\ufffd a\ufffd" * 3000]
+    lines = spark.createDataFrame([(i, b"%d|" % i + t + b"|x") for i, t in enumerate(raw)], "line_no bigint, raw binary")
+    got = {r.item_id: r.title for r in text.ingest_titles(lines).collect()}
+    assert [got[i] for i in range(len(raw))] == wanted
