@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import to_fahrenheit
+from lodestar.operators.timelines import overlapping_pairs
 from lodestar.sources.tables import read_table
 
 MISSING_VALUE = -9999
@@ -181,3 +182,24 @@ FROM h GROUP BY station_id, run HAVING count(*) >= 3
 
 def run_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat_waves(read_table(spark, data_dir, "readings"))
+
+
+def overlapping_heat_waves(readings: DataFrame, threshold: int = 300, min_days: int = 3) -> DataFrame:
+    """Pairs of heat waves (:func:`heat_waves`) of two stations that share days, with the days they share."""
+    pairs = overlapping_pairs(heat_waves(readings, threshold, min_days), "station_id", "first_day", "last_day")
+    return pairs.select(F.col("a.owner").alias("station_a"), F.col("a.first").alias("first_day_a"),
+                        F.col("b.owner").alias("station_b"), F.col("b.first").alias("first_day_b"), "shared_from", "shared_to",
+                        (F.date_diff("shared_to", "shared_from") + 1).alias("n_days"))
+
+
+OVERLAPPING_HEAT_WAVES_SQL = f"""
+WITH waves AS ({HEAT_WAVES_SQL})
+SELECT a.station_id AS station_a, a.first_day AS first_day_a, b.station_id AS station_b, b.first_day AS first_day_b,
+       greatest(a.first_day, b.first_day) AS shared_from, least(a.last_day, b.last_day) AS shared_to,
+       CAST(least(a.last_day, b.last_day) - greatest(a.first_day, b.first_day) + 1 AS INTEGER) AS n_days
+FROM waves a JOIN waves b ON a.station_id < b.station_id AND a.first_day <= b.last_day AND b.first_day <= a.last_day
+"""
+
+
+def run_overlapping_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlapping_heat_waves(read_table(spark, data_dir, "readings"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["purchases", "refunds", "products", "customers", "customer_orders", "ratings",
           "title_lines", "people", "readings", "graph_lines", "hero_name_lines", "employees",
-          "documents", "outlet_sales"]
+          "documents", "outlet_sales", "web_events", "club_ratings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
