@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.columns import day_of
+from lodestar.functions.columns import day_of, month_of
+from lodestar.operators.joins import materialize
 from lodestar.sources.tables import read_table
 
 
@@ -65,3 +66,21 @@ def sample_purchases(purchases: DataFrame, fraction: float = 0.01, seed: int | N
 
 def run_sample_purchases(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return sample_purchases(read_table(spark, data_dir, "purchases"), fraction, seed)
+
+
+def customers_shared_by_months(purchases: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated customers that any two months have in common, from one theta sketch of each month's customers.
+
+    The rows are read once. Sketches hold up to 2 ** ``lg_entries`` hashes; months with fewer customers are exact.
+    """
+    sketches = materialize(purchases.where("ts is not null").groupBy(month_of("ts").alias("month"))
+                           .agg(F.theta_sketch_agg("customer_id", lg_entries).alias("sketch")), "month_sketches")
+    last = sketches.agg(F.max("month")).first()[0]
+    later = F.explode(F.sequence(F.add_months("month", 1), F.lit(last), F.expr("interval 1 month")))
+    pairs = sketches.where(F.col("month") < F.lit(last)).select(F.col("month").alias("month_a"), F.col("sketch").alias("a"), later.alias("month_b"))
+    return pairs.join(sketches.select(F.col("month").alias("month_b"), F.col("sketch").alias("b")), "month_b").select(
+        "month_a", "month_b", F.theta_sketch_estimate(F.theta_intersection("a", "b")).cast("double").alias("approx_customers"))
+
+
+def run_customers_shared_by_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers_shared_by_months(read_table(spark, data_dir, "purchases"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.columns import day_of, month_of
@@ -164,3 +164,32 @@ FROM q, n, p pa, p pb WHERE pa.product_id = q.a AND pb.product_id = q.b AND q.n
 
 def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return products_bought_together(read_table(spark, data_dir, "purchases"))
+
+
+def active_customers(purchases: DataFrame, days: int = 28) -> DataFrame:
+    """For every calendar date, how many customers bought something on it or the ``days`` - 1 dates before it.
+
+    A purchase keeps its customer active until their next one, for ``days`` dates at most. So activity is a set of
+    spans that don't overlap, and the number of active customers is that of spans begun less that of spans ended. What is
+    ordered together is one row per date, for each customer and at the end for all.
+    """
+    bought = purchases.select("customer_id", day_of("ts").alias("day")).where("customer_id is not null and day is not null").distinct()
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    end = F.least(F.date_add("day", days), F.coalesce(following, F.date_add("day", days)))
+    changes = (bought.select("day", end.alias("end")).select(F.inline(F.array(
+        F.struct("day", F.lit(1).alias("change")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("change"))))).groupBy("day").agg(F.sum("change").alias("change")))
+    span = purchases.agg(F.min(day_of("ts")).alias("first"), F.max(day_of("ts")).alias("last")).where("first is not null")
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return dates.join(changes, "day", "left").select(
+        "day", F.coalesce(F.sum("change").over(Window.orderBy("day")), F.lit(0)).alias("n_active"))
+
+
+ACTIVE_CUSTOMERS_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, CAST(ts AS DATE) AS day FROM purchases),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT d.day, count(DISTINCT customer_id) AS n_active FROM d LEFT JOIN b ON b.day <= d.day AND b.day > d.day - 28 GROUP BY 1
+"""
+
+
+def run_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return active_customers(read_table(spark, data_dir, "purchases"))

@@ -151,3 +151,18 @@ def film_recommendations(ratings: DataFrame, k: int = 10, item_prior: float = 25
 
 def run_film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_recommendations(read_table(spark, data_dir, "ratings"))
+
+
+def rating_forecast(ratings: DataFrame, test_from: int = 962409600, rank: int = 8, reg: float = 0.1, max_iter: int = 15) -> DataFrame:
+    """Predicts the ratings given from ``test_from`` on (Unix seconds) from the earlier ones.
+
+    Returns one row for each later rating, with its ``predicted_rating``. Members' tastes are strong here, so the factors
+    are held back less than by default. Unknown members and films get what is known of the other side.
+    """
+    model = fit_rating_model(ratings.where(F.col("rated_at") < test_from), rank=rank, reg=reg, max_iter=max_iter)
+    later = ratings.where(F.col("rated_at") >= test_from).select("user_id", "item_id", "rated_at", "rating")
+    return predict_ratings(model, later).select("user_id", "item_id", "rated_at", "rating", F.col("prediction").alias("predicted_rating"))
+
+
+def run_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_forecast(read_table(spark, data_dir, "club_ratings"))

@@ -310,3 +310,31 @@ def daily_refunds(refund_lines: DataFrame) -> DataFrame:
     return refund_lines.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_refunds"),
         F.coalesce(F.sum(clean_currency(F.get(fields, 5))), F.lit(0)).cast(MONEY_SUM).alias("total_amount"))
+
+
+def sales_cube(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales by month and product type with all subtotals, from one read.
+
+    ``level`` tells a subtotal from products without a type: ``month_type``, ``month``, ``type`` or ``all``. Sales are added up
+    by customer first, so that the four levels count customers over these totals rather than over all rows.
+    """
+    types = products.select("product_id", "product_type")
+    base = (purchases.join(types, "product_id").groupBy(month_of("ts").alias("month"), "product_type", "customer_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
+    levels = F.create_map(*[F.lit(x) for pair in enumerate(["month_type", "month", "type", "all"]) for x in pair])
+    return base.groupingSets([["month", "product_type"], ["month"], ["product_type"], []], "month", "product_type").agg(
+        levels[F.grouping_id().cast("int")].alias("level"), F.sum("n").alias("n_rows"),
+        F.sum("amount").cast(MONEY_SUM).alias("total_amount"), F.count_distinct("customer_id").alias("n_customers")).where(
+        "n_rows > 0").select("level", "month", "product_type", "n_rows", "total_amount", "n_customers")
+
+
+SALES_CUBE_SQL = """
+SELECT CASE grouping_id(month, product_type) WHEN 0 THEN 'month_type' WHEN 1 THEN 'month' WHEN 2 THEN 'type' ELSE 'all' END AS level,
+       month, product_type, count(*) AS n_rows, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_amount, count(DISTINCT customer_id) AS n_customers
+FROM (SELECT CAST(date_trunc('month', s.ts) AS DATE) AS month, product_type, total_amount, customer_id FROM purchases s JOIN products USING (product_id))
+GROUP BY GROUPING SETS ((month, product_type), (month), (product_type), ()) HAVING count(*) > 0
+"""
+
+
+def run_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_cube(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))
