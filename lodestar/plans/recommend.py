@@ -161,7 +161,8 @@ def rating_forecast(ratings: DataFrame, test_from: int = 962409600, rank: int =
     """
     model = fit_rating_model(ratings.where(F.col("rated_at") < test_from), rank=rank, reg=reg, max_iter=max_iter)
     later = ratings.where(F.col("rated_at") >= test_from).select("user_id", "item_id", "rated_at", "rating")
-    return predict_ratings(model, later).select("user_id", "item_id", "rated_at", "rating", F.col("prediction").alias("predicted_rating"))
+    whole = [F.col(c).cast("bigint").alias(c) for c in ("user_id", "item_id")]  # the factors' ids are shorter
+    return predict_ratings(model, later).select(*whole, "rated_at", "rating", F.col("prediction").alias("predicted_rating"))
 
 
 def run_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

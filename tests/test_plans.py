@@ -6,16 +6,15 @@ import inspect
 
 import pytest
 
-from lodestar.plans import (approximate, building_blocks, customers, data_quality, graph, people, ratings, recommend,
-                            sales, sales_reports, staff, text, weather)
+from lodestar.plans import (approximate, building_blocks, closeness, customers, data_quality, graph, people, ratings,
+                            recommend, sales, sales_reports, shops, staff, text, weather, web)
 
-MODULES = [approximate, building_blocks, customers, data_quality, graph, people, ratings, recommend, sales,
-           sales_reports,
-           staff, text, weather]
+MODULES = [approximate, building_blocks, closeness, customers, data_quality, graph, people, ratings, recommend, sales,
+           sales_reports, shops, staff, text, weather, web]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
 # Jobs that write files as part of their work are left out of the plan sweep.
-WRITERS = {"run_unsold_products", "run_validate_purchases", "export_catalogue_csv"}
+WRITERS = {"run_unsold_products", "run_validate_purchases", "run_sales_ledger", "export_catalogue_csv"}
 
 
 def _jobs():
