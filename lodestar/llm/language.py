@@ -167,15 +167,16 @@ def own_passages(samples: dict[str, list[str]], words: int = 15) -> dict[str, li
 def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learns from ``text`` and ``lang``: ``texts`` texts a language, ``chars`` characters of each.
 
-    The sample is the text with the least hash in each of ``texts`` hash slots, so it does not depend
-    on how rows are stored. Only the sample reaches the driver. Rows without text or label are not used.
+    The sample is the text with the least hash in each of ``texts`` hash slots, from a place that the hash
+    names too, so it does not depend on how rows are stored. Only the sample reaches the driver. Rows without text or label are not used.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text",
         F.xxhash64("text").alias("pick"))
     slot = F.pmod(F.col("pick"), F.lit(texts))
     picks = [r[0] for r in rows.groupBy("lang", slot).agg(F.min("pick")).select("min(pick)").collect()]
+    start = F.lit(1) + F.pmod(F.col("pick"), F.greatest(F.length("text") - chars + 1, F.lit(1)))
     chosen = (rows.where(F.col("pick").isin(picks)) if picks else rows.limit(0)).select("lang", "pick",
-        F.substring("text", 1, chars).alias("text"))
+        F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text"))
     samples: dict[str, list[str]] = {}
     for r in chosen.dropDuplicates(["lang", "pick"]).orderBy("lang", "pick").collect():
         samples.setdefault(r.lang, []).append(r.text)

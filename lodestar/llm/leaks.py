@@ -26,6 +26,8 @@ from lodestar.operators.joins import materialize
 WINDOW_WORDS = 8
 LEAST_WORDS = 4  # of a template's window, other than placeholders
 LEAST_SHARE = 0.3  # of an item's windows
+COMMON_SHARE = 0.001  # of all documents; a short item in more of them is an ordinary phrase
+COMMON_TEXTS = 10  # which have to differ
 MAP_BITS = 24
 UNITS = ("mm cm m km in ft mi miles meters metres g kg lb lbs grams pounds tons ml l liters litres gallons s sec seconds min minutes "
          "h hours days weeks months years percent dollars cents euros usd eur degrees c f mph kmh watts volts")
@@ -139,8 +141,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``. Returns a row per document and
     item: ``doc_id``, ``text_key`` (``xxhash64`` of the text), ``item_id``, ``share`` of the item's windows found, and
-    ``reworded`` (some placeholder is filled differently). Null and empty texts hold nothing. An item of fewer than
-    ``size`` words is found wherever all of its words follow each other. Repeated rows give one row.
+    ``reworded`` (some placeholder is filled differently) and ``certain``. Null and empty texts hold nothing. An item of
+    fewer than ``size`` words is found wherever all of its words follow each other; if these are fewer than
+    ``LEAST_WORDS``, or are common in the documents, that proves nothing and is not ``certain``. Repeated rows give one row.
     """
     text = F.col("text").cast("string")
     items = benchmark.select("item_id", text.alias("text"), F.lower(text).alias("lowered"))
@@ -169,10 +172,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
         F.array_distinct(F.flatten(F.collect_set("windows"))).alias("windows"),
         F.max(F.exists("filled", lambda f: f["item"] != f["doc"])).alias("reworded"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("first").alias("of"),
-                                         F.countDistinct(F.when(F.col("rich"), F.col("first"))).alias("of_rich"))
+                                         F.countDistinct(F.when(F.col("rich"), F.col("first"))).alias("of_rich"),
+                                         F.max("words").alias("words"))
     # Windows made up of numbers and names have no template, so a reworded item is measured by the others.
     share = F.greatest(F.size("windows") / F.col("of"),
                        F.try_divide(F.size(F.filter("windows", lambda w: w["rich"])), F.col("of_rich")))
-    return (leaks.join(sizes, leaks["item_id"].eqNullSafe(sizes["item_id"])).withColumn("share", share)
-            .where(F.col("share") >= least_share)
-            .select("doc_id", "text_key", leaks["item_id"], "share", "reworded"))
+    leaks = (leaks.join(sizes, leaks["item_id"].eqNullSafe(sizes["item_id"])).withColumn("share", share)
+             .where(F.col("share") >= least_share)
+             .select("doc_id", "text_key", leaks["item_id"], "share", "reworded", "words"))
+    if not lengths or lengths[0] >= size:
+        return leaks.withColumn("certain", F.lit(True)).drop("words")
+    leaks = materialize(leaks, "benchmark_leaks")
+    common = (leaks.where(F.col("words") < size).groupBy(F.col("item_id").alias("phrase")).agg(F.count_distinct("text_key").alias("n"))
+              .where(F.col("n") > max(COMMON_TEXTS, COMMON_SHARE * docs.count())))
+    rare = (F.col("words") >= LEAST_WORDS) & F.col("n").isNull()
+    return leaks.join(common, F.col("item_id").eqNullSafe(F.col("phrase")), "left").select(
+        "doc_id", "text_key", "item_id", "share", "reworded", ((F.col("words") >= size) | rare).alias("certain"))

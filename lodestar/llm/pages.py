@@ -1,9 +1,10 @@
 """Main text of web pages.
 
 What a page declares as boilerplate (menus, footers, adverts, ...) goes by its tags, classes
-and roles. What it does not declare shows across a site: the same element, with the same
+and roles. A name is no proof: an element stays if it is a heading, or holds a main headline or,
+on a page without one, most of the paragraphs. What a page does not declare shows across a site: the same element, with the same
 content, on many pages. Every element subtree outside a declared article is hashed, and the
-hashes are counted per host; subtrees on a large share of a host's pages are its template and
+hashes are counted per host; subtrees on many different pages of a host are its template and
 are deleted. Copies of a page count once, so a page stored many times is not taken for a template.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 import xxhash
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.joins import materialize
 
-TEMPLATE_SHARE = 0.3  # of a host's different pages; also bounds a host's template list
-TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.3  # of the different pages of a small host
+TEMPLATE_PAGES = (3, 20)  # pages that are needed at least, and that are enough on any host
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?>[^>"']+|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""", re.S)
@@ -37,20 +39,29 @@ _BOILERPLATE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb
                          "sidebar social sponsored subscribe toolbar widget".split())
 
 
+_LISTS = {"table", "ul", "ol", "dl"}
+_ENDS = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}  # of elements left open
+_HEADLINE = 1 << 32  # outweighs all paragraphs
+_HEADINGS = {f"h{i}" for i in range(1, 7)}
+
+
 class _Element:
-    __slots__ = ("tag", "start", "first_block", "skipped", "article")
+    __slots__ = ("tag", "start", "first_block", "skipped", "article", "named", "weight")
 
-    def __init__(self, tag: str, start: int, first_block: int, skipped: bool, article: bool):
+    def __init__(self, tag: str, start: int, first_block: int, skipped: bool, article: bool, named: bool, weight: int):
         self.tag, self.start, self.first_block, self.skipped, self.article = tag, start, first_block, skipped, article
+        self.named, self.weight = named, weight  # weight: headlines and paragraphs before it
+
+
+def _is_boilerplate(tag: str, in_article: bool) -> bool:
+    return tag in _BOILERPLATE and not (in_article and tag == "header")  # an article's own header holds its headline
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _BOILERPLATE:
-        return not (in_article and tag == "header")  # an article's own header holds its headline
-    if tag in ("html", "body") or "=" not in attributes:
+def _has_boilerplate_name(tag: str, attributes: str) -> bool:
+    """Does a whole class, id or role say so? ``related-work`` is not ``related``."""
+    if tag in ("html", "body") or tag in _ARTICLE or tag in _HEADINGS or "=" not in attributes:
         return False
-    return any(word in _BOILERPLATE_NAMES for names in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+",
-        names.lower()))
+    return any(name in _BOILERPLATE_NAMES for names in _NAMES.findall(attributes) for name in names.strip("\"'").lower().split())
 
 
 def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
@@ -58,7 +69,8 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
 
     A subtree is ``(hash, first block, end block)``. Elements without an end tag last as long as their parent.
     """
-    blocks, pieces, subtrees, open_ = [], [], [], [_Element("", 0, 0, False, False)]
+    blocks, pieces, subtrees, named, open_ = [], [], [], [], [_Element("", 0, 0, False, False, False, 0)]
+    weight = paragraphs = 0
 
     def end_block() -> None:
         if pieces and (text := " ".join(unescape("".join(pieces)).split())):
@@ -70,6 +82,8 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             e = open_.pop()
             if e.tag in _BLOCKS:
                 end_block()
+            if e.named and not e.skipped:
+                named.append((weight - e.weight, e.first_block, len(blocks)))
             if not (e.skipped or e.article) and e.tag not in ("html", "body") and len(blocks) > e.first_block:
                 subtrees.append((xxhash.xxh3_64_intdigest(html[e.start:at]) - (1 << 63), e.first_block, len(blocks)))
 
@@ -90,6 +104,9 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             continue
         if tag in _ARTICLE:  # a menu left open ends here
             close(next((len(open_) - k for k, e in enumerate(open_) if e.skipped), 0), found.start())
+        if tag in _ENDS:
+            inner = list(takewhile(lambda e: e.tag not in _LISTS, reversed(open_)))
+            close(max((k for k, e in enumerate(inner, 1) if e.tag in _ENDS[tag]), default=0), found.start())
         if tag in _BLOCKS and open_[-1].tag == "p":
             close(1, found.start())
         if tag in _BLOCKS:
@@ -100,8 +117,11 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             continue
         parent = open_[-1]
         article = parent.article or tag in _ARTICLE
-        open_.append(_Element(tag, found.start(), len(blocks),
-                              parent.skipped or _is_boilerplate(tag, found["attributes"], parent.article), article))
+        skipped = parent.skipped or _is_boilerplate(tag, parent.article)
+        open_.append(_Element(tag, found.start(), len(blocks), skipped, article, _has_boilerplate_name(tag, found["attributes"]), weight))
+        if not skipped:
+            paragraphs += tag == "p"
+            weight += _HEADLINE if tag == "h1" or tag in _ARTICLE else tag == "p"
         if tag in _ARTICLE:
             for e in open_:  # what holds an article is no template
                 e.article = True
@@ -110,6 +130,9 @@ def read_page(html: str) -> tuple[list[str], list[tuple[int, int, int]]]:
             at = end.start() if end else len(html)
     close(len(open_) - 1, len(html))
     end_block()
+    for held, first, end in named:
+        if held < _HEADLINE <= weight or 2 * held <= paragraphs or held < 2:
+            blocks[first:end] = [""] * (end - first)
     return blocks, subtrees
 
 
@@ -120,15 +143,20 @@ def _subtree_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                               ["host", "page_key", "subtrees"])
 
 
-def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
-    """``(host, template)``: hashes of the subtrees on at least ``share`` and ``least`` of a host's different pages."""
+def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES[0],
+                   enough: int = TEMPLATE_PAGES[1]) -> DataFrame:
+    """``(host, page_key, template)``: for each page, the hashes of its subtrees that belong to its host's template.
+
+    A subtree does if it is on ``enough`` different pages of the host, or on ``share`` of them and at least on ``least``.
+    """
     hashed = pages.mapInArrow(_subtree_hashes, "host string, page_key bigint, subtrees array<bigint>")
     hashed = materialize(hashed.groupBy("host", "page_key").agg(F.first("subtrees").alias("subtrees")), "page_subtrees")
-    sizes = hashed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = hashed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host",
-        "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    return (counts.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    each = hashed.select("host", "page_key", F.explode("subtrees").alias("subtree"))
+    sizes = materialize(hashed.groupBy("host").agg(F.count(F.lit(1)).alias("pages")), "host_sizes")
+    counts = each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    template = materialize(counts.join(sizes, "host").where((F.col("n") >= enough) | (F.col("n") >= share * F.col("pages")))
+                           .select("host", "subtree"), "template_subtrees")
+    return each.join(template, ["host", "subtree"]).groupBy("host", "page_key").agg(F.collect_list("subtree").alias("template"))
 
 
 def main_text(html: str | None, template: set[int]) -> str:
@@ -154,8 +182,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html",
                         F.lower(F.try_parse_url(F.col("url"), F.lit("HOST"))).alias("host"))
-    known = rows.where("host is not null and html is not null").select("host", F.xxhash64("html").alias("page_key"),
-        "html")
+    rows = rows.withColumn("page_key", F.xxhash64("html"))
+    known = rows.where("host is not null and html is not null").select("host", "page_key", "html")
     templates = materialize(site_templates(known), "site_templates")
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return rows.join(templates, ["host", "page_key"], "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, "page_id bigint, url string, text string")

@@ -87,7 +87,7 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names and units."""
     return find_leaks(read_table(spark, data_dir, "documents"),
-                      read_table(spark, data_dir, "benchmark")).drop("text_key")
+                      read_table(spark, data_dir, "benchmark")).where("certain").drop("text_key", "certain")
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:

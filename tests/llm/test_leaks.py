@@ -57,3 +57,35 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
     assert find_leaks(docs, items).count() == 1
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_short_items_that_are_ordinary_phrases_prove_nothing(spark):
+    rng = random.Random(8)
+    docs = [(i, filler(rng, 20) + (" in the middle of it " if i % 2 else " ") + filler(rng, 5)) for i in range(100)]
+    docs += [(200, "True love and war"), (201, "Say: what did Zeno prove?")]
+    items = [(1, "True"), (2, "In the middle of it"), (3, "What did Zeno prove?"), (None, "love and"), (5, ITEM)]
+    leaks = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in leaks if r.certain] == [(201, 3)]
+    assert sorted((str(r.item_id), r.doc_id) for r in leaks if not r.certain) == sorted(
+        [("1", 200), ("None", 200), *[("2", i) for i in range(1, 100, 2)]])
+
+
+def test_word_for_word_copies_against_a_plain_search(spark):
+    """A phrase that many items and documents share, and copied stretches of every length."""
+    rng = random.Random(9)
+    shared = filler(rng, 8)
+    items = {i: (shared.split() if i % 2 else []) + filler(rng, rng.randint(12, 25)).split() for i in range(30)}
+    docs = {}
+    for d in range(240):
+        words = items[rng.randrange(30)]
+        start = rng.randrange(len(words))
+        docs[d] = filler(rng, 9).split() + words[start:start + rng.randint(5, 30)] + filler(rng, 9).split() + (shared.split() if d % 3 else [])
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{name} bigint, text string")
+    windows = lambda w: [tuple(w[k:k + 8]) for k in range(len(w) - 7)]
+    wanted = set()
+    for d, text in docs.items():
+        held = set(windows(text))
+        wanted |= {(d, i) for i, w in items.items() if sum(x in held for x in windows(w)) >= 0.3 * len(windows(w))}
+    got = find_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == wanted and len(wanted) > 50

@@ -34,3 +34,34 @@ def test_site_template_is_what_recurs_on_different_pages(spark):
     assert {out[10 + i] for i in range(20)} == {"Copied story"}
     assert out[40] == "Our shop | call us Alone Imprint" and out[41] == "Our shop | call us x Imprint" and out[42] == out[43] == ""
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_names_alone_delete_no_article_text():
+    page = '<main><section id="related-work"><h2 id="search">Search</h2><p>One</p></section><p>Two</p></main>'
+    assert main_text(page, set()) == "Search One Two"
+    assert main_text('<main><div class="content header-fixed"><h1>Title</h1><p>Text</p></div></main>', set()) == "Title Text"
+    assert main_text('<div class="header"><h1>Title</h1><p>Text</p></div><p>More</p>', set()) == "Title Text More"
+    assert main_text('<div id="widget"><p>A</p><p>B</p><p>C</p></div><p>D</p>', set()) == "A B C D"
+    assert main_text('<h1>T</h1><p>A</p><div class="comments"><p>1</p><p>2</p><p>3</p></div>', set()) == "T A"
+    assert main_text('<p>A</p><div class="Ad wide"><p>Buy</p></div><ul role=navigation><li>Home</ul><p>B</p><p id=notice>We use cookies</p>',
+                     set()) == "A B"
+
+
+def test_pages_of_several_kinds_of_site(spark):
+    """Pages are put together from parts, so their main text is known. A fifth of a large host's pages share a notice."""
+    kinds = {
+        "blog.example": ('<div class="menu">Home</div><div><h1>{h}</h1>{body}</div><div class="comments"><p>First!</p></div>', 60),
+        "docs.example": ('<nav>Docs</nav><main><section id="header-files"><h2 id="toolbar">{h}</h2>{body}</section></main><footer>v1</footer>', 30),
+        "news.example": ('<div><i>News of the day</i></div><div class="wrap"><h1>{h}</h1>{extra}{body}</div><aside>Weather</aside>', 200),
+        "old.example": ("<table><tr><td>Frames forever<td><b>{h}</b>{body}</table>", 12),
+    }
+    rows, wanted = [], {}
+    for host, (page, n) in kinds.items():
+        for i in range(n):
+            body = [f"Paragraph {k} of {host} {i}." for k in range(2 + i % 4)]
+            notice = "<div>Our readers pay for this.</div>" if i % 5 == 0 else ""
+            html = page.format(h=f"Story {i}", body="".join(f"<p>{b}</p>" for b in body), extra=notice)
+            wanted[len(rows)] = " ".join([f"Story {i}", *body])
+            rows.append((len(rows), f"https://{host}/{i}", html))
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(5)
+    assert {r.page_id: r.text for r in extract_text(df).collect()} == wanted
