@@ -11,12 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
+SLICE_BYTES = 4 << 20
 _LONGEST_PERIOD = 1 << 16  # powers repeat after so many bytes of one word
 
 
@@ -31,6 +33,21 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _POWERS = np.concatenate([np.ones(1, np.uint64), np.full(_LONGEST_PERIOD - 1, _BASE, np.uint64)]).cumprod()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, one row at least.
+
+    Spark cuts batches by rows, and texts may be long. What a task makes of a small batch is small too, and when
+    the rows are through, unused memory goes back to the machine rather than staying with the worker.
+    """
+    for rows in batches:
+        sizes = pc.fill_null(pc.binary_length(rows[column]), 0).to_numpy()
+        bounds = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=-1, append=-1))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield rows.slice(start, end - start)
+        del rows
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text, without copying; a null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")

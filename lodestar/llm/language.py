@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from lodestar.llm.hashing import small_batches
+
 UNKNOWN = "und"
 SAMPLE_TEXTS = 64  # labelled texts a language
 SAMPLE_CHARS = 500  # characters of each
@@ -192,7 +194,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in small_batches(batches):
             names, scores = shared.value.identify(rows["text"].to_pylist())
             yield pa.record_batch([*rows.columns, pa.array(names, pa.string()), pa.array(scores)],
                                   [*rows.schema.names, "lang_pred", "lang_score"])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.hashing import text_bytes, window_hashes, word_hashes, word_spans
+from lodestar.llm.hashing import small_batches, text_bytes, window_hashes, word_hashes, word_spans
 from lodestar.operators.joins import materialize
 
 WINDOW_WORDS = 8
@@ -111,7 +111,7 @@ def _windows(size: int, least: int, ids: list[str], lengths: list[int] | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if bits is None else bits.value
-        for rows in batches:
+        for rows in small_batches(batches):
             source, out = [], ([], [], [], [], [])
             for i, (data, lowered) in enumerate(zip(text_bytes(rows["text"]), text_bytes(rows["lowered"]))):
                 for found in of_text(data, lowered, wanted):

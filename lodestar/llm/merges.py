@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from lodestar.llm.hashing import small_batches
+
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "  # what an unknown token is decoded to
-SLICE_BYTES = 4 << 20  # text that is encoded at a time
 _NONE = np.iinfo(np.int32).max
 
 
@@ -248,21 +249,11 @@ def decode_ids(ids: pa.Array, pieces: Pieces) -> pa.Array:
                     pa.string())
 
 
-def _slices(column: pa.Array) -> Iterator[slice]:
-    """Runs of rows of about ``SLICE_BYTES``, one row at least."""
-    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy()
-    part = np.cumsum(sizes) // SLICE_BYTES
-    bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-    yield from (slice(a, b) for a, b in zip(bounds[:-1], bounds[1:]))
-
-
 def _each_text(docs: DataFrame, name: str, kind: str, made: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``doc_id`` and a column that is made from the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for part in _slices(rows["text"]):
-                some = rows.slice(part.start, part.stop - part.start)
-                yield pa.record_batch([some["doc_id"], made(some["text"])], ["doc_id", name])
+        for rows in small_batches(batches):
+            yield pa.record_batch([rows["doc_id"], made(rows["text"])], ["doc_id", name])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {name} {kind}")

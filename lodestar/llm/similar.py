@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.hashing import lower_ascii, mix, text_bytes, window_hashes, word_hashes, word_spans
+from lodestar.llm.hashing import lower_ascii, mix, small_batches, text_bytes, window_hashes, word_hashes, word_spans
 from lodestar.operators.graph import connected_components
 from lodestar.operators.joins import materialize
 
@@ -138,7 +138,7 @@ def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def _describe(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in small_batches(batches):
             n, set_key, keys = [], [], []
             for data in text_bytes(rows["text"]):
                 shingles = shingle_set(data, size)

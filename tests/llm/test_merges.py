@@ -31,8 +31,7 @@ def odd_texts(n: int) -> list[str | None]:
     return [*texts, "", " ", None, "a" * 3000, "=" * 5001, " " * 777, "ab" * 999]
 
 
-def test_encodes_and_decodes_as_the_library_does(spark, pieces, library, monkeypatch):
-    monkeypatch.setattr(merges, "SLICE_BYTES", 2000)
+def test_encodes_and_decodes_as_the_library_does(spark, pieces, library):
     texts = odd_texts(2000)
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id bigint, text string, ids int")
     got = {r.doc_id: r for r in merges.decode_documents(merges.encode_documents(docs, pieces), pieces).collect()}
