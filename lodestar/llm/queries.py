@@ -21,10 +21,11 @@ from lodestar.llm.packing import pack_documents
 from lodestar.llm.pages import extract_text
 from lodestar.llm.repeats import remove_repeats
 from lodestar.llm.secrets import BASE_RULES, find_secrets, span_list
-from lodestar.llm.sharding import list_slots, plan_blocks
+from lodestar.llm.sharding import list_slots, plan_blocks, rewrite_shards
 from lodestar.llm.similar import link_similar
 from lodestar.llm.token_counts import count_tokens, load_vocabulary
 from lodestar.operators.joins import materialize
+from lodestar.session import work_dir
 from lodestar.sources.tables import read_table
 
 SHARDS = 8
@@ -52,12 +53,16 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents lie in shards by source, which are as uneven as the sources; moves the fewest bytes to even them out."""
+    """Documents lie in shards by source, which are as uneven as the sources; moves the fewest bytes to even them out.
+
+    The shards that change are written anew, and the places are read from the files.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.pmod(
         F.crc32(F.coalesce(F.col("source"), F.lit("")).cast("binary")), F.lit(SHARDS)).cast("int").alias("old_shard"))
-    return list_slots(docs, plan_blocks(docs, SHARDS)).select(
+    plan = plan_blocks(docs, SHARDS)
+    return list_slots(rewrite_shards(docs, plan, work_dir(spark, "shards")), plan).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                                                              F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
