@@ -4,7 +4,9 @@ A vector's neighbours are likely neighbours of its neighbours. Starting from gro
 hyperplanes cut out, each round joins the graph with itself: the vectors around each vector meet,
 are compared with each other, and report those nearer than the neighbours they have. A search then
 walks the graph: from its own vertex it follows the edges, in both directions, of the best vectors
-seen, until they are all followed. The more even the spread of the vectors, the wider it has to look.
+seen, until they are all followed. The more even the spread of the vectors, and the more of them there
+are, the wider it has to look; so a fixed number of queries is compared with all vectors, and searches
+widen until they find what these comparisons find.
 
 Equal vectors are one vertex. Groups that grow too large for a task are dealt into several.
 """
@@ -22,12 +24,14 @@ from lodestar.operators.joins import materialize
 
 FOUND = 10
 DEGREE = 20
-ROUNDS = 2
+FEW = 0.15  # of the graph's edges; the rounds end when fewer are new
 STARTS = 8  # sets of hyperplanes for the first graph
 GROUP = 2048  # vectors compared with each other at the start
 AROUND = 64  # vectors that meet around one vertex; more are dealt into several meetings
 VERTICES = 1024  # whose surroundings one task compares at a time
-BEAM = 224  # best vectors that a search keeps
+BEAM = 224  # best vectors that a search keeps at first
+CHECKED = 100  # queries compared with all vectors, at most
+RECALL = 0.95  # of the nearest vectors of the checked queries; searches widen until it is reached
 
 _EDGES = "a bigint, b bigint, distance double"
 
@@ -111,29 +115,33 @@ def _descend(graph: DataFrame, points: DataFrame, total: int) -> DataFrame:
     return materialize(_best(graph.union(found)), "neighbour_graph")
 
 
-def build_graph(points: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(points: DataFrame) -> DataFrame:
     """``(a, b, distance)``: near neighbours ``b`` of every ``a`` of ``points`` (``id``, ``vector``)."""
     first = points.first()
     if first is None:
         return points.sparkSession.createDataFrame([], _EDGES)
     total = points.count()
     graph = materialize(_best(_first_graph(points, len(first.vector))), "neighbour_graph")
-    for _ in range(rounds):
-        graph = _descend(graph, points, total)
-    return graph
+    while True:
+        before, graph = graph, _descend(graph, points, total)
+        if graph.join(before, ["a", "b"], "left_anti").count() <= FEW * graph.count():
+            return graph
 
 
 def _distance(a: str, b: str) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
 
 
-def search_graph(queries: DataFrame, graph: DataFrame, points: DataFrame) -> DataFrame:
-    """``(query, id, distance)``: the best ``BEAM`` vertices found for each of ``queries`` (``query``, ``start``, ``target``)."""
-    edges = graph.select(F.col("a").alias("id"), F.col("b").alias("next"))
-    edges = materialize(edges.union(edges.select("next", "id")).distinct(), "search_edges")
+def search_graph(queries: DataFrame, edges: DataFrame, points: DataFrame, beam: int,
+                 best: DataFrame | None = None) -> DataFrame:
+    """``(query, id, distance)``: the best ``beam`` vertices found for each of ``queries`` (``query``, ``start``, ``target``).
+
+    ``edges`` lead from ``id`` to ``next``. ``best`` is the result of a narrower search to go on from.
+    """
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
-    best = materialize(queries.select("query", F.col("start").alias("id"), F.lit(0.0).alias("distance"),
-                                      F.lit(False).alias("followed")), "search_front")
+    if best is None:
+        best = queries.select("query", F.col("start").alias("id"), F.lit(0.0).alias("distance"))
+    best = materialize(best.select("query", "id", "distance", F.lit(False).alias("followed")), "search_front")
     while True:
         seen = best.select("query", "id")
         new = (best.where("not followed").join(edges, "id").select("query", F.col("next").alias("id")).distinct()
@@ -141,11 +149,54 @@ def search_graph(queries: DataFrame, graph: DataFrame, points: DataFrame) -> Dat
                .join(points, "id").join(queries.select("query", "target"), "query")
                .select("query", "id", _distance("vector", "target").alias("distance"), F.lit(False).alias("followed")))
         best = materialize(best.withColumn("followed", F.lit(True)).union(new).withColumn("rank", rank)
-                           .where(F.col("rank") <= BEAM).drop("rank"), "search_front")
+                           .where(F.col("rank") <= beam).drop("rank"), "search_front")
         if not best.where("not followed").limit(1).count():
             return best
 
 
+def _reaches(queries: DataFrame, points: DataFrame, found: int) -> DataFrame:
+    """How far the ``found`` nearest vertices of up to ``CHECKED`` queries are: ``query``, ``start``, ``reach`` and their number ``n``."""
+    checked = queries.orderBy(F.xxhash64("query"), "query").limit(CHECKED).collect()
+    names, starts = np.array([q.query for q in checked], np.int64), np.array([q.start for q in checked], np.int64)
+    targets = np.array([q.target for q in checked])
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full((len(names), found), np.inf)
+        for rows in batches:
+            x = _matrix(pa.chunked_array([rows["vector"]]))
+            d = (targets * targets).sum(axis=1)[:, None] + (x * x).sum(axis=1) - 2 * (targets @ x.T)
+            d[starts[:, None] == rows["id"].to_numpy()] = np.inf
+            least = np.partition(np.concatenate([least, d], axis=1), found - 1, axis=1)[:, :found]
+        yield pa.record_batch([np.repeat(names, found), np.repeat(starts, found),
+                               np.sqrt(np.maximum(least, 0)).ravel()], ["query", "start", "distance"])
+
+    if not checked:
+        return queries.selectExpr("query", "start", "0.0D as reach", "0L as n")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance"))
+    rows = points.mapInArrow(nearest, "query bigint, start bigint, distance double").where(F.col("distance") < float("inf"))
+    return (rows.withColumn("rank", rank).where(F.col("rank") <= found).groupBy("query", "start")
+            .agg(F.max("distance").alias("reach"), F.count(F.lit(1)).alias("n")))
+
+
+def search_until_found(queries: DataFrame, graph: DataFrame, points: DataFrame, found: int = FOUND) -> DataFrame:
+    """As :func:`search_graph`, as wide as it takes to find ``RECALL`` of the ``found`` nearest vertices.
+
+    It also ends when looking twice as wide finds no more of them.
+    """
+    edges = graph.select(F.col("a").alias("id"), F.col("b").alias("next"))
+    edges = materialize(edges.union(edges.select("next", "id")).distinct(), "search_edges")
+    reaches = materialize(_reaches(queries, points, found), "search_reaches")
+    wanted = reaches.agg(F.sum("n")).first()[0] or 0
+    within = (F.col("id") != F.col("start")) & (F.col("distance") <= F.col("reach") + 1e-6)  # rounding
+    best, beam, hits = None, BEAM, -1
+    while True:
+        best = search_graph(queries, edges, points, beam, best)
+        before, hits = hits, best.join(reaches, "query").where(within).count()
+        if hits >= RECALL * wanted or hits <= before:
+            return best
+        beam *= 2
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, found: int = FOUND) -> DataFrame:
     """The nearest other vectors of each vector that ``is_query`` selects, by Euclidean distance.
 
@@ -163,7 +214,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, found: int = FOUND)
     queries = materialize(rows.where("is_query")
                           .select(F.col("vec_id").alias("query"), F.col("id").alias("start"),
                                   F.col("vector").alias("target")), "vector_queries")
-    best = search_graph(queries, build_graph(points), points)
+    best = search_until_found(queries, build_graph(points), points, found)
 
     # Of equal vectors, only the smallest ids can be among the nearest.
     members = rows.where(F.col("place") <= found + 1).select("id", "vec_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from lodestar.llm import neighbours
 from lodestar.llm.neighbours import nearest_neighbours
 
 
@@ -43,3 +44,13 @@ def test_odd_vectors_and_equal_ones(spark):
     assert out == [(q, k, k, d) for q, d in ((100, 1.0), (200, 0.0)) for k in range(1, 11)]
     assert nearest_neighbours(docs.limit(0), F.lit(True)).count() == 0
     assert nearest_neighbours(docs.where("vec_id = 100"), F.lit(True)).count() == 0
+
+
+def test_a_narrow_search_widens_until_it_finds_enough(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BEAM", 2)
+    x = np.random.default_rng(5).standard_normal((1500, 12))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    out = neighbours.nearest_neighbours(docs, F.col("vec_id") % 100 == 0).collect()
+    hits = sum(len({v for _, v in exact(list(range(1500)), x, query)} & {r.vec_id for r in out if r.query_id == query})
+               for query in range(0, 1500, 100))
+    assert hits >= neighbours.RECALL * 150
