@@ -9,6 +9,7 @@ Volinsky, "Matrix Factorization Techniques for Recommender Systems", 2009).
 Biases are grouped aggregates joined back on the film or user id; ALS solves
 blocked least-squares problems across the cluster and checkpoints its
 iterations to the session's checkpoint folder. Nothing is gathered in one place.
+ALS takes 32-bit ids only, so users and films with longer ids are numbered for it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from lodestar.operators.joins import materialize
 from lodestar.sources.tables import read_table
 
 
+_UNSEEN = -2**31  # stands for films and users without a known rating
+
+
 @dataclass
 class RatingModel:
     mean: float
@@ -31,6 +35,19 @@ class RatingModel:
     factors: ALSModel
 
 
+def _with_short_ids(biases: DataFrame, column: str, short: str, parts: int = 1024) -> DataFrame:
+    """Adds an int id to each film or user: its own id where all of them fit, else numbers from 0 without gaps."""
+    least, most = biases.agg(F.min(column), F.max(column)).first()
+    if least is None or _UNSEEN < least and most < 2**31:
+        return biases.withColumn(short, F.col(column).cast("int"))
+    dealt = biases.withColumn("_part", F.pmod(F.xxhash64(column), F.lit(parts)))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row a part
+    first = dealt.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
+    numbered = dealt.withColumn("_place", place).join(F.broadcast(first), "_part")
+    return materialize(numbered.select(*biases.columns, (F.col("_first") + F.col("_place")).cast("int").alias(short)), "short_ids")
+
+
 def fit_rating_model(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.5,
                      item_prior: float = 25.0, user_prior: float = 10.0, seed: int = 42) -> RatingModel:
     """Fits biases and latent factors on ``(user_id, item_id, rating)`` rows."""
@@ -40,14 +57,16 @@ def fit_rating_model(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg:
     item_bias = materialize(r.groupBy("item_id").agg(
         (F.sum(F.col("rating") - F.lit(mean)) / (F.lit(item_prior) + F.count(F.lit(1)))).alias("b_item")),
                             "item_biases")
+    item_bias = _with_short_ids(item_bias, "item_id", "short_item")
     with_item = r.join(item_bias, "item_id")
     user_bias = materialize(with_item.groupBy("user_id").agg(
         (F.sum(F.col("rating") - F.lit(mean) - F.col("b_item")) / (F.lit(user_prior) + F.count(F.lit(1))))
         .alias("b_user")), "user_biases")
+    user_bias = _with_short_ids(user_bias, "user_id", "short_user")
     residual = (with_item.join(user_bias, "user_id")
-                .select("user_id", "item_id",
+                .select("short_user", "short_item",
                         (F.col("rating") - F.lit(mean) - F.col("b_item") - F.col("b_user")).alias("residual")))
-    als = ALS(userCol="user_id", itemCol="item_id", ratingCol="residual", rank=rank, maxIter=max_iter,
+    als = ALS(userCol="short_user", itemCol="short_item", ratingCol="residual", rank=rank, maxIter=max_iter,
               regParam=reg, seed=seed, coldStartStrategy="nan", checkpointInterval=5)
     return RatingModel(mean, item_bias, user_bias, als.fit(residual))
 
@@ -58,13 +77,13 @@ def predict_ratings(model: RatingModel, pairs: DataFrame, low: float = 1.0, high
     Films or users unseen in training contribute no bias and no factor term, so
     every pair keeps its row.
     """
-    scored = (model.factors.transform(pairs.join(model.item_bias, "item_id", "left")
-                                      .join(model.user_bias, "user_id", "left")))
+    known = pairs.join(model.item_bias, "item_id", "left").join(model.user_bias, "user_id", "left")
+    scored = model.factors.transform(known.fillna(_UNSEEN, ["short_item", "short_user"]))
     factor = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
     raw = (F.lit(model.mean) + F.coalesce("b_item", F.lit(0.0)) + F.coalesce("b_user", F.lit(0.0))
            + F.coalesce(factor, F.lit(0.0)))
     return (scored.withColumn("prediction", F.least(F.greatest(raw, F.lit(low)), F.lit(high)).cast("double"))
-            .drop("b_item", "b_user"))
+            .drop("b_item", "b_user", "short_item", "short_user"))
 
 
 def rating_prediction(ratings: DataFrame, test_fraction: float = 0.2, seed: int = 42, **params) -> DataFrame:
@@ -161,8 +180,7 @@ def rating_forecast(ratings: DataFrame, test_from: int = 962409600, rank: int =
     """
     model = fit_rating_model(ratings.where(F.col("rated_at") < test_from), rank=rank, reg=reg, max_iter=max_iter)
     later = ratings.where(F.col("rated_at") >= test_from).select("user_id", "item_id", "rated_at", "rating")
-    whole = [F.col(c).cast("bigint").alias(c) for c in ("user_id", "item_id")]  # the factors' ids are shorter
-    return predict_ratings(model, later).select(*whole, "rated_at", "rating", F.col("prediction").alias("predicted_rating"))
+    return predict_ratings(model, later).select("user_id", "item_id", "rated_at", "rating", F.col("prediction").alias("predicted_rating"))
 
 
 def run_rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,17 @@ def test_rating_model_learns_planted_taste(spark):
     assert preds.where("prediction < 1 or prediction > 5 or prediction is null").count() == 0
 
 
+def test_rating_models_take_ids_of_64_bits(spark):
+    # Made-up ratings: users like the films whose number is even or odd as theirs is.
+    far = 1 << 40
+    rows = [(u + far * (u % 3), i - far * (i % 2), 5 if (u + i) % 2 else 1, 100 if (u * 7 + i) % 5 else 200)
+            for u in range(40) for i in range(30)] + [(far * 9, 3, 4, 200), (5, far * 9, 4, 200)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating bigint, rated_at bigint")
+    out = recommend.rating_forecast(df, test_from=200).collect()
+    assert sorted((r.user_id, r.item_id, r.rating) for r in out) == sorted(r[:3] for r in rows if r[3] == 200)
+    assert sum((r.predicted_rating - r.rating) ** 2 for r in out) / len(out) < 1
+
+
 def test_rating_model_on_ratings_table(spark, sf01_dir):
     # The ratings table carries no taste signal, so the model may not beat the
     # mean by much; it must predict every held-out row and stay close to it.
