@@ -109,6 +109,7 @@ def test_rating_models_take_ids_of_64_bits(spark):
     out = recommend.rating_forecast(df, test_from=200).collect()
     assert sorted((r.user_id, r.item_id, r.rating) for r in out) == sorted(r[:3] for r in rows if r[3] == 200)
     assert sum((r.predicted_rating - r.rating) ** 2 for r in out) / len(out) < 1
+    assert recommend.rmse(recommend.rating_prediction(df)) < 1
 
 
 def test_rating_model_on_ratings_table(spark, sf01_dir):
