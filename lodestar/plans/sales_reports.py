@@ -19,6 +19,7 @@ from lodestar.plans.sales import MONEY_SUM, _zero_money, unrefunded
 from lodestar.sources.tables import read_table
 
 SALE_COLUMNS = ["transaction_id", "customer_id", "product_id", "ts", "total_amount", "total_quantity"]
+CUBE_ROWS = 1 << 19  # sale rows that one task adds up for the sales cube
 
 
 def enrich_purchases(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -313,19 +314,26 @@ def daily_refunds(refund_lines: DataFrame) -> DataFrame:
 
 
 def sales_cube(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales by month and product type with all subtotals, from one read.
+    """Sales by month and product type with all subtotals.
 
     ``level`` tells a subtotal from products without a type: ``month_type``, ``month``, ``type`` or ``all``. Sales are added up
-    by customer first, so that the four levels count customers over these totals rather than over all rows.
+    by customer first. All totals of a customer then lie in one task, which adds them up for each level, so that customers
+    are counted without another shuffle. A task gets about ``CUBE_ROWS`` rows, however many there are.
     """
-    types = products.select("product_id", "product_type")
-    base = (purchases.join(types, "product_id").groupBy(month_of("ts").alias("month"), "product_type", "customer_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
-    levels = F.create_map(*[F.lit(x) for pair in enumerate(["month_type", "month", "type", "all"]) for x in pair])
-    return base.groupingSets([["month", "product_type"], ["month"], ["product_type"], []], "month", "product_type").agg(
-        levels[F.grouping_id().cast("int")].alias("level"), F.sum("n").alias("n_rows"),
-        F.sum("amount").cast(MONEY_SUM).alias("total_amount"), F.count_distinct("customer_id").alias("n_customers")).where(
-        "n_rows > 0").select("level", "month", "product_type", "n_rows", "total_amount", "n_customers")
+    tasks = purchases.count() // CUBE_ROWS + 1
+    keys = ["month", "product_type", "customer_id"]
+    sales = purchases.join(products.select("product_id", "product_type"), "product_id").select(
+        month_of("ts").alias("month"), "product_type", "customer_id", "total_amount")
+    by_customer = (sales.repartition(tasks, *keys).groupBy(*keys)
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")).repartition(tasks, "customer_id"))
+    levels = F.explode(F.array(*map(F.lit, ["month_type", "month", "type", "all"])))
+    per_level = by_customer.withColumn("level", levels).select(
+        "level", F.when(F.col("level").isin("month_type", "month"), F.col("month")).alias("month"),
+        F.when(F.col("level").isin("month_type", "type"), F.col("product_type")).alias("product_type"), "customer_id", "n", "amount")
+    groups = ["level", "month", "product_type"]
+    return (per_level.groupBy(*groups, "customer_id").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+            .groupBy(*groups).agg(F.sum("n").alias("n_rows"), F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
+                                  F.count("customer_id").alias("n_customers")))
 
 
 SALES_CUBE_SQL = """

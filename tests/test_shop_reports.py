@@ -21,6 +21,17 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+@pytest.mark.parametrize("rows", [1000, 10_000])
+def test_sales_cube_bounds_the_rows_of_a_task(spark, data_root, monkeypatch, rows):
+    monkeypatch.setattr(sales_reports, "CUBE_ROWS", rows)
+    data_dir = os.path.join(data_root, "odd")
+    out = sales_reports.run_sales_cube(spark, data_dir)
+    tasks = duck(data_dir).execute("SELECT count(*) FROM purchases").fetchone()[0] // rows + 1
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id" in plan and plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert_same_rows(out, data_dir, sales_reports.SALES_CUBE_SQL)
+
+
 def test_ledger_keeps_every_row_once(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     first = shops.run_sales_ledger(spark, data_dir, scratch).collect()
