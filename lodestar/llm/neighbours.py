@@ -5,8 +5,9 @@ hyperplanes cut out, each round joins the graph with itself: the vectors around
 are compared with each other, and report those nearer than the neighbours they have. A search then
 walks the graph: from its own vertex it follows the edges, in both directions, of the best vectors
 seen, until they are all followed. The more even the spread of the vectors, and the more of them there
-are, the wider it has to look; so a fixed number of queries is compared with all vectors, and searches
-widen until they find what these comparisons find.
+are, the more it misses; so a fixed number of queries is compared with all vectors. If the searches find too
+little of what these comparisons find, every query is compared with the vectors that may be nearer than
+those it found, block by block.
 
 Equal vectors are one vertex. Groups that grow too large for a task are dealt into several.
 """
@@ -29,9 +30,10 @@ STARTS = 8  # sets of hyperplanes for the first graph
 GROUP = 2048  # vectors compared with each other at the start
 AROUND = 64  # vectors that meet around one vertex; more are dealt into several meetings
 VERTICES = 1024  # whose surroundings one task compares at a time
-BEAM = 224  # best vectors that a search keeps at first
+BEAM = 224  # best vectors that a search keeps
 CHECKED = 100  # queries compared with all vectors, at most
-RECALL = 0.95  # of the nearest vectors of the checked queries; searches widen until it is reached
+RECALL = 0.95  # of the nearest vectors of the checked queries; if searches find less, blocks are compared
+BLOCK = 16384  # queries, and vectors, that one task compares with each other
 
 _EDGES = "a bigint, b bigint, distance double"
 
@@ -132,16 +134,14 @@ def _distance(a: str, b: str) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
 
 
-def search_graph(queries: DataFrame, edges: DataFrame, points: DataFrame, beam: int,
-                 best: DataFrame | None = None) -> DataFrame:
+def search_graph(queries: DataFrame, edges: DataFrame, points: DataFrame, beam: int) -> DataFrame:
     """``(query, id, distance)``: the best ``beam`` vertices found for each of ``queries`` (``query``, ``start``, ``target``).
 
-    ``edges`` lead from ``id`` to ``next``. ``best`` is the result of a narrower search to go on from.
+    ``edges`` lead from ``id`` to ``next``.
     """
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
-    if best is None:
-        best = queries.select("query", F.col("start").alias("id"), F.lit(0.0).alias("distance"))
-    best = materialize(best.select("query", "id", "distance", F.lit(False).alias("followed")), "search_front")
+    best = materialize(queries.select("query", F.col("start").alias("id"), F.lit(0.0).alias("distance"),
+                                      F.lit(False).alias("followed")), "search_front")
     while True:
         seen = best.select("query", "id")
         new = (best.where("not followed").join(edges, "id").select("query", F.col("next").alias("id")).distinct()
@@ -178,23 +178,60 @@ def _reaches(queries: DataFrame, points: DataFrame, found: int) -> DataFrame:
             .agg(F.max("distance").alias("reach"), F.count(F.lit(1)).alias("n")))
 
 
-def search_until_found(queries: DataFrame, graph: DataFrame, points: DataFrame, found: int = FOUND) -> DataFrame:
-    """As :func:`search_graph`, as wide as it takes to find ``RECALL`` of the ``found`` nearest vertices.
-
-    It also ends when looking twice as wide finds no more of them.
+def _compare(queries: pa.Table, points: pa.Table, found: int) -> pa.Table:
+    """The ``found`` nearest of ``points`` to each query, if no farther than its ``reach``; ties go to the smaller id."""
+    parts = [pa.table({"query": np.empty(0, np.int64), "id": np.empty(0, np.int64), "distance": np.empty(0)})]
+    if len(queries) and len(points):
+        x, ids = _matrix(points["vector"]), points["id"].to_numpy()
+        squares = (x * x).sum(axis=1)
+        for s in range(0, len(queries), 256):
+            some = queries.slice(s, 256)
+            names, targets, reach = some["query"].to_numpy(), _matrix(some["target"]), some["reach"].to_numpy()
+            own = (targets * targets).sum(axis=1)
+            d = own[:, None] + squares - 2 * (targets @ x.T)
+            d[some["start"].to_numpy()[:, None] == ids] = np.inf
+            k = min(found, len(ids))
+            limit = np.minimum(np.partition(d, k - 1, axis=1)[:, k - 1], reach * reach)
+            q, p = np.nonzero((d <= (limit + 1e-12 * (own + squares.max()))[:, None]) & (d < np.inf))  # rounding
+            distance = np.sqrt(np.cumsum((x[p] - targets[q]) ** 2, axis=1)[:, -1])  # adds up in the order of _distance
+            order = np.lexsort((ids[p], distance, q))
+            q, p, distance = q[order], p[order], distance[order]
+            first = np.arange(len(q)) - np.searchsorted(q, q) < found
+            parts.append(pa.table({"query": names[q[first]], "id": ids[p[first]], "distance": distance[first]}))
+    return pa.concat_tables(parts)
+
+
+def compare_blocks(queries: DataFrame, best: DataFrame, points: DataFrame, found: int) -> DataFrame:
+    """Adds to ``best``, the result of a search, all vertices that belong to the ``found`` nearest of each query.
+
+    Queries and points are dealt into blocks, and each block of queries meets each block of points in a task of its own.
+    What the search found bounds what a task returns.
     """
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
+    others = best.join(queries.select("query", "start"), "query").where("id <> start").withColumn("rank", rank)
+    reach = others.where(F.col("rank") == found).select("query", F.col("distance").alias("reach"))
+    queries = queries.join(reach, "query", "left").fillna(float("inf"), ["reach"])
+    rows, columns = (max(1, -(-df.count() // BLOCK)) for df in (queries, points))
+    block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    queries = queries.withColumn("row", block("query", rows)).withColumn("column", every(columns))
+    points = points.withColumn("column", block("id", columns)).withColumn("row", every(rows))
+    nearer = (queries.groupBy("row", "column").cogroup(points.groupBy("row", "column"))
+              .applyInArrow(lambda q, p: _compare(q, p, found), "query bigint, id bigint, distance double"))
+    return best.select("query", "id", "distance").union(nearer).groupBy("query", "id").agg(F.min("distance").alias("distance"))
+
+
+def search_until_found(queries: DataFrame, graph: DataFrame, points: DataFrame, found: int = FOUND) -> DataFrame:
+    """As :func:`search_graph`, followed by :func:`compare_blocks` unless it finds ``RECALL`` of the ``found`` nearest vertices."""
     edges = graph.select(F.col("a").alias("id"), F.col("b").alias("next"))
     edges = materialize(edges.union(edges.select("next", "id")).distinct(), "search_edges")
     reaches = materialize(_reaches(queries, points, found), "search_reaches")
     wanted = reaches.agg(F.sum("n")).first()[0] or 0
     within = (F.col("id") != F.col("start")) & (F.col("distance") <= F.col("reach") + 1e-6)  # rounding
-    best, beam, hits = None, BEAM, -1
-    while True:
-        best = search_graph(queries, edges, points, beam, best)
-        before, hits = hits, best.join(reaches, "query").where(within).count()
-        if hits >= RECALL * wanted or hits <= before:
-            return best
-        beam *= 2
+    best = search_graph(queries, edges, points, BEAM)
+    if best.join(reaches, "query").where(within).count() >= RECALL * wanted:
+        return best
+    return compare_blocks(queries, best, points, found)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, found: int = FOUND) -> DataFrame:

@@ -54,3 +54,14 @@ def test_a_narrow_search_widens_until_it_finds_enough(spark, monkeypatch):
     hits = sum(len({v for _, v in exact(list(range(1500)), x, query)} & {r.vec_id for r in out if r.query_id == query})
                for query in range(0, 1500, 100))
     assert hits >= neighbours.RECALL * 150
+
+
+def test_what_a_search_misses_is_found_by_comparing_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BEAM", 2)
+    monkeypatch.setattr(neighbours, "BLOCK", 400)
+    x = np.random.default_rng(8).standard_normal((1500, 12))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    out = neighbours.nearest_neighbours(docs, F.col("vec_id") % 3 == 0).collect()
+    for query in range(0, 1500, 3):
+        got = sorted((r.rank, r.vec_id) for r in out if r.query_id == query)
+        assert [v for _, v in got] == [v for _, v in exact(list(range(1500)), x, query)]
