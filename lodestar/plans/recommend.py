@@ -110,23 +110,34 @@ def film_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("score"))
 
 
-def similar_films(ratings: DataFrame, min_users: int = 10) -> DataFrame:
+def similar_films(ratings: DataFrame, min_users: int = 10, groups: int = 16) -> DataFrame:
     """Pairs of films that at least ``min_users`` users have both rated, with the cosine of their scores.
 
-    Films with fewer users cannot be in such a pair and go first. Pairs are summed in the tasks that form them.
+    Films with fewer users cannot be in such a pair and go first. The others are dealt into ``groups``. For every two
+    groups, one task gets what each user rated in them, forms the pairs and sums them up. So each score is sent
+    ``groups + 1`` times, however many films its user rated, and no pair is sent at all.
     """
     scores = materialize(film_scores(ratings), "film_scores")
     known = materialize(scores.groupBy("item_id").count().where(F.col("count") >= min_users).select("item_id"),
                         "known_films")
-    scores = scores.join(known, "item_id", "left_semi")
-    a = scores.select("user_id", F.col("item_id").alias("item_a"), F.col("score").alias("_a"))
-    b = scores.select("user_id", F.col("item_id").alias("item_b"), F.col("score").alias("_b"))
-    sums = (a.join(b, "user_id").where("item_a < item_b").groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("n_users"), F.sum(F.col("_a") * F.col("_b")).alias("_ab"),
-        F.sum(F.col("_a") * F.col("_a")).alias("_aa"), F.sum(F.col("_b") * F.col("_b")).alias("_bb"))
+    group = F.pmod(F.xxhash64("item_id"), F.lit(groups))
+    rated = scores.join(known, "item_id", "left_semi").groupBy("user_id", group.alias("group")).agg(
+        F.collect_list(F.struct("item_id", "score")).alias("films"))
+    rated = materialize(rated.select("user_id", "group", F.col("films.item_id").alias("items"), F.col("films.score").alias("scores")),
+                        "rated_films")  # plain arrays take half the room of structs
+    a, b = (rated.select("user_id", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "items", "scores"))) for side in "ab")
+    met = a.join(b, "user_id").where("group_a < group_b OR group_a = group_b AND size(items_a) > 1").select(
+        (F.col("group_a") * groups + F.col("group_b")).alias("task"), (F.col("group_a") == F.col("group_b")).alias("same"),
+        "items_a", "scores_a", "items_b", "scores_b").repartition("task")
+    films_a, films_b = (F.arrays_zip(F.col(f"items_{side}").alias("item"), F.col(f"scores_{side}").alias("score")) for side in "ab")
+    pairs = (met.select("task", "same", films_a.alias("a"), films_b.alias("b")).withColumn("a", F.explode("a"))
+             .withColumn("b", F.explode("b")).where("NOT same OR a.item < b.item"))
+    sums = (pairs.groupBy("task", F.col("a.item").alias("one"), F.col("b.item").alias("other")).agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum(F.col("a.score") * F.col("b.score")).alias("_ab"),
+        F.sum(F.col("a.score") * F.col("a.score")).alias("_aa"), F.sum(F.col("b.score") * F.col("b.score")).alias("_bb"))
             .where(F.col("n_users") >= min_users))
     root = F.sqrt(F.col("_aa") * F.col("_bb"))
-    return sums.select("item_a", "item_b", "n_users",
+    return sums.select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"), "n_users",
                        F.when(root > 0, F.least(F.col("_ab") / root, F.lit(1.0))).alias("similarity"))
 
 

@@ -61,3 +61,8 @@ def test_unsold_products_sends_each_product_once_per_task(spark, small_dir):
 
 def test_enriched_sales_are_read_once(spark, small_dir):
     assert _plan(sales_reports.run_enrich_purchases(spark, small_dir)).count("transaction_id:bigint,customer_id") == 1
+
+
+def test_film_pairs_are_summed_where_they_form(spark, small_dir):
+    plan = _plan(recommend.run_similar_films(spark, small_dir))
+    assert plan.index("Generate explode") < plan.index("Exchange")  # no pair is sent to another task

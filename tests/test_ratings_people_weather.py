@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.plans import people, ratings, staff, weather
+from lodestar.plans.recommend import similar_films
 from lodestar.sources.text import ingest_titles
 from tests.oracle import assert_same_rows
 
@@ -125,3 +126,23 @@ def test_nest_employees(spark, data_root, folder):
     got = {(r.department.id, r.department.name): [tuple(e) for e in r.employees]
            for r in staff.run_nest_employees(spark, data_dir).collect()}
     assert got == want
+
+
+def test_similar_films_of_few_and_many_groups(spark):
+    rows = [(u, i * 2**33, 1 + (u * i) % 5) for u in range(12) for i in range(1, 9) if (u + i) % 3] + [(1, 2**33, 5), (1, 2**33, 2)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating bigint")
+    given = {}
+    for u, i, r in rows:
+        given.setdefault((u, i), []).append(r)
+    score = {k: sum(v) / len(v) for k, v in given.items()}
+    want = {}
+    for a in sorted({i for _, i in score}):
+        for b in sorted({i for _, i in score if i > a}):
+            both = [(score[u, a], score[u, b]) for u in range(12) if (u, a) in score and (u, b) in score]
+            if len(both) >= 5:
+                want[a, b] = (len(both), sum(x * y for x, y in both) / (sum(x * x for x, _ in both) * sum(y * y for _, y in both)) ** 0.5)
+    assert want
+    for groups in (1, 3):
+        got = [tuple(r) for r in similar_films(ratings, min_users=5, groups=groups).collect()]
+        assert sorted(r[:3] for r in got) == sorted((*k, n) for k, (n, _) in want.items())
+        assert all(abs(s - want[a, b][1]) < 1e-9 for a, b, _, s in got)
