@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lodestar.operators.density import core_numbers
+from lodestar.operators.density import _shaken, core_numbers
 from lodestar.plans import closeness
 from lodestar.plans.graph import load_adjacency
 from tests.oracle import assert_same_rows
@@ -67,4 +67,12 @@ def test_cores_of_made_up_graphs(spark):
         links |= {(part * 50 + rng.randrange(20), part * 50 + int(rng.random() ** 3 * 20)) for _ in range(20 * part)}
     df = spark.createDataFrame([*links, *list(links)[:9]], "a bigint, b bigint")
     assert {r.id: r.core for r in core_numbers(df).collect()} == peel(links)
+    assert {r.id: r.core for r in core_numbers(df, few=0).collect()} == peel(links)
     assert core_numbers(df.limit(0)).count() == 0
+
+
+def test_only_vertices_that_lost_support_are_visited_again(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2), (3, 4), (4, 3)], "a bigint, b bigint")
+    bounds = spark.createDataFrame([(1, 1), (2, 2), (3, 1), (4, 1)], "id bigint, core bigint")
+    fell = spark.createDataFrame([(3, 2, 1)], "id bigint, was bigint, core bigint")
+    assert [r.a for r in _shaken(links, bounds, fell).collect()] == [2]  # vertex 4 needs a bound of 1 only, which 3 still has
