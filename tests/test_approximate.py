@@ -112,6 +112,20 @@ def test_rating_models_take_ids_of_64_bits(spark):
     assert recommend.rmse(recommend.rating_prediction(df)) < 1
 
 
+def test_rating_prediction_keeps_rows_with_ids_of_64_bits(spark, scratch):
+    # Made-up ratings: three groups of users and films, the later two with ids beyond 32 bits. Every 50th row comes twice.
+    far = 10**10
+    rows = [(u + far * c, i + far * c, (u * i + c) % 5 + 1) for c in range(3) for u in range(1, 41) for i in range(1, 31)]
+    path = os.path.join(scratch, "ratings.parquet")
+    spark.createDataFrame(rows + rows[::50], "user_id bigint, item_id bigint, rating bigint").write.parquet(path)
+    df = spark.read.parquet(path)
+    preds = recommend.rating_prediction(df).collect()
+    held_out = df.randomSplit([0.8, 0.2], 42)[1].collect()
+    assert sorted(r[:3] for r in preds) == sorted(tuple(r) for r in held_out)
+    assert max(r.user_id for r in preds) > 2**31
+    assert all(1 <= r.prediction <= 5 for r in preds)
+
+
 def test_rating_model_on_ratings_table(spark, sf01_dir):
     # The ratings table carries no taste signal, so the model may not beat the
     # mean by much; it must predict every held-out row and stay close to it.
