similar_films: send each score to as many tasks as the partitions need

Symptom: similar_films shuffled many times the ratings it reads, because every score was sent 17 times and the lists were joined with themselves first.
Evidence: of 219 MB shuffled for 2 million ratings with 12 shuffle partitions, 166 MB were lists on their way to 136 fixed film groups, far more than there were partitions.
Fix: Films lie on a grid whose lines are the tasks. Any two films share one line, so a score travels once per slope (4 times with 12 partitions) and the self-join is gone. The number of lines follows the shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1525 -> 921 s, shuffle 2.52 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.18 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 6196 -> 4478 s, shuffle 15.22 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.05 GB, longest task 171 -> 133 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 769 -> 731 s, shuffle 1.85 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -15,9 +15,10 @@ ALS takes 32-bit ids only, so users and films with longer ids are numbered for i
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import materialize
@@ -110,35 +111,54 @@ def film_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("score"))
 
 
-def similar_films(ratings: DataFrame, min_users: int = 10, groups: int = 16) -> DataFrame:
+def _prime_up_to(most: int) -> int:
+    return next((p for p in range(most, 1, -1) if all(p % q for q in range(2, p))), 1)
+
+
+def film_groups(partitions: int, scores: int) -> int:
+    """The greatest prime p for which p * (p + 1) tasks fit the shuffle partitions; above 11, each task also gets a million scores."""
+    return _prime_up_to(max(2, min((isqrt(4 * partitions + 1) - 1) // 2, max(11, scores // 1_000_000))))
+
+
+def similar_films(ratings: DataFrame, min_users: int = 10, groups: int | None = None) -> DataFrame:
     """Pairs of films that at least ``min_users`` users have both rated, with the cosine of their scores.
 
-    Films with fewer users cannot be in such a pair and go first. The others are dealt into ``groups``. For every two
-    groups, one task gets what each user rated in them, forms the pairs and sums them up. So each score is sent
-    ``groups + 1`` times, however many films its user rated, and no pair is sent at all.
+    Films with fewer users cannot be in such a pair and go first. The others are dealt over a grid of ``groups`` rows and
+    columns, and every straight line through it, of whatever slope, is a task: it gets what each user rated on the line, forms
+    the pairs and sums them up. Two cells share exactly one line if ``groups`` is a prime, so other numbers are lowered to one.
+    Each score is sent ``groups + 1`` times, once for each slope, however many films its user rated, and no pair is sent at
+    all. By default there are about as many lines as shuffle partitions.
     """
     scores = materialize(film_scores(ratings), "film_scores")
-    known = materialize(scores.groupBy("item_id").count().where(F.col("count") >= min_users).select("item_id"),
-                        "known_films")
-    group = F.pmod(F.xxhash64("item_id"), F.lit(groups))
-    rated = scores.join(known, "item_id", "left_semi").groupBy("user_id", group.alias("group")).agg(
-        F.collect_list(F.struct("item_id", "score")).alias("films"))
-    rated = materialize(rated.select("user_id", "group", F.col("films.item_id").alias("items"), F.col("films.score").alias("scores")),
-                        "rated_films")  # plain arrays take half the room of structs
-    a, b = (rated.select("user_id", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "items", "scores"))) for side in "ab")
-    met = a.join(b, "user_id").where("group_a < group_b OR group_a = group_b AND size(items_a) > 1").select(
-        (F.col("group_a") * groups + F.col("group_b")).alias("task"), (F.col("group_a") == F.col("group_b")).alias("same"),
-        "items_a", "scores_a", "items_b", "scores_b").repartition("task")
-    films_a, films_b = (F.arrays_zip(F.col(f"items_{side}").alias("item"), F.col(f"scores_{side}").alias("score")) for side in "ab")
-    pairs = (met.select("task", "same", films_a.alias("a"), films_b.alias("b")).withColumn("a", F.explode("a"))
-             .withColumn("b", F.explode("b")).where("NOT same OR a.item < b.item"))
-    sums = (pairs.groupBy("task", F.col("a.item").alias("one"), F.col("b.item").alias("other")).agg(
+    known = materialize(scores.groupBy("item_id").count().where(F.col("count") >= min_users), "known_films")
+    if groups is None:
+        partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        groups = film_groups(partitions, known.agg(F.sum("count")).first()[0] or 0)
+    groups = _prime_up_to(groups)
+
+    def cell(film: str | Column) -> Column:
+        return F.pmod(F.xxhash64(film), F.lit(groups * groups)).cast("int")
+
+    row, column, slope = F.expr(f"cell div {groups}"), F.col("cell") % groups, F.col("slope")
+    line = F.when(slope == groups, column).otherwise((row + slope * column) % groups)
+    placed = (scores.where("user_id IS NOT NULL").join(known, "item_id", "left_semi").repartition("user_id")
+              .select("*", cell("item_id").alias("cell"), F.explode(F.sequence(F.lit(0), F.lit(groups))).alias("slope")))
+    rated = placed.groupBy("user_id", (slope * groups + line).cast("int").alias("task")).agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias("films")).where(F.size("films") > 1)
+    met = rated.select("task", F.col("films.item_id").alias("items"), F.col("films.score").alias("scores")).repartitionById(
+        groups * (groups + 1), F.col("task"))  # plain arrays take half the room of structs
+    films = F.arrays_zip(F.col("items").alias("item"), F.col("scores").alias("score"), F.transform("items", cell).alias("cell"))
+    firsts = met.select("task", films.alias("films")).select("task", "films", F.posexplode("films").alias("at", "a"))
+    # Films of one cell meet on every line through it. They count on one only, whose slope follows from the first film.
+    home = F.pmod(F.xxhash64("a.item", F.lit(1)), F.lit(groups + 1)) == F.expr(f"task div {groups}")
+    pairs = (firsts.select("task", "a", home.alias("home"), F.explode(F.slice("films", F.col("at") + 2, F.size("films"))).alias("b"))
+             .where("home OR a.cell <> b.cell"))
+    sums = (pairs.groupBy("task", F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(
         F.count(F.lit(1)).alias("n_users"), F.sum(F.col("a.score") * F.col("b.score")).alias("_ab"),
         F.sum(F.col("a.score") * F.col("a.score")).alias("_aa"), F.sum(F.col("b.score") * F.col("b.score")).alias("_bb"))
             .where(F.col("n_users") >= min_users))
     root = F.sqrt(F.col("_aa") * F.col("_bb"))
-    return sums.select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"), "n_users",
-                       F.when(root > 0, F.least(F.col("_ab") / root, F.lit(1.0))).alias("similarity"))
+    return sums.select("item_a", "item_b", "n_users", F.when(root > 0, F.least(F.col("_ab") / root, F.lit(1.0))).alias("similarity"))
 
 
 SIMILAR_FILMS_SQL = """

@@ -66,3 +66,10 @@ def test_enriched_sales_are_read_once(spark, small_dir):
 def test_film_pairs_are_summed_where_they_form(spark, small_dir):
     plan = _plan(recommend.run_similar_films(spark, small_dir))
     assert plan.index("Generate explode") < plan.index("Exchange")  # no pair is sent to another task
+
+
+def test_film_scores_are_sent_to_as_many_tasks_as_there_are_partitions(spark, small_dir):
+    plan = _plan(recommend.run_similar_films(spark, small_dir))
+    assert plan.count("Join") == 1  # with the known films; what a user rated is not joined with itself
+    assert [recommend.film_groups(n, 10**6) for n in (1, 8, 12, 100, 200, 5000)] == [2, 2, 3, 7, 11, 11]
+    assert recommend.film_groups(5000, 10**9) == 67

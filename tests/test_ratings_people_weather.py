@@ -146,3 +146,14 @@ def test_similar_films_of_few_and_many_groups(spark):
         got = [tuple(r) for r in similar_films(ratings, min_users=5, groups=groups).collect()]
         assert sorted(r[:3] for r in got) == sorted((*k, n) for k, (n, _) in want.items())
         assert all(abs(s - want[a, b][1]) < 1e-9 for a, b, _, s in got)
+
+
+@pytest.mark.parametrize("groups", [None, 1, 2, 4, 5, 16])
+def test_similar_films_with_missing_values(spark, groups):
+    rows = [(u, i, u + i) for u in (1, 2) for i in (1, 2)] + [(3, 1, 5), (3, 2, None)]  # a missing rating adds nothing, its user counts
+    rows += [(None, i, 4) for i in (1, 2)] * 3 + [(u, None, 4) for u in (1, 2, 3)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating bigint")
+    (row,) = similar_films(ratings, min_users=3, groups=groups).collect()
+    assert tuple(row)[:3] == (1, 2, 3)
+    assert row.similarity == pytest.approx((2 * 3 + 3 * 4) / ((4 + 9 + 25) * (9 + 16)) ** 0.5)
+    assert similar_films(ratings.limit(0), groups=groups).count() == 0
