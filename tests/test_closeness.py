@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lodestar.operators.density import _shaken, core_numbers
+from lodestar.operators.density import _shaken, core_numbers, count_triangles
 from lodestar.plans import closeness
 from lodestar.plans.graph import load_adjacency
 from tests.oracle import assert_same_rows
@@ -35,6 +35,22 @@ def test_triangles_match_sql(spark, data_root, folder):
     assert_same_rows(closeness.run_graph_triangles(spark, data_dir), data_dir, closeness.GRAPH_TRIANGLES_SQL)
 
 
+def test_triangles_of_a_made_up_graph(spark):
+    rng = random.Random(4)
+    links = {(0, i) for i in range(1, 40)} | {(rng.randrange(40), rng.randrange(40)) for _ in range(200)} | {(90, 91), (95, 95)}
+    near = defaultdict(set)
+    for a, b in links:
+        if a != b:
+            near[a].add(b), near[b].add(a)
+    want = {v: (len(n), sum(len(near[u] & n) for u in n) // 2) for v, n in near.items()}
+    rows = [*links, *((b, a) for a, b in list(links)[:50]), *list(links)[:9], (None, 1), (2, None)]
+    got = count_triangles(spark.createDataFrame(rows, "a bigint, b bigint"))
+    assert {r.id: (r.degree, r.n_triangles) for r in got.collect()} == want
+    joins = [x for x in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in x]
+    assert joins and not any("other" in x for x in joins)  # pairs of a vertex's links meet the third link in lists, not each in a row
+    assert count_triangles(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cores_and_paths_of_the_whole_graph(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
