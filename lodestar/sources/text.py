ingest_pipe_purchases: split each line once

Symptom: Reading pipe-separated sales spent most of its time in parsing, about four times what writing the same rows takes.
Evidence: The plan held the split of the line again in every field and in every test of a field, 16 times in all; 41 of 51 task seconds for 4 million lines went into that stage.
Fix: Lines are split in a step of their own, and fields are typed from its result. All delimited readers share this.
Effect: at 1 GB of input CPU 503 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2201 -> 1477 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.80 -> 18.80 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 453 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -95,10 +95,12 @@ def parse_delimited(lines: DataFrame, separator: str, fields: Sequence[tuple[str
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    parts = F.split(F.col(value_col), re.escape(separator), -1)
-    raws = [F.nullif(F.get(parts, i), F.lit("")) for i in range(len(fields))]
-    typed = [_convert(raw, dtype, mode, ts_format).alias(name) for raw, (name, dtype) in zip(raws, fields)]
-    out = lines.select(*typed, *[raw.alias(f"_raw{i}") for i, raw in enumerate(raws)])
+    # Typing a field reads its text several times, so lines are split in a step of their own.
+    parts = lines.select(F.split(F.col(value_col), re.escape(separator), -1).alias("_parts"))
+    raws = [f"_raw{i}" for i in range(len(fields))]
+    texts = parts.select(*[F.nullif(F.get("_parts", i), F.lit("")).alias(raw) for i, raw in enumerate(raws)])
+    typed = [_convert(F.col(raw), dtype, mode, ts_format).alias(name) for raw, (name, dtype) in zip(raws, fields)]
+    out = texts.select(*typed, *raws)
     if mode == "dropmalformed":
         bad = F.lit(False)
         for i, (name, dtype) in enumerate(fields):

@@ -23,6 +23,18 @@ def test_read_lines_keeps_blanks_tabs_and_carriage_returns(spark, scratch):
     assert sorted(got) == sorted(["a b ", "", "\tx", "ends with cr\r", "  "])
 
 
+@pytest.mark.parametrize("mode", text.MODES)
+def test_each_line_is_split_once(spark, mode):
+    # Made-up lines: none at all, an empty one, one cut short and one with a field too many.
+    lines = spark.createDataFrame([(None,), ("",), ("7|8",), ("1|2|3|03/01/2013 09:00:00|$4|5|6",)], "value string")
+    parsed = text.ingest_pipe_purchases(lines, mode=mode)
+    if mode != "dropmalformed":  # its filter moves below the split and splits again
+        assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    nothing = (None,) * 6
+    assert [tuple(r) for r in parsed.collect()] == [
+        nothing, nothing, (7, 8, None, None, None, None), (1, 2, 3, dt.datetime(2013, 3, 1, 9), Decimal("4.00"), 5)]
+
+
 def test_pipe_purchases_parse(spark, scratch):
     # Made-up sale lines: an empty amount, a malformed id and a bad timestamp.
     path = _write(os.path.join(scratch, "sales.txt"), [
