similar_films: cut up each user's list without sorting its scores again

Symptom: On large rating tables, dealing the scores out to tasks spilled.
Evidence: Over a hundred copies of the sf0.1 ratings with 100 shuffle partitions, that stage sorted every score once for each slope and spilled 9062 MB (in memory).
Fix: Scores are gathered once per user, and the finished list is cut up for each slope.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1525 -> 921 s, shuffle 2.52 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.18 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 6196 -> 4478 s, shuffle 15.22 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.05 GB, longest task 171 -> 133 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 769 -> 731 s, shuffle 1.85 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -139,14 +139,19 @@ def similar_films(ratings: DataFrame, min_users: int = 10, groups: int | None =
     def cell(film: str | Column) -> Column:
         return F.pmod(F.xxhash64(film), F.lit(groups * groups)).cast("int")
 
-    row, column, slope = F.expr(f"cell div {groups}"), F.col("cell") % groups, F.col("slope")
-    line = F.when(slope == groups, column).otherwise((row + slope * column) % groups)
-    placed = (scores.where("user_id IS NOT NULL").join(known, "item_id", "left_semi").repartition("user_id")
-              .select("*", cell("item_id").alias("cell"), F.explode(F.sequence(F.lit(0), F.lit(groups))).alias("slope")))
-    rated = placed.groupBy("user_id", (slope * groups + line).cast("int").alias("task")).agg(
-        F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias("films")).where(F.size("films") > 1)
-    met = rated.select("task", F.col("films.item_id").alias("items"), F.col("films.score").alias("scores")).repartitionById(
-        groups * (groups + 1), F.col("task"))  # plain arrays take half the room of structs
+    def on_line(film: Column) -> Column:
+        row, column = F.floor(cell(film["item_id"]) / groups).cast("int"), cell(film["item_id"]) % groups
+        return F.when(F.col("slope") == groups, column).otherwise((row + F.col("slope") * column) % groups)
+
+    rated = scores.where("user_id IS NOT NULL").join(known, "item_id", "left_semi").groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias("films"))
+    # A user's list is cut up as it is; sorting every score once for each slope would spill.
+    sloped = rated.select("films", F.explode(F.sequence(F.lit(0), F.lit(groups))).alias("slope")).select("slope", F.transform(
+        "films", lambda film: F.struct(film["item_id"].alias("item_id"), film["score"].alias("score"), on_line(film).alias("line"))).alias("films"))
+    lines = F.transform(F.sequence(F.lit(0), F.lit(groups - 1)), lambda line: F.filter("films", lambda film: film["line"] == line))
+    met = (sloped.select("slope", F.posexplode(lines).alias("line", "films")).where(F.size("films") > 1)
+           .select((F.col("slope") * groups + F.col("line")).alias("task"), F.col("films.item_id").alias("items"), F.col("films.score").alias("scores"))
+           .repartitionById(groups * (groups + 1), F.col("task")))  # plain arrays take half the room of structs
     films = F.arrays_zip(F.col("items").alias("item"), F.col("scores").alias("score"), F.transform("items", cell).alias("cell"))
     firsts = met.select("task", films.alias("films")).select("task", "films", F.posexplode("films").alias("at", "a"))
     # Films of one cell meet on every line through it. They count on one only, whose slope follows from the first film.
